@@ -1,0 +1,141 @@
+"""The file access that Spark tasks perform on gzip deliveries, batch by batch in Arrow.
+
+Spark's text source cannot number lines, stop after a header, take its list of files from a
+DataFrame or write a file under a given name. These functions do only that; all interpretation
+of the lines happens in DataFrame expressions. No file is ever held in memory whole.
+"""
+
+import gzip
+import re
+import sys
+import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import batched, groupby
+from operator import itemgetter
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark import cloudpickle
+
+# Tasks receive these functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterator[pa.RecordBatch]
+
+LISTING_SCHEMA = "folder string, file_name string, path string, modified_micros bigint"
+
+_CHUNK_BYTES = 4 << 20
+_FILES_PER_BATCH = 10_000
+_FASTEST_COMPRESSION = 1
+_URI = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+def list_files(batches: Batches) -> Batches:
+    """For rows of ``(folder, path)``, list the ``.gz`` files directly in each path."""
+    for row in _rows(batches):
+        files, path = _resolve(row["path"])
+        entries = files.get_file_info(fs.FileSelector(path))
+        deliveries = (entry for entry in entries if entry.is_file and entry.path.endswith(".gz"))
+        for found in batched(deliveries, _FILES_PER_BATCH):
+            yield pa.record_batch(
+                {
+                    "folder": [row["folder"]] * len(found),
+                    "file_name": [entry.base_name for entry in found],
+                    "path": [f"{row['path']}/{entry.base_name}" for entry in found],
+                    "modified_micros": [entry.mtime_ns // 1000 for entry in found],
+                }
+            )
+
+
+def read_lines(batches: Batches) -> Batches:
+    """Replace each row's ``path`` by the file's lines: ``line_no`` from 1, and ``line_bytes``."""
+    for row in _rows(batches):
+        next_line = 1
+        for lines in _line_chunks(row.pop("path")):
+            repeated = {name: pa.repeat(value, len(lines)) for name, value in row.items()}
+            numbers = pa.arange(next_line, next_line + len(lines))
+            yield pa.record_batch({**repeated, "line_no": numbers, "line_bytes": lines})
+            next_line += len(lines)
+
+
+def add_first_line(batches: Batches) -> Batches:
+    """Append ``first_line`` to rows with a ``path``, without inflating the rest of the file."""
+    for batch in batches:
+        lines = [_first_line(path) for path in batch["path"].to_pylist()]
+        yield batch.append_column("first_line", pa.array(lines, pa.binary()))
+
+
+def add_line_count(batches: Batches) -> Batches:
+    """Append ``line_count`` to rows with a ``path``."""
+    for batch in batches:
+        counts = [sum(map(len, _line_chunks(path))) for path in batch["path"].to_pylist()]
+        yield batch.append_column("line_count", pa.array(counts, pa.int64()))
+
+
+def compress_text(batches: Batches) -> Batches:
+    """Replace the binary column ``text`` by ``member``, a complete gzip stream of it."""
+    for batch in batches:
+        members = [gzip.compress(text.as_py(), _FASTEST_COMPRESSION) for text in batch["text"]]
+        yield batch.drop_columns("text").append_column("member", pa.array(members, pa.binary()))
+
+
+def write_members(batches: Batches) -> Batches:
+    """For sorted rows of ``(path, member)``, write each file as its members end to end.
+
+    A file gets its name only once it is complete, so a lost or repeated task does no harm.
+    """
+    for uri, rows in groupby(_rows(batches), key=itemgetter("path")):
+        files, path = _resolve(uri)
+        unfinished = f"{path.rpartition('/')[0]}/.{uuid4().hex}.part"
+        with files.open_output_stream(unfinished, compression=None) as target:
+            for row in rows:
+                target.write(row["member"] or gzip.compress(b""))
+        files.move(unfinished, path)
+        yield pa.record_batch({"path": [uri]})
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def _first_line(uri: str) -> bytes:
+    with _inflated(uri) as source:
+        return _without_line_ends(source.readline())
+
+
+def _line_chunks(uri: str) -> Iterator[pa.Array]:
+    with _inflated(uri) as source:
+        while chunk := source.read(_CHUNK_BYTES):
+            whole_lines = _without_line_ends(chunk + source.readline())
+            yield pc.split_pattern(pa.array([whole_lines], pa.binary()), b"\n").flatten()
+
+
+def _without_line_ends(text: bytes) -> bytes:
+    """``text`` with a bare LF between its lines and nothing after the last one."""
+    return text.replace(b"\r\n", b"\n").removesuffix(b"\n")
+
+
+@contextmanager
+def _inflated(uri: str) -> Iterator[gzip.GzipFile]:
+    files, path = _resolve(uri)
+    try:
+        with files.open_input_stream(path, compression=None) as raw, gzip.open(raw) as source:
+            yield source
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise OSError(f"{uri} is not a complete gzip file: {error}") from error
+
+
+def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """Split a qualified Hadoop path, whose path part is not percent-encoded."""
+    scheme, authority, path = _URI.fullmatch(uri).groups(default="")
+    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if root not in _file_systems:
+        _file_systems[root] = fs.FileSystem.from_uri(root)
+    files, prefix = _file_systems[root]
+    return files, prefix.rstrip("/") + path
