@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from transitloom.operators.common.keys import as_lookup
 from transitloom.sources.scratch import materialize
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 12
 _LAST = f"x{_STEPS_PER_PASS}"
 
 
@@ -84,13 +84,14 @@ def _transitions(
 
 def _power_step(state: DataFrame, transitions: DataFrame, step: int, damping: float) -> DataFrame:
     """Add the iterate ``x<step + 1>`` to a state that has ``x0`` to ``x<step>``."""
-    carried = [f"max(if(stays, {name}, NULL)) AS {name}" for name in state.drop("node").columns]
-    received = F.sum(F.col("share") * F.col(f"x{step}"))
+    kept = ["lanes", *(f"x{earlier}" for earlier in range(step + 1))]
+    carried = [F.expr(f"max(if(stays, {name}, NULL)) AS {name}") for name in kept]
+    received = F.expr(f"sum(share * x{step})")
     return (
-        state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        state.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
         .join(transitions.drop("lanes"), ["node", "lane"])
         .groupBy(F.col("target").alias("node"))
-        .agg(*map(F.expr, carried), (1 - damping + received).alias(f"x{step + 1}"))
+        .agg(*carried, (1 - damping + received).alias(f"x{step + 1}"))
     )
 
 

@@ -25,6 +25,7 @@ from transitloom.schema import (
     USER_STOP,
     VALIDITY,
 )
+from transitloom.sources.scratch import materialize
 from transitloom.sources.timetable import Timetable
 
 UNKNOWN_TYPE = "UNKNOWN"
@@ -92,7 +93,8 @@ def placed_visits(timetable: Timetable) -> DataFrame:
     x, y = F.col("locationx_ew"), F.col("locationy_ns")
     station = ids.station_id(empty_as_null(F.col("stopareacode")))
     points = timetable[TIMING_POINT].withColumnRenamed("dataownercode", "timingpointdataownercode")
-    stops = (
+    # Stored first, or Spark would overestimate this join and rather broadcast the calls.
+    stops = materialize(
         timetable[USER_STOP]
         .join(points, ["timingpointdataownercode", "timingpointcode"], "left")
         .select(

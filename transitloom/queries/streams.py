@@ -28,7 +28,7 @@ def stream_current_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscription's operating dates, kept current as calendars arrive in any order."""
     stream = _replay(TableArchive.read(spark, data_dir).in_folder(CALENDAR))
     target_dir = scratch_path(spark, "dates")
-    tables.follow_calendars(stream, AS_OF, target_dir).awaitTermination()
+    tables.follow_calendars(stream, target_dir, AS_OF).awaitTermination()
     return tables.current_dates_table(spark, target_dir).read()
 
 

@@ -7,12 +7,15 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# One file, service group or hub can hold a large share of all rows, so skewed joins are split
-# even where that costs another shuffle.
 RECOMMENDED_SETTINGS = {
+    # One file, service group or hub can hold a large share of all rows, so skewed joins are split
+    # even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs build many similar plans: keep their compiled code, and skip call-site capture.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from transitloom.functions import wire
 from transitloom.session import task_count
-from transitloom.sources import gzip_tasks, storage
+from transitloom.sources import file_tasks, storage
 from transitloom.sources.scratch import materialize
 
 CALENDAR = "calendar"
@@ -113,7 +113,7 @@ class FolderArchive(Archive):
         }
         listing = (
             spark.createDataFrame(sorted(folders), "folder string, path string")
-            .mapInArrow(gzip_tasks.list_files, gzip_tasks.LISTING_SCHEMA)
+            .mapInArrow(file_tasks.list_files, file_tasks.LISTING_SCHEMA)
             .withColumn("landed_at", F.timestamp_micros("modified_micros").cast("timestamp_ntz"))
             .drop("modified_micros")
         )
@@ -139,19 +139,19 @@ class FolderArchive(Archive):
         return (
             self._spread_files()
             .select(*file_columns, "path")
-            .mapInArrow(gzip_tasks.read_lines, schema)
+            .mapInArrow(file_tasks.read_lines, schema)
             .select(*file_columns, "line_no", F.col("line_bytes").cast("string").alias("line_text"))
         )
 
     def header_lines(self) -> DataFrame:
-        files = self._measure(gzip_tasks.add_first_line, StructField("first_line", BinaryType()))
+        files = self._measure(file_tasks.add_first_line, StructField("first_line", BinaryType()))
         first_line = F.col("first_line").cast("string")
         header_line = F.when(wire.is_header(first_line), first_line)
         return files.withColumn("header_line", header_line).drop("first_line")
 
     def with_line_counts(self) -> Self:
         """The same deliveries, with ``line_count`` in ``files``."""
-        counted = self._measure(gzip_tasks.add_line_count, StructField("line_count", LongType()))
+        counted = self._measure(file_tasks.add_line_count, StructField("line_count", LongType()))
         return replace(self, files=counted)
 
     def _measure(self, task: Callable, added: StructField) -> DataFrame:
@@ -193,7 +193,7 @@ def restore_files(archive: Archive, root: str) -> FolderArchive:
         .repartition("delivery_id", "block")
         .groupBy("delivery_id", "block")
         .agg(text.cast("binary").alias("text"))
-        .mapInArrow(gzip_tasks.compress_text, "delivery_id bigint, block bigint, member binary")
+        .mapInArrow(file_tasks.compress_text, "delivery_id bigint, block bigint, member binary")
     )
     (
         files.select("delivery_id", "path")
@@ -201,10 +201,8 @@ def restore_files(archive: Archive, root: str) -> FolderArchive:
         .repartition(task_count(spark), "delivery_id")
         .sortWithinPartitions("delivery_id", "block")
         .select("path", "member")
-        .mapInArrow(gzip_tasks.write_members, "path string")
-        .write.format("noop")
-        .mode("append")
-        .save()
+        .mapInArrow(file_tasks.write_members, "path string")
+        .write.save(format="noop", mode="append")
     )
     return FolderArchive(files, type_prefix=archive.type_prefix)
 

@@ -1,4 +1,4 @@
-"""The file access that Spark tasks perform on gzip deliveries, batch by batch in Arrow.
+"""The file access that Spark tasks perform themselves, batch by batch in Arrow.
 
 Spark's text source cannot number lines, stop after a header, take its list of files from a
 DataFrame or write a file under a given name. These functions do only that; all interpretation
@@ -6,7 +6,9 @@ of the lines happens in DataFrame expressions. No file is ever held in memory wh
 """
 
 import gzip
+import io
 import re
+import shutil
 import sys
 import zlib
 from collections.abc import Iterator
@@ -85,20 +87,29 @@ def compress_text(batches: Batches) -> Batches:
 
 
 def write_members(batches: Batches) -> Batches:
-    """For sorted rows of ``(path, member)``, write each file as its members end to end.
-
-    A file gets its name only once it is complete, so a lost or repeated task does no harm.
-    """
+    """For sorted rows of ``(path, member)``, write each file as its members end to end."""
     for uri, rows in groupby(_rows(batches), key=itemgetter("path")):
-        files, path = _resolve(uri)
-        unfinished = f"{path.rpartition('/')[0]}/.{uuid4().hex}.part"
-        with files.open_output_stream(unfinished, compression=None) as target:
+        with _new_file(uri) as target:
             for row in rows:
                 target.write(row["member"] or gzip.compress(b""))
-        files.move(unfinished, path)
         yield pa.record_batch({"path": [uri]})
 
 
+def join_csv_pieces(batches: Batches) -> Batches:
+    """For rows of ``(pieces, path)``, copy a folder's CSV files into one, with a single header."""
+    for row in _rows(batches):
+        files, folder = _resolve(row["pieces"])
+        entries = files.get_file_info(fs.FileSelector(folder))
+        pieces = [entry.path for entry in entries if entry.path.endswith(".csv")]
+        with _new_file(row["path"]) as target:
+            for number, piece in enumerate(sorted(pieces, key=lambda path: (len(path), path))):
+                with io.BufferedReader(files.open_input_stream(piece)) as source:
+                    if number:
+                        source.readline()
+                    shutil.copyfileobj(source, target, _CHUNK_BYTES)
+        yield pa.record_batch({"path": [row["path"]]})
+
+
 def _rows(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
@@ -131,6 +142,16 @@ def _inflated(uri: str) -> Iterator[gzip.GzipFile]:
         raise OSError(f"{uri} is not a complete gzip file: {error}") from error
 
 
+@contextmanager
+def _new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """A file that gets its name only once complete, so a lost or repeated task does no harm."""
+    files, path = _resolve(uri)
+    unfinished = f"{path.rpartition('/')[0]}/.{uuid4().hex}.part"
+    with files.open_output_stream(unfinished, compression=None) as target:
+        yield target
+    files.move(unfinished, path)
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """Split a qualified Hadoop path, whose path part is not percent-encoded."""
     scheme, authority, path = _URI.fullmatch(uri).groups(default="")

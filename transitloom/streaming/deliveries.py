@@ -22,7 +22,7 @@ from transitloom.sources.archive import (
     restore_files,
 )
 from transitloom.sources.scratch import scratch_scope
-from transitloom.sources.storage import child
+from transitloom.sources.storage import child, qualify
 
 LANDING_SCHEMA = "folder string, file_name string, path string, landed_at timestamp_ntz"
 
@@ -55,18 +55,9 @@ class DeliveryStream:
         files_per_batch: int = 10_000,
     ) -> Self:
         """Discover ``.gz`` files as they are moved into the folders, complete."""
-        reader = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch)
+        watched = [(CALENDAR, calendar_dir), (PLANNING, planning_dir)]
         return cls(
-            stack(
-                reader.load(path, "binaryFile", pathGlobFilter="*.gz").select(
-                    F.lit(folder).alias("folder"),
-                    F.substring_index("path", "/", -1).alias("file_name"),
-                    "path",
-                    F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-                )
-                for folder, path in ((CALENDAR, calendar_dir), (PLANNING, planning_dir))
-                if path
-            )
+            stack(_watch(spark, folder, path, files_per_batch) for folder, path in watched if path)
         )
 
     @classmethod
@@ -124,3 +115,18 @@ def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStrea
     return spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
     )
+
+
+def _watch(spark: SparkSession, folder: str, path: str, files_per_batch: int) -> DataFrame:
+    # Without recursive lookup, a name like "a[1].gz" makes Spark repeat the rest of its batch.
+    found = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).load(
+        path, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True
+    )
+    name = F.substring_index("path", "/", -1)
+    directly_inside = F.col("path") == F.concat_ws("/", F.lit(qualify(spark, path)), name)
+    return found.where(directly_inside).select(
+        F.lit(folder).alias("folder"),
+        name.alias("file_name"),
+        "path",
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+    )

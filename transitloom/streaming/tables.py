@@ -42,7 +42,7 @@ def current_dates_table(spark: SparkSession, target_dir: str) -> KeyedTable:
     return KeyedTable(spark, target_dir, rows, ["subscription"], stamps)
 
 
-def follow_calendars(stream: DeliveryStream, as_of: datetime, target_dir: str) -> StreamingQuery:
+def follow_calendars(stream: DeliveryStream, target_dir: str, as_of: datetime) -> StreamingQuery:
     """Replace a subscription's dates whenever a newer calendar, fresh at ``as_of``, arrives."""
     table = current_dates_table(stream.spark, target_dir)
 
