@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -35,17 +35,23 @@ def open_data_set(
     spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
 ) -> Iterator[Callable[[str], DataSet]]:
     """Opens ``awkward``, ``empty`` or one of the sample scales."""
-    pool = ThreadPoolExecutor(4)
+    pool, opened = ThreadPoolExecutor(4), {}
 
-    @cache
-    def open_by_name(name: str) -> DataSet:
+    def folder_of(name: str) -> Path:
         if name.startswith("sf"):
-            return DataSet(spark, sample_folder(name), pool)
+            return sample_folder(name)
         tables = awkward_tables(seed=1) if name == "awkward" else {}
-        return DataSet(spark, write_tables(tmp_path_factory.mktemp(name), tables), pool)
+        return write_tables(tmp_path_factory.mktemp(name), tables)
+
+    def open_by_name(name: str) -> DataSet:
+        if name not in opened:
+            opened[name] = DataSet(spark, folder_of(name), pool)
+        return opened[name]
 
     yield open_by_name
     pool.shutdown(cancel_futures=True)
+    for data_set in opened.values():
+        data_set.close()
 
 
 @pytest.fixture(scope="session", params=["awkward", "empty", "sf0.001"])

@@ -14,6 +14,11 @@ from transitloom.schema import Kind, Table
 OWNERS = ["A", "AB", "b"]
 LEVELS = ["1", "01", "10", "2"]
 LINES = ["1", "2", "07", "x"]
+DESTINATIONS = ["D1", "D2", "D3", "D4", "d1"]
+POINTS = ["", *(f"{number:02}" for number in range(24))]
+USER_STOPS = [f"u{number}" for number in range(22)]
+DAYS = [date(2024, 3, 14) + timedelta(days) for days in range(21)]
+FIRST_STARTS = [28800, 28800, 28920, 29100, 85800, 172500]
 NAMES = [
     "Markt",
     " markt ",
@@ -71,67 +76,107 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
 
 
 def _timetable(random: Random) -> dict[Table, Rows]:
-    pick = random.choice
-    points = ["", *(f"{number:02}" for number in range(24))]
-    user_stops = [f"u{number}" for number in range(22)]
-    destinations = ["D1", "D2", "D3", "D4", "d1"]
-    areas = ["n", "s", "e", "w"]
-    days = [date(2024, 3, 14) + timedelta(days) for days in range(21)]
+    tables = _descriptions(random) | _stops(random) | _service(random)
+    for table, rows in _outskirts(random).items():
+        tables[table] += rows
+    return tables
 
-    def most(*pools: list) -> Rows:
-        return [key for key in product(*pools) if random.random() < 0.88]
 
-    def coordinate(base: int) -> int | None:
-        near = base + pick([0, 0, 36, 48, 60, 61, 121, 150, 200, 250, 251, 9000, 30000])
-        return pick([near] * 12 + [None, 0, -5])
+def _most(random: Random, *pools: list) -> Rows:
+    return [key for key in product(*pools) if random.random() < 0.88]
 
-    groups = list(product(OWNERS, LEVELS))
+
+def _descriptions(random: Random) -> dict[Table, Rows]:
+    pick = random.choice
     return {
         schema.DATAOWNER: [(code, "T", pick(NAMES), None) for code in ("A", "AB", "ALGEMEEN")],
         schema.LINE: [
             (*key, "1", pick([None, "1", *NAMES]), 7, pick(["BUS", "BUS", "TRAM", "TRAIN", "bus"]))
-            for key in most(OWNERS, LINES)
+            for key in _most(random, OWNERS, LINES)
         ],
         schema.DESTINATION: [
             (*key, pick(NAMES), None, None, None, "short", None, None, None, None)
-            for key in most(OWNERS, destinations)
+            for key in _most(random, OWNERS, DESTINATIONS)
         ],
         schema.DESTINATION_VIA: [
-            (*key, pick([1, 1, 2, -3])) for key in most(OWNERS, destinations[1:], destinations[:3])
+            (*key, pick([1, 1, 2, -3]))
+            for key in _most(random, OWNERS, DESTINATIONS[1:], DESTINATIONS[:3])
         ],
+    }
+
+
+def _stops(random: Random) -> dict[Table, Rows]:
+    pick = random.choice
+    areas = ["n", "s", "e", "w"]
+
+    def coordinate(base: int) -> int | None:
+        near = base + pick([0, 0, 36, 48, 60, 61, 121, 150, 200, 250, 251, 9000, 30000])
+        return pick([near] * 12 + [None, 0, -5])
+
+    return {
         schema.TIMING_POINT: [
             (
                 *key,
                 pick(NAMES),
                 pick(NAMES),
-                coordinate(155000),
-                coordinate(463000),
+                *(coordinate(155000), coordinate(463000))[:: pick([1] * 9 + [-1])],
                 pick([None, 3]),
                 pick([None] * 8 + ["", *areas]),
             )
-            for key in most(["ALGEMEEN"], points) + most(["A"], points[:8])
+            for key in _most(random, ["ALGEMEEN"], POINTS) + _most(random, ["A"], POINTS[:8])
         ],
         schema.USER_STOP: [
-            (*key, pick(["ALGEMEEN"] * 5 + ["A"]), pick(points), True, pick([True, False]))
-            for key in most(OWNERS, user_stops)
+            (*key, pick(["ALGEMEEN"] * 5 + ["A"]), pick(POINTS), True, pick([True, False]))
+            for key in _most(random, OWNERS, USER_STOPS)
+        ],
+        schema.STOP_AREA: [
+            (*key, pick(NAMES[:2])) for key in _most(random, ["ALGEMEEN", "A"], areas[1:])
         ],
-        schema.STOP_AREA: [(*key, pick(NAMES[:2])) for key in most(["ALGEMEEN", "A"], areas[1:])],
+    }
+
+
+def _service(random: Random) -> dict[Table, Rows]:
+    pick = random.choice
+    groups = list(product(OWNERS, LEVELS))
+
+    def path() -> list[str]:
+        nearby = USER_STOPS[pick([0, 0, 6, 12]) :][:10]
+        return pick([nearby[:4], random.choices(nearby, k=pick([1, 2, 4, 6]))])
+
+    return {
         schema.SERVICE_GROUP: groups,
         schema.VALIDITY: [
             (*group, day)
             for group in [*groups[1:], ("A", "unused")]
-            for day in random.sample(days, pick([1, 4, 16, 19, 21]))
+            for day in random.sample(DAYS, pick([1, 4, 16, 19, 21]))
         ],
         schema.PASSTIME: [
             call
             for group in groups
             for line in random.sample(LINES, 2)
-            for call in _calls(random, (*group, line), user_stops, destinations)
+            for call in _calls(random, (*group, line), path(), pick(FIRST_STARTS))
+        ],
+    }
+
+
+def _outskirts(random: Random) -> dict[Table, Rows]:
+    """Eight lines laid end to end from one of the stops, and an island of overlapping lines."""
+    branch = [POINTS[5], *(f"far{number}" for number in range(16))]
+    island = [f"isle{number}" for number in range(6)]
+    paths = [branch[at : at + 3] for at in range(0, 16, 2)]
+    paths += [island[:3], island[:3], island[:4], island[:5], island[2:]]
+    return {
+        schema.USER_STOP: [("C", stop, "ALGEMEEN", stop, True, True) for stop in branch + island],
+        schema.VALIDITY: [("C", "1", day) for day in DAYS],
+        schema.PASSTIME: [
+            call
+            for line, path in enumerate(paths)
+            for call in _calls(random, ("C", "1", str(line)), path, 29160 + 360 * line)
         ],
     }
 
 
-def _calls(random: Random, line: tuple, user_stops: list[str], destinations: list[str]) -> Rows:
+def _calls(random: Random, line: tuple, path: list[str], first_start: int) -> Rows:
     """A few journeys to and fro along one path, at a steady interval, with scattered faults."""
     pick = random.choice
 
@@ -142,10 +187,7 @@ def _calls(random: Random, line: tuple, user_stops: list[str], destinations: lis
         hours = pick([f"{seconds // 3600}", f"{seconds // 3600:02}"])
         return rarely(UNREADABLE_TIMES, f"{hours}:{seconds // 60 % 60:02}:{seconds % 60:02}")
 
-    nearby = user_stops[pick([0, 0, 6, 12]) :][:10]
-    path = pick([nearby[:4], random.choices(nearby, k=pick([1, 2, 4, 6]))])
-    first_start, interval = pick([28800, 28800, 28920, 29100, 85800, 172500]), pick([120, 300, 900])
-    calls = {}
+    interval, calls = pick([120, 300, 900]), {}
     for number in range(1, pick([3, 8, 12])):
         start = first_start + interval * rarely([number - 2, 0], number - 1)
         direction, order = rarely([0], 1 + number // 4 % 2), 0
@@ -163,7 +205,7 @@ def _calls(random: Random, line: tuple, user_stops: list[str], destinations: lis
                 rarely(["p9"], f"p{direction}"),
                 order,
                 direction,
-                rarely(destinations, destinations[direction]),
+                rarely(DESTINATIONS, DESTINATIONS[direction]),
                 written(arrival),
                 pick([departure, "00:00:00"]) if kind == "LAST" else departure,
                 pick([None, "-", "Left", "left", "A", "B", ""]),

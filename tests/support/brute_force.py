@@ -1,7 +1,9 @@
 """Textbook solutions on one machine, with none of the tricks that the operators use."""
 
+import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterable
+from itertools import pairwise
 
 import numpy as np
 
@@ -53,6 +55,26 @@ def earliest_arrivals(rides: list[Ride], origin: str, start: int) -> list[tuple[
     ]
 
 
+def best_itineraries(rides: list[Ride], origin: str) -> list[tuple[str, int, int, int]]:
+    """Each ``(place, leave, arrival, rides)`` that nothing as late with as few rides matches."""
+    found = defaultdict(list)
+    for leave in sorted({dep for here, _, dep, _ in rides if here == origin}, reverse=True):
+        for count, level in enumerate(arrivals_by_rides(rides, origin, leave)):
+            for place, arrival in level.items():
+                if all(arrival < other or count < needed for _, other, needed in found[place]):
+                    found[place].append((leave, arrival, count))
+    return [(place, *best) for place in found if place != origin for best in found[place]]
+
+
+def arrival_along(rides: list[Ride], places: list[str], start: int) -> float:
+    """The earliest arrival by one ride from each of ``places`` to the next; infinite if none."""
+    ready = start
+    for leg in pairwise(places):
+        catchable = (ride[3] for ride in rides if ride[:2] == leg and ride[2] >= ready)
+        ready = min(catchable, default=math.inf) + 120
+    return ready - 120
+
+
 def largest_matching(pairs: Iterable[tuple]) -> int:
     """The most pairs that share neither a first nor a second member, by augmenting paths."""
     options, taken_by = defaultdict(list), {}

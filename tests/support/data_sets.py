@@ -72,5 +72,9 @@ class DataSet:
         """The rows of a statement that may speak of calls, visits, hops and rides."""
         return self.sql(with_terms(statement, "timetable_terms")).fetchall()
 
+    def close(self) -> None:
+        """Release the DuckDB connection."""
+        self._database.close()
+
     def _run(self, query: str) -> pa.Table:
         return QUERIES[query](self._spark, self.folder).toArrow()

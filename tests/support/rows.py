@@ -16,7 +16,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], rel: float = 1e-10) -> None:
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-10) -> None:
     """The rows are equal but for their order and for rounding errors in floats."""
     close_enough = [
         tuple(pytest.approx(value, rel=rel) if isinstance(value, float) else value for value in row)

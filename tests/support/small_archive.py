@@ -15,7 +15,7 @@ from transitloom.sources.archive import DeliveryFolders
 AS_OF = datetime(2024, 1, 31)
 
 
-def header(kind: str, created: str = "2024-01-30T03:00:00+01:00", subscription: str = "city") -> str:
+def header(kind: str, created: str = "2024-01-30T03:00:00", subscription: str = "city") -> str:
     """The first line of a calendar or planning file."""
     return f"\\Gtimetable_{kind}|x|{subscription}|||UTF-8|0.1|{created}|"
 

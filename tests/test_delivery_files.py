@@ -81,7 +81,7 @@ def test_a_file_name_cannot_lead_out_of_its_folder(spark, tmp_path):
 
 def test_resends_are_exact_even_if_all_hashes_collide(spark, tmp_path):
     bodies = {"a": "xy", "b": "yx", "c": "xy", "d": "yx", "e": "zz"}
-    files = {f"planning/{name}.gz": [header("planning", name), *body] for name, body in bodies.items()}
+    files = {f"planning/{name}.gz": [header("planning", name), *bodies[name]] for name in bodies}
     archive = scan(spark, deliver(tmp_path, files).planning_dir)
     resent = resent_files(archive, line_hash=lambda *_: F.lit(0))
     assert rows_of(resent, "file_name", "original_file") == [("c.gz", "a.gz"), ("d.gz", "b.gz")]

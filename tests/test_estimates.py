@@ -39,7 +39,7 @@ def test_coverage_is_within_five_percent(sample):
 
 def test_run_time_quantiles_are_within_one_percent_in_rank(sample):
     exact = sample.facts(
-        "SELECT coalesce(transporttype, 'UNKNOWN'), dep // 3600 % 24, list(run_time ORDER BY run_time) "
+        "SELECT coalesce(transporttype, 'UNKNOWN'), dep // 3600 % 24, list_sort(list(run_time)) "
         "FROM hops LEFT JOIN transit_line USING (dataownercode, lineplanningnumber) "
         "WHERE run_time >= 0 GROUP BY ALL"
     )
@@ -70,7 +70,8 @@ def test_run_times_beat_the_median_by_far(large):
 
 def test_every_unknown_or_held_out_route_gets_a_type(sample):
     routes = sample.facts(
-        f"SELECT DISTINCT route_id, if(transporttype IN {FIVE_TYPES}, transporttype, NULL) AS known "
+        "SELECT DISTINCT route_id, "
+        f"if(transporttype IN {FIVE_TYPES}, transporttype, NULL) AS known "
         "FROM hops LEFT JOIN transit_line USING (dataownercode, lineplanningnumber) "
         f"WHERE metres > 0 AND run_time > 0 AND (known IS NULL OR {HELD_OUT_ROUTE})"
     )

@@ -94,7 +94,7 @@ def test_the_planning_index_survives_a_stop_and_reads_no_file_twice(spark, tmp_p
     ("late_file_holds", "sources"),
     [(["10", "20"], ["p1", "p1"]), (["10"], ["p2", "p2"]), ([], ["p3", "p2"])],
 )
-def test_a_late_small_name_wins_unless_a_greater_file_is_read_anyway(spark, late_file_holds, sources):
+def test_a_late_small_name_wins_unless_a_greater_file_is_read(spark, late_file_holds, sources):
     entries = [("GVB", "10", "p2", 1), ("GVB", "20", "p2", 1), ("GVB", "10", "p3", 1)]
     entries += [("GVB", level, "p1", 2) for level in late_file_holds]
     index = spark.createDataFrame(entries, [*GROUP, "file_name", "run_no"])

@@ -4,17 +4,28 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.rows import assert_same_rows, rows_of, timetable_of
+from transitloom.functions.clock import TIMETABLE_SECONDS
 from transitloom.operators.common.graphs import chain_positions, connected_components
 from transitloom.operators.common.page_rank import page_rank
+from transitloom.operators.network import routing
+from transitloom.operators.network.patterns import best_itineraries
 from transitloom.operators.network.proximity import proposed_stations, walks
+from transitloom.queries.defaults import SERVICE_DAY
 from transitloom.schema import TIMING_POINT
+from transitloom.sources.timetable import Timetable
 
 DAY_RIDES = (
-    "SELECT DISTINCT from_place, to_place, dep, arr FROM all_rides JOIN service_day USING (service_id)"
+    "SELECT DISTINCT from_place, to_place, dep, arr "
+    "FROM all_rides JOIN service_day USING (service_id)"
+)
+BUSIEST_PLACE = (
+    "SELECT place FROM departures JOIN service_day USING (service_id) "
+    "GROUP BY place ORDER BY count(*) DESC, place LIMIT 1"
 )
 
 
@@ -38,7 +49,9 @@ def test_network_components(data):
 
 
 def test_proposed_stations(data):
-    points = data.facts("SELECT dataownercode, timingpointcode, stopareacode, x, y FROM located_points")
+    points = data.facts(
+        "SELECT dataownercode, timingpointcode, stopareacode, x, y FROM located_points"
+    )
     near = [(a, b) for a, b in combinations(points, 2) if math.dist(a[3:], b[3:]) <= 60]
     expected = [
         (
@@ -82,11 +95,7 @@ def test_fewest_rides(data):
 
 
 def test_earliest_arrivals(data):
-    busiest = data.facts(
-        "SELECT place FROM departures JOIN service_day USING (service_id) "
-        "GROUP BY place ORDER BY count(*) DESC, place LIMIT 1"
-    )
-    rides = data.facts(DAY_RIDES)
+    rides, busiest = data.facts(DAY_RIDES), data.facts(BUSIEST_PLACE)
     expected = brute_force.earliest_arrivals(rides, *busiest[0], 28800) if busiest else []
     assert_same_rows(data.rows("earliest_arrivals"), expected)
 
@@ -105,7 +114,8 @@ def test_travel_time_matrix(data):
 def test_vehicle_blocks_are_valid_chains_and_as_few_as_possible(data):
     journeys = defaultdict(dict)
     for route, trip, *ends in data.facts(
-        "SELECT j.route_id, trip_id, arg_min(place, visit_no), starts, arg_max(place, visit_no), ends "
+        "SELECT j.route_id, trip_id, "
+        "arg_min(place, visit_no), starts, arg_max(place, visit_no), ends "
         "FROM timed_journeys j JOIN service_day USING (service_id) JOIN visits USING (trip_id) "
         "GROUP BY ALL"
     ):
@@ -146,7 +156,8 @@ def test_long_chains_are_single_components(spark):
 
 def test_positions_along_a_long_chain(spark):
     links = spark.range(70).selectExpr("id AS node", "nullif(id - 1, -1) AS previous")
-    assert rows_of(chain_positions(links), "node", "head", "depth") == [(n, 0, n) for n in range(70)]
+    positions = rows_of(chain_positions(links), "node", "head", "depth")
+    assert positions == [(node, 0, node) for node in range(70)]
 
 
 def test_page_rank_of_a_one_way_ring_with_a_salted_hub_and_a_dead_end(spark):
@@ -169,3 +180,40 @@ def test_crowded_stations_join_only_if_their_closest_points_are_in_reach(spark):
     touching, just_too_far = square(1029 + 36, 1029 + 48), square(1000, 1000 - 29 - 61)
     stations = proposed_stations(points_at(spark, square(1000, 1000) + touching + just_too_far))
     assert rows_of(stations.select("members").distinct()) == [(900,), (1800,)]
+
+
+@pytest.mark.parametrize("local_seconds", [600, TIMETABLE_SECONDS])
+def test_best_itineraries_are_those_that_nothing_beats(spark, open_data_set, local_seconds):
+    data = open_data_set("awkward")
+    rides, [(hub,)] = data.facts(DAY_RIDES), data.facts(BUSIEST_PLACE)
+    expected = [
+        (origin, place, leave, arrival, count)
+        for origin in places_of(data)
+        for place, leave, arrival, count in brute_force.best_itineraries(rides, origin)
+        if count == 1 or origin == hub or arrival - leave <= local_seconds
+    ]
+    timetable = Timetable.read(spark, data.folder)
+    found = best_itineraries(timetable, SERVICE_DAY, local_seconds, hubs=1).collect()
+    assert_same_rows([(*row[:4], len(row.changes) + 1) for row in found], expected)
+    assert max(len(row.changes) for row in found) >= 2
+    for origin, place, leave, arrival, changes in found:
+        assert brute_force.arrival_along(rides, [origin, *changes, place], leave) == arrival
+
+
+def test_following_the_patterns_gives_the_morning_travel_times(data):
+    rides = data.facts(f"{DAY_RIDES} WHERE dep >= 28800 AND arr <= 30600")
+    planned = defaultdict(list)
+    for origin, place, changes, *_ in data.rows("transfer_patterns"):
+        arrival = brute_force.arrival_along(rides, [origin, *changes, place], 28800)
+        if arrival < math.inf:
+            planned[origin, place].append(arrival - 28800)
+    expected = [row[:3] for row in data.rows("travel_time_matrix")]
+    assert_same_rows([(*pair, min(times)) for pair, times in planned.items()], expected)
+
+
+def test_salting_every_place_changes_no_travel_time(spark, open_data_set, monkeypatch):
+    data = open_data_set("awkward")
+    expected = data.rows("travel_time_matrix")
+    monkeypatch.setattr(routing, "DEPARTURES_PER_LANE", 3)
+    salted = routing.travel_times(Timetable.read(spark, data.folder), SERVICE_DAY, 28800, 1800)
+    assert_same_rows(rows_of(salted), expected)

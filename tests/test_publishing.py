@@ -19,7 +19,8 @@ EXPECTED_FEED = {
         "GVB,City Transit,http://www.gvb.nl,Europe/Amsterdam,nl",
     ],
     "feed_info.txt": [
-        "feed_publisher_name,feed_publisher_url,feed_lang,feed_start_date,feed_end_date,feed_version",
+        "feed_publisher_name,feed_publisher_url,feed_lang,feed_start_date,feed_end_date,"
+        "feed_version",
         "City,http://city.example/,nl,20240201,20240204,v1",
     ],
     "calendar_dates.txt": [

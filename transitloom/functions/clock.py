@@ -19,10 +19,9 @@ _LOCAL_TIMESTAMP_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]
 
 def seconds_of(time: Column) -> Column:
     """``H:MM:SS`` as seconds into the operation date, past 24:00 too; null if unreadable."""
-    hours = F.substring_index(time, ":", 1).cast("int")
-    minutes = F.substring(time, -5, 2).cast("int")
-    seconds = F.substring(time, -2, 2).cast("int")
-    return F.when(time.rlike(_TIME_PATTERN), hours * HOUR + minutes * 60 + seconds)
+    digits = F.when(time.rlike(_TIME_PATTERN), F.replace(time, F.lit(":")).cast("int"))
+    hours, minutes = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100
+    return hours * HOUR + minutes * 60 + digits % 100
 
 
 def hour_of_day(seconds: Column) -> Column:
@@ -42,7 +41,7 @@ def wall_clock(moment: datetime) -> Column:
 
 def plus_seconds(moment: Column, seconds: Column | int) -> Column:
     """A wall-clock time, or a date's midnight, moved on a clock whose days all have 24 hours."""
-    return moment.cast("timestamp_ntz") + F.make_dt_interval(secs=F.lit(seconds))
+    return moment.cast("timestamp_ntz") + F.lit(seconds).cast("interval second")
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -55,9 +55,9 @@ def after_mark(line: Column) -> Column:
     return F.substr(line, F.lit(len(HEADER_MARK) + 1))
 
 
-def split_fields(text: Column) -> Column:
-    """The pipe-separated parts of ``text``, including empty ones at the end."""
-    return F.split(text, r"\|")
+def split_fields(text: Column, limit: Column | int = -1) -> Column:
+    """The pipe-separated parts of ``text``, empty ones too. Part ``limit`` takes all the rest."""
+    return F.split(text, r"\|", limit)
 
 
 def column_names(label_text: Column) -> Column:
@@ -70,9 +70,9 @@ def without_null_marks(line: Column) -> Column:
     return F.replace(line, F.lit(NULL_MARK), F.lit(""))
 
 
-def record_fields(line: Column) -> Column:
+def record_fields(line: Column, limit: Column | int = -1) -> Column:
     """The fields of a record. An empty field stands for null."""
-    return split_fields(without_null_marks(line))
+    return split_fields(without_null_marks(line), limit)
 
 
 def empty_as_null(text: Column) -> Column:

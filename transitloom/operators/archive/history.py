@@ -123,7 +123,7 @@ def _named_seconds() -> list[Column]:
 
 
 def _in_comparisons(rows: DataFrame) -> DataFrame:
-    """Use each row twice: as the new side against ``file_before``, the old against ``file_after``."""
+    """Each row twice: as the new side against ``file_before``, the old against ``file_after``."""
 
     def comparison(old_file: str, new_file: str) -> Column:
         return F.struct(

@@ -97,13 +97,13 @@ def held_groups(archive: Archive) -> DataFrame:
 
     Unsound records count too: a damaged delivery of a group still replaces the earlier ones.
     """
-    group = {
-        name: F.expr(f"nullif(get(fields, get(positions, {PASSTIME.columns.index(name)})), '')")
-        for name in GROUP
-    }
+    positions = {name: f"get(positions, {PASSTIME.columns.index(name)})" for name in GROUP}
+    parts_needed = F.expr(f"greatest({', '.join(positions.values())}) + 2")
+    fields = wire.record_fields(F.col("line_text"), parts_needed)
+    group = {name: F.expr(f"nullif(get(fields, {at}), '')") for name, at in positions.items()}
     return (
         _laid_out_records(archive.in_folder(PLANNING), [PASSTIME])
-        .withColumn("fields", computed_once(wire.record_fields(F.col("line_text"))))
+        .withColumn("fields", computed_once(fields))
         .withColumns(group)
         .dropna(subset=GROUP)
         .groupBy(*GROUP, "delivery_id", "file_name")

@@ -54,7 +54,7 @@ def _same_lines_in_any_order(archive: Archive, line_hash: Hash) -> DataFrame:
 
 
 def _numbered_bodies(archive: Archive) -> DataFrame:
-    lines = archive.lines().withColumn("block", wire.block_of(F.col("line_no")))
+    lines = archive.lines()
     first_header = F.min(F.when(wire.is_header(F.col("line_text")), F.col("line_no")))
     headers = (
         lines.groupBy("delivery_id")
@@ -62,7 +62,8 @@ def _numbered_bodies(archive: Archive) -> DataFrame:
         .where(F.col("line_no") == F.col("first_header"))
     )
     body = lines.join(headers, ["delivery_id", "line_no"], "anti")
-    numbered = number_rows(body, ["delivery_id"], ["block"], ["line_no"], "position")
+    block = wire.block_of(F.col("line_no"))
+    numbered = number_rows(body, ["delivery_id"], block, ["line_no"], "position")
     return numbered.select("delivery_id", "position", "line_text")
 
 

@@ -52,6 +52,7 @@ def spans(blocks: DataFrame) -> DataFrame:
     )
 
     latest_marker = F.col("latest_marker")
+    label_text = F.when(wire.gives_labels(latest_marker), wire.after_mark(latest_marker))
     return in_force.select(
         "delivery_id",
         "block",
@@ -59,7 +60,7 @@ def spans(blocks: DataFrame) -> DataFrame:
         (F.col("starts_at") + marker.isNotNull().cast("int")).alias("first_line"),
         F.least(F.col("next_start") - 1, block_start + (wire.BLOCK_LINES - 1)).alias("last_line"),
         F.substring_index(wire.after_mark(F.col("section_line")), "|", 1).alias("table_name"),
-        F.when(wire.gives_labels(latest_marker), wire.after_mark(latest_marker)).alias("label_text"),
+        label_text.alias("label_text"),
     )
 
 

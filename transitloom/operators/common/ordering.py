@@ -7,28 +7,24 @@ from pyspark.sql import functions as F
 
 
 def number_rows(
-    rows: DataFrame,
-    key: Sequence[str],
-    block: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
+    rows: DataFrame, key: Sequence[str], block: Column, order: Sequence[str], name: str
 ) -> DataFrame:
-    """Number the rows of each key from 1, by the ``block`` columns and then by ``order``.
+    """Number the rows of each key from 1, by ``block`` and then by ``order``.
 
     Each block is sorted by itself and offset by the sizes of the blocks before it, so that only
-    one count per block meets in the key's own task. No key or block column may be null, and
+    one count per block meets in the key's own task. Neither key nor block may be null, and
     ``rows`` is read twice.
     """
-    unit = [*key, *block]
-    earlier = Window.partitionBy(*key).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    unit, in_blocks = [*key, "_block"], rows.withColumn("_block", block)
+    earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        rows.groupBy(unit)
+        in_blocks.groupBy(unit)
         .agg(F.count("*").alias("_size"))
         .select(*unit, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     )
     within_block = F.row_number().over(Window.partitionBy(unit).orderBy(*order))
     return (
-        rows.withColumn(name, within_block)
+        in_blocks.withColumn(name, within_block)
         .join(offsets.hint("merge"), unit)
         .select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
     )

@@ -1,14 +1,26 @@
-"""Shorter ways to publish the same service: weekly calendars and frequencies."""
+"""Shorter ways to publish the same service: shared and weekly calendars, and frequencies."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.functions import gtfs, ids
-from transitloom.operators.timetable.journeys import calls, in_call_order
+from transitloom.operators.common.keys import as_lookup
+from transitloom.operators.timetable.journeys import calls, date_lists, in_call_order
 from transitloom.schema import GROUP, JOURNEY, VALIDITY
 from transitloom.sources.timetable import Timetable
 
 
+def shared_calendars(timetable: Timetable) -> DataFrame:
+    """Map each service to the smallest one with exactly the same dates, which can replace it."""
+    services = date_lists(timetable[VALIDITY], GROUP).withColumn("service_id", ids.service_id())
+    shared = services.groupBy("dates").agg(
+        F.min("service_id").alias("shared_service_id"), F.count("*").alias("services")
+    )
+    return services.join(as_lookup(shared), "dates").select(
+        "service_id", "shared_service_id", "services", F.size("dates").alias("dates")
+    )
+
+
 def weekly_calendar(timetable: Timetable) -> DataFrame:
     """Each service's dates as the weekdays on which it mostly runs, plus the exceptions.
 
@@ -23,22 +35,20 @@ def weekly_calendar(timetable: Timetable) -> DataFrame:
 
     usual = F.transform(
         F.sequence(F.lit(0), F.lit(6)),
-        lambda weekday: 2 * on_weekday("runs", weekday) > on_weekday("period", weekday),
+        lambda weekday: 2 * on_weekday("dates", weekday) > on_weekday("period", weekday),
     )
     return (
-        timetable[VALIDITY]
-        .groupBy(GROUP)
-        .agg(F.sort_array(F.collect_set("operationdate")).alias("runs"))
-        .withColumn("period", _days_between(F.array_min("runs"), F.array_max("runs")))
+        date_lists(timetable[VALIDITY], GROUP)
+        .withColumn("period", _days_between(F.array_min("dates"), F.array_max("dates")))
         .withColumn("usual", usual)
         .withColumn("weekly", F.filter("period", lambda day: F.get("usual", F.weekday(day))))
         .select(
             ids.service_id().alias("service_id"),
             F.concat_ws("", F.col("usual").cast("array<int>")).alias("weekdays"),
-            gtfs.gtfs_date(F.array_min("runs")).alias("start_date"),
-            gtfs.gtfs_date(F.array_max("runs")).alias("end_date"),
-            as_text(F.array_except("runs", "weekly")).alias("added_dates"),
-            as_text(F.array_except("weekly", "runs")).alias("removed_dates"),
+            gtfs.gtfs_date(F.array_min("dates")).alias("start_date"),
+            gtfs.gtfs_date(F.array_max("dates")).alias("end_date"),
+            as_text(F.array_except("dates", "weekly")).alias("added_dates"),
+            as_text(F.array_except("weekly", "dates")).alias("removed_dates"),
         )
     )
 
@@ -80,14 +90,12 @@ def frequencies(timetable: Timetable) -> DataFrame:
 def _journey_profiles(timetable: Timetable) -> DataFrame:
     """The timed regular journeys, with their stops and relative times as one ``profile`` text."""
     start = F.col("start")
-    relative = F.transform(
-        "calls",
-        lambda call: F.concat_ws(
-            ids.SEPARATOR,
-            call["userstopcode"],
-            *(F.coalesce((call[time] - start).cast("string"), F.lit("")) for time in ("arr", "dep")),
-        ),
-    )
+
+    def as_text(call: Column) -> Column:
+        offsets = F.array(call["arr"] - start, call["dep"] - start)
+        return F.concat(call["userstopcode"], offsets.cast("string"))
+
+    profile = F.array_join(F.transform("calls", as_text), ids.SEPARATOR)
     return (
         calls(timetable)
         .where(F.col("fortifyordernumber") == 0)
@@ -95,7 +103,7 @@ def _journey_profiles(timetable: Timetable) -> DataFrame:
         .agg(in_call_order("arr", "dep").alias("calls"))
         .withColumn("start", F.col("calls")[0]["dep"])
         .where(start <= F.element_at("calls", -1)["arr"])
-        .select(*JOURNEY, start, F.array_join(relative, ids.SEPARATOR).alias("profile"))
+        .select(*JOURNEY, start, profile.alias("profile"))
     )
 
 

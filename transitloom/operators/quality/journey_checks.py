@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.calls import is_flagged_first, is_flagged_last
 from transitloom.functions.ids import route_id
+from transitloom.operators.common.keys import as_lookup
 from transitloom.operators.timetable.journeys import (
     along_journey,
     calls,
     measured_hops,
     on_each_date,
 )
-from transitloom.schema import GROUP, JOURNEY, PASSTIME, VALIDITY
+from transitloom.schema import GROUP, JOURNEY, PASSTIME, ROUTE, VALIDITY
 from transitloom.sources.timetable import Timetable
 
 MAX_SPEED_KMH = 150
@@ -60,10 +61,20 @@ def too_fast_hops(timetable: Timetable, limit_kmh: float = MAX_SPEED_KMH) -> Dat
 
 
 def double_bookings(timetable: Timetable) -> DataFrame:
-    """Journey numbers that run under several service levels on the same date."""
+    """Journey numbers that run under several service levels on the same date.
+
+    Journeys are only repeated for the few dates on which their route has more than one level.
+    """
+    level, route_day = [*GROUP, "lineplanningnumber"], [*ROUTE, "operationdate"]
+    running = on_each_date(timetable[PASSTIME].select(level).distinct(), timetable)
+    crowded_days = running.groupBy(route_day).count().where(F.col("count") > 1)
+    overlaps = running.join(as_lookup(crowded_days), route_day, "semi")
     numbers = ["journeynumber", "fortifyordernumber"]
     return (
-        on_each_date(timetable[PASSTIME].select(JOURNEY).distinct(), timetable)
+        timetable[PASSTIME]
+        .select(JOURNEY)
+        .distinct()
+        .join(overlaps, level)
         .groupBy(route_id().alias("route_id"), *numbers, "operationdate")
         .agg(F.sort_array(F.collect_list("localservicelevelcode")).alias("levels"))
         .where(F.size("levels") > 1)

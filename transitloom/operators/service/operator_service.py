@@ -11,7 +11,7 @@ from transitloom.operators.timetable.journeys import (
     visits,
     with_transport_type,
 )
-from transitloom.schema import GROUP
+from transitloom.schema import GROUP, VALIDITY
 from transitloom.sources.timetable import Timetable
 
 # A sketch with 2**14 registers has a standard error of 0.8 percent.
@@ -21,12 +21,14 @@ _SKETCH_BITS = 14
 def journeys_by_date(timetable: Timetable, time_zone: str = FEED_TIME_ZONE) -> DataFrame:
     """One row per timed journey and operation date, with its true start and end in UTC."""
     day_start = service_day_start_utc(F.col("operationdate"), time_zone)
-    return on_each_date(timed_journeys(timetable), timetable).select(
+    days = timetable[VALIDITY].withColumn("day_start", day_start)
+    runs = timed_journeys(timetable).join(days, GROUP)
+    return runs.select(
         "trip_id",
         "operationdate",
         "route_id",
-        plus_seconds(day_start, F.col("start")).alias("start_utc"),
-        plus_seconds(day_start, F.col("end")).alias("end_utc"),
+        plus_seconds(F.col("day_start"), F.col("start")).alias("start_utc"),
+        plus_seconds(F.col("day_start"), F.col("end")).alias("end_utc"),
     )
 
 
@@ -78,7 +80,7 @@ def fleet_peaks(timetable: Timetable) -> DataFrame:
 
     owner_day = ["dataownercode", "calendar_day"]
     under_way = F.sum("change").over(Window.partitionBy(owner_day).orderBy("second"))
-    peak_second = F.min_by("second", F.struct(-F.col("under_way"), "second"))
+    peak_second = F.max_by("second", F.col("under_way") * DAY - F.col("second"))
     return (
         on_each_date(changes, timetable)
         .withColumn("calendar_day", F.date_add("operationdate", "days_later"))
@@ -105,6 +107,7 @@ def coverage(timetable: Timetable) -> DataFrame:
         .agg(F.hll_sketch_agg(F.xxhash64("stop_id"), _SKETCH_BITS).alias("stops"))
     )
     trips = visits(timetable).groupBy(GROUP).agg(F.count_distinct("trip_id").alias("trips"))
+    owner_day = ["dataownercode", "operationdate"]
     first_date = F.min("operationdate").over(Window.partitionBy(GROUP))
     on_first_date = F.when(F.col("operationdate") == first_date, F.col("trips"))
     scope = F.lit(["owner_day", "owner", "day", "all"])[F.grouping_id().cast("int")]
@@ -112,11 +115,16 @@ def coverage(timetable: Timetable) -> DataFrame:
     return (
         on_each_date(per_group.join(trips, GROUP), timetable)
         .withColumn("new_trips", on_first_date)
-        .cube("dataownercode", "operationdate")
+        .groupBy(owner_day)
+        .agg(
+            F.hll_union_agg("stops").alias("stops"),
+            *(F.sum(name).alias(name) for name in ("trips", "new_trips")),
+        )
+        .cube(owner_day)
         .agg(
             scope.alias("scope"),
             F.hll_sketch_estimate(F.hll_union_agg("stops")).alias("stops"),
             F.when(all_dates, F.sum("new_trips")).otherwise(F.sum("trips")).alias("journeys"),
         )
-        .select("scope", "dataownercode", "operationdate", "stops", "journeys")
+        .select("scope", *owner_day, "stops", "journeys")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitloom.operators.common.ordering import number_rows
 from transitloom.operators.timetable.journeys import (
     in_call_order,
     journeys,
@@ -11,6 +12,7 @@ from transitloom.operators.timetable.journeys import (
     visits,
     with_date_count,
 )
+from transitloom.sources.scratch import materialize
 from transitloom.sources.timetable import Timetable
 
 
@@ -48,10 +50,7 @@ def variants(timetable: Timetable) -> DataFrame:
         .groupBy("trip_id")
         .agg(in_call_order("stop_id")["stop_id"].alias("stop_ids"))
     )
-    order = Window.partitionBy("route_id", "direction").orderBy(
-        F.desc("runs"), F.desc("journeys"), "first_trip_id"
-    )
-    return (
+    counted = materialize(
         with_date_count(journeys(timetable), timetable, "left")
         .join(sequences, "trip_id")
         .groupBy("route_id", "direction", "stop_ids")
@@ -60,6 +59,10 @@ def variants(timetable: Timetable) -> DataFrame:
             F.sum("dates").alias("runs"),
             F.min("trip_id").alias("first_trip_id"),
         )
-        .withColumn("variant_rank", F.row_number().over(order))
-        .select("route_id", "direction", "variant_rank", "stop_ids", "journeys", "runs")
     )
+    # Variants that tie are cut into blocks by their level and the start of their journey number.
+    leading_id = F.regexp_extract("first_trip_id", r"^(?:[^|]*\|){3}..", 0)
+    block = F.struct(-F.col("runs"), -F.col("journeys"), leading_id)
+    key = ["route_id", "direction"]
+    ranked = number_rows(counted, key, block, ["first_trip_id"], "variant_rank")
+    return ranked.select(*key, F.col("variant_rank").cast("int"), "stop_ids", "journeys", "runs")

@@ -1,7 +1,7 @@
 """The service at stops and in towns.
 
-Departures are counted per service group before they meet the group's dates, and reduced to one
-row per second before any window. A hub therefore never needs more than a timetable has seconds.
+No departure is repeated for all its dates, and departures are reduced to one row per second
+before any window. A hub therefore never needs more rows than a timetable has seconds.
 """
 
 from datetime import datetime, timedelta
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.functions.clock import HOUR, TIMETABLE_SECONDS, plus_seconds, wall_clock
-from transitloom.operators.common.keys import top_per_key
+from transitloom.operators.common.keys import computed_once, top_per_key
 from transitloom.operators.gtfs.trips import headsigns
 from transitloom.operators.timetable.journeys import (
+    date_lists,
     departures,
     on_each_date,
     placed_visits,
@@ -25,59 +26,74 @@ from transitloom.sources.timetable import Timetable
 
 
 def next_departures(timetable: Timetable, moment: datetime, count: int = 5) -> DataFrame:
-    """The first ``count`` departures at each stop from a local time, yesterday's night runs too."""
-    day, today = F.col("operationdate"), moment.date()
-    still_running = day.between((moment - timedelta(seconds=TIMETABLE_SECONDS)).date(), today)
-    # A departure fills a board by itself on its first few coming dates, so no later one can show.
-    coming = top_per_key(timetable[VALIDITY].where(day > today), GROUP, [day], count, "nth")
-    dates = timetable[VALIDITY].where(still_running).unionByName(coming.drop("nth"))
+    """The first ``count`` departures at each stop from a local time, yesterday's night runs too.
 
+    A departure can only be on a board if its very next run is among the stop's first few. So the
+    boards are drafted from next runs alone, and only those few are repeated for their later dates.
+    """
+    still_running = (moment - timedelta(seconds=TIMETABLE_SECONDS)).date()
+    coming = date_lists(timetable[VALIDITY].where(F.col("operationdate") >= still_running), GROUP)
+
+    def board(rows: DataFrame, operation_date: Column) -> DataFrame:
+        departs_at = plus_seconds(F.col("operationdate"), F.col("dep"))
+        runs = rows.withColumn("operationdate", operation_date).withColumn("departs_at", departs_at)
+        order = ["departs_at", "trip_id", "operationdate", *CALL_ORDER]
+        return top_per_key(runs, ["stop_id"], order, count, "board_rank")
+
+    almost_a_day_on = wall_clock(moment + timedelta(days=1) - timedelta.resolution)
+    ahead = F.filter("dates", lambda day: day >= F.col("first_day"))
     upcoming = (
         departures(visits(timetable))
-        .join(dates, GROUP)
-        .withColumn("departs_at", plus_seconds(day, F.col("dep")))
-        .where(F.col("departs_at") >= wall_clock(moment))
+        .join(coming, GROUP)
+        .withColumn("first_day", plus_seconds(almost_a_day_on, -F.col("dep")).cast("date"))
+        .withColumn("dates", computed_once(F.slice(ahead, 1, count)))
     )
-    order = ["departs_at", "trip_id", "operationdate", *CALL_ORDER]
+    draft = board(upcoming, F.explode(F.slice("dates", 1, 1)))
     return (
-        top_per_key(upcoming, ["stop_id"], order, count, "board_rank")
+        board(draft, F.explode("dates"))
         .join(headsigns(timetable), DESTINATION.key, "left")
         .select("stop_id", "board_rank", "departs_at", "trip_id", "operationdate", "headsign")
     )
 
 
 def daily_stop_service(timetable: Timetable) -> DataFrame:
-    """Per stop and date: departures, routes, first and last time, and the fullest sliding hour."""
-    stop_day = ["stop_id", "operationdate"]
+    """Per stop and date: departures, routes, first and last time, and the fullest sliding hour.
+
+    Dates on which the same groups serve a stop look alike, and a stop has only a few such kinds
+    of day. Each kind is worked out once, on its first date, and copied to the others.
+    """
     leaving = materialize(
         departures(visits(timetable)).select(*GROUP, "stop_id", "route_id", "dep")
     )
-    routes = (
-        on_each_date(leaving.drop("dep").distinct(), timetable)
-        .groupBy(stop_day)
-        .agg(F.count_distinct("route_id").alias("routes"))
+    days = materialize(_days_with_sample(leaving, timetable))
+    samples = date_lists(days.where(F.col("operationdate") == F.col("sample_date")), ["stop_id"])
+    on_samples = (
+        leaving.join(date_lists(timetable[VALIDITY], GROUP), GROUP)
+        .join(samples.withColumnRenamed("dates", "samples"), "stop_id")
+        .withColumn("sample_date", F.explode("samples"))
+        .where(F.array_contains("dates", F.col("sample_date")))
     )
+    stop_day = ["stop_id", "sample_date"]
 
     # Two running totals take linear time, where one sliding frame is summed anew for every row.
     def total_until(offset: int) -> Column:
         frame = Window.partitionBy(stop_day).orderBy("dep")
-        return F.sum("vehicles").over(frame.rangeBetween(Window.unboundedPreceding, offset))
+        return F.sum("count").over(frame.rangeBetween(Window.unboundedPreceding, offset))
 
-    return (
-        on_each_date(leaving.groupBy(*GROUP, "stop_id", "dep").count(), timetable)
-        .groupBy(*stop_day, "dep")
-        .agg(F.sum("count").alias("vehicles"))
+    totals = on_samples.groupBy(stop_day).agg(
+        F.count("*").alias("departures"),
+        F.count_distinct("route_id").alias("routes"),
+        F.min("dep").alias("first_dep"),
+        F.max("dep").alias("last_dep"),
+    )
+    peaks = (
+        on_samples.groupBy(*stop_day, "dep")
+        .count()
         .withColumn("in_past_hour", total_until(0) - F.coalesce(total_until(-HOUR), F.lit(0)))
         .groupBy(stop_day)
-        .agg(
-            F.sum("vehicles").alias("departures"),
-            F.min("dep").alias("first_dep"),
-            F.max("dep").alias("last_dep"),
-            F.max("in_past_hour").alias("peak_hour_departures"),
-        )
-        .join(routes, stop_day)
-        .select(*stop_day, "departures", "routes", "first_dep", "last_dep", "peak_hour_departures")
+        .agg(F.max("in_past_hour").alias("peak_hour_departures"))
     )
+    return days.join(totals.join(peaks, stop_day), stop_day).drop("sample_date")
 
 
 def busiest_stops(timetable: Timetable, count: int = 100) -> DataFrame:
@@ -128,3 +144,18 @@ def accessibility_by_town(timetable: Timetable) -> DataFrame:
             F.count_if(F.col("accessible") == 0).alias("stops_without_access"),
         )
     )
+
+
+def _days_with_sample(leaving: DataFrame, timetable: Timetable) -> DataFrame:
+    """Each date of a stop, with the first date on which exactly the same groups serve it.
+
+    A hub has too many groups to list, so the set is identified by 128 bits of combined hashes.
+    """
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *GROUP)) for seed in (1, 2)))
+    first_alike = F.min("operationdate").over(Window.partitionBy("stop_id", "groups"))
+    return (
+        on_each_date(leaving.select(*GROUP, "stop_id").distinct(), timetable)
+        .groupBy("stop_id", "operationdate")
+        .agg(fingerprint.alias("groups"))
+        .select("stop_id", "operationdate", first_alike.alias("sample_date"))
+    )

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from transitloom.functions import geo, ids
-from transitloom.functions.calls import call_seconds, is_public
+from transitloom.functions.calls import call_seconds, departure_time, is_public
+from transitloom.functions.clock import seconds_of
 from transitloom.functions.wire import empty_as_null
 from transitloom.operators.common.keys import as_lookup
 from transitloom.schema import (
@@ -52,18 +53,19 @@ def journeys(timetable: Timetable) -> DataFrame:
 
     ``direction`` and ``wheelchairaccessible`` are those of its first call.
     """
-    first = F.min(F.struct(*CALL_ORDER, "dep", "linedirection", "wheelchairaccessible"))
-    last = F.max(F.struct(*CALL_ORDER, "arr"))
+    departure = departure_time().alias("departure")
+    first = F.min(F.struct(*CALL_ORDER, departure, "linedirection", "wheelchairaccessible"))
+    last = F.max(F.struct(*CALL_ORDER, "targetarrivaltime"))
     return (
-        calls(timetable)
+        timetable[PASSTIME]
         .groupBy(JOURNEY)
         .agg(first.alias("first"), last.alias("last"))
         .select(
             *JOURNEY,
             ids.trip_id().alias("trip_id"),
             ids.route_id().alias("route_id"),
-            F.col("first.dep").alias("start"),
-            F.col("last.arr").alias("end"),
+            seconds_of(F.col("first.departure")).alias("start"),
+            seconds_of(F.col("last.targetarrivaltime")).alias("end"),
             F.col("first.linedirection").alias("direction"),
             "first.wheelchairaccessible",
         )
@@ -151,7 +153,7 @@ def hops(visited: DataFrame, *carried: str) -> DataFrame:
 
 
 def measured_hops(timetable: Timetable) -> DataFrame:
-    """Hops with ``to_stop_id`` and their ``length`` in metres, null unless both ends are located."""
+    """Hops with ``to_stop_id`` and a ``length`` in metres, null unless both ends are located."""
     length = geo.grid_distance(F.col("x"), F.col("y"), F.col("to_x"), F.col("to_y"))
     return hops(placed_visits(timetable), "stop_id", "x", "y").withColumn("length", length)
 
@@ -167,6 +169,12 @@ def on_each_date(rows: DataFrame, timetable: Timetable) -> DataFrame:
     return rows.join(timetable[VALIDITY], GROUP)
 
 
+def date_lists(dated: DataFrame, key: list[str]) -> DataFrame:
+    """A lookup from ``key`` to its ascending operation ``dates``, at most one for every day."""
+    dates = F.sort_array(F.collect_set("operationdate"))
+    return as_lookup(dated.groupBy(key).agg(dates.alias("dates")))
+
+
 def with_date_count(rows: DataFrame, timetable: Timetable, how: str = "inner") -> DataFrame:
     """Add the number of ``dates`` of each row's group, to weigh rows instead of repeating them."""
     counts = timetable[VALIDITY].groupBy(GROUP).agg(F.count("*").alias("dates"))

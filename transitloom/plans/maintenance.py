@@ -31,15 +31,14 @@ def timing_point_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_passtimes(archive: Archive, target: KeyedTable) -> DataFrame:
     """Replace every group that ``archive`` holds by its newest version, whatever its dates.
 
-    Groups that already have that version are not rewritten. Returns, per stored or delivered
-    group, the numbers of inserted, updated, deleted and unchanged rows.
+    Groups that already have that version are neither read nor written. Returns, per stored or
+    delivered group, the numbers of inserted, updated, deleted and unchanged rows.
     """
     sources = materialize(newest_holders(held_groups(archive)))
-    delivered = materialize(read_groups(archive, sources))
-    before = target.read()
     pending = sources.join(target.stamps(), sources.columns, "anti")
-    target.replace(pending, delivered.join(pending, GROUP, "semi").select(PASSTIME.columns))
-    return upkeep.group_changes(before, delivered, sources)
+    before = target.read()
+    target.replace(pending, read_groups(archive, pending))
+    return upkeep.group_changes(before, target.read(), sources)
 
 
 def upsert_points(archive: Archive, target: KeyedTable) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.operators.gtfs import compaction, feed
+from transitloom.operators.gtfs.shapes import shapes
 from transitloom.operators.gtfs.stops import stops
 from transitloom.operators.gtfs.trips import stop_times, trips
 from transitloom.operators.quality.export_checks import feed_faults
@@ -84,6 +85,16 @@ def archive_to_gtfs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return written.select("file_name", "row_count", "distinct_ids")
 
 
+def gtfs_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that maps draw for the journeys, with the distance travelled at each point."""
+    return shapes(Timetable.read(spark, data_dir))
+
+
+def gtfs_shared_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services that run on the same dates, and so can be published under one id."""
+    return compaction.shared_calendars(Timetable.read(spark, data_dir))
+
+
 def gtfs_weekly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's dates as a weekly pattern with exceptions."""
     return compaction.weekly_calendar(Timetable.read(spark, data_dir))

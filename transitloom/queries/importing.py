@@ -10,7 +10,9 @@ from transitloom.functions.ids import joined
 from transitloom.operators.archive import selection
 from transitloom.operators.archive.headers import calendar_headers, current_calendars
 from transitloom.operators.archive.records import held_groups, sound_records
+from transitloom.operators.archive.snapshot import CurrentDeliveries
 from transitloom.operators.common.keys import stack
+from transitloom.operators.timetable.upkeep import service_changes
 from transitloom.plans import maintenance
 from transitloom.plans.importing import import_deliveries, store_history, store_tables
 from transitloom.queries.defaults import AS_OF, EARLIER_INDEX_RUNS, download_folders
@@ -30,11 +32,15 @@ def import_file_selection(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def import_missing_groups(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The groups that have operating dates but no planning, and a subscription that needs each."""
-    archive = TableArchive.read(spark, data_dir)
-    calendars = materialize(current_calendars(calendar_headers(archive), as_of))
-    dates = sound_records(selection.calendar_files(archive, calendars), VALIDITY)
-    unplanned = selection.unplanned_dates(dates, calendars, held_groups(archive))
-    return selection.missing_groups(unplanned)
+    return selection.missing_groups(_unplanned_dates(TableArchive.read(spark, data_dir), as_of))
+
+
+def import_incomplete_subscriptions(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The subscriptions whose senders still owe planning, and for how many groups."""
+    unplanned = _unplanned_dates(TableArchive.read(spark, data_dir), as_of)
+    return selection.incomplete_subscriptions(unplanned)
 
 
 def import_validity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -75,6 +81,14 @@ def import_snapshot_skip_infopoints(
     return report.select("table_name", "loaded_rows", "skipped_rows")
 
 
+def import_service_impact(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The routes and coming dates on which an import would change the number of journeys."""
+    archive, tables = TableArchive.read(spark, data_dir), [PASSTIME, VALIDITY]
+    current = CurrentDeliveries.read(archive, *_indexes(archive, as_of), tables)
+    imported = Timetable.of({table: current.merged(table) for table in tables})
+    return service_changes(Timetable.read(spark, data_dir), imported, as_of.date())
+
+
 def load_passtime_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered version of the passtimes, typed, with the file and line it came from."""
     archive = TableArchive.read(spark, data_dir)
@@ -112,6 +126,12 @@ def _indexes(archive: Archive, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     return current_calendars(calendar_headers(archive), as_of), planning
 
 
+def _unplanned_dates(archive: Archive, as_of: datetime) -> DataFrame:
+    calendars = materialize(current_calendars(calendar_headers(archive), as_of))
+    dates = sound_records(selection.calendar_files(archive, calendars), VALIDITY)
+    return selection.unplanned_dates(dates, calendars, held_groups(archive))
+
+
 def _import_tables(
     spark: SparkSession, data_dir: str, as_of: datetime, tables: Sequence[Table]
 ) -> list[DataFrame]:

@@ -1,8 +1,14 @@
-"""Queries that find faults in a stored timetable."""
+"""Queries that find faults in a stored timetable, and that propose repairs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitloom.operators.quality import export_checks, journey_checks, references, stop_checks
+from transitloom.operators.quality import (
+    export_checks,
+    journey_checks,
+    references,
+    repairs,
+    stop_checks,
+)
 from transitloom.sources.timetable import Timetable
 
 
@@ -49,3 +55,13 @@ def platform_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's centre and farthest member, which exposes misplaced stops."""
     return stop_checks.area_spread(Timetable.read(spark, data_dir))
+
+
+def repaired_call_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A replacement for every unreadable time, which GTFS consumers would otherwise reject."""
+    return repairs.estimated_times(Timetable.read(spark, data_dir))
+
+
+def repaired_stop_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A better position for served stops whose coordinates are missing, swapped or far off."""
+    return repairs.estimated_positions(Timetable.read(spark, data_dir))

@@ -13,7 +13,8 @@ gaps AS (
 ),
 islands AS (
     SELECT *,
-        nth - row_number() OVER (PARTITION BY service_id, route_id, shape, gap ORDER BY nth) AS island
+        nth - row_number() OVER (PARTITION BY service_id, route_id, shape, gap ORDER BY nth)
+            AS island
     FROM gaps WHERE gap > 0
 )
 SELECT arg_min(trip_id, nth) AS trip_id, min(starts) AS first_start,

@@ -13,7 +13,8 @@ journeys AS (
         concat_ws('|', dataownercode, lineplanningnumber, localservicelevelcode, journeynumber,
             fortifyordernumber) AS trip_id,
         list(userstopcode ORDER BY userstopordernumber, userstopcode) AS stops,
-        list([a.seconds, if(journeystoptype = 'LAST' AND d.written = '00:00:00', a.seconds, d.seconds)]
+        list([a.seconds,
+            if(journeystoptype = 'LAST' AND d.written = '00:00:00', a.seconds, d.seconds)]
             ORDER BY userstopordernumber, userstopcode) AS times
     FROM passtime_versions
     LEFT JOIN clock a ON a.written = targetarrivaltime

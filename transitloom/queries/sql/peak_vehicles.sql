@@ -8,7 +8,8 @@ changes AS (
     SELECT dataownercode, leaves AS moment, 1 AS change FROM runs
     UNION ALL SELECT dataownercode, finishes, -1 FROM runs
     UNION ALL
-    SELECT dataownercode, unnest(generate_series(leaves::DATE, finishes, INTERVAL 1 DAY)), 0 FROM runs
+    SELECT dataownercode, unnest(generate_series(leaves::DATE, finishes, INTERVAL 1 DAY)), 0
+    FROM runs
 ),
 levels AS (
     SELECT dataownercode, moment,

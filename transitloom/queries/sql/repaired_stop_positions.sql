@@ -1,0 +1,20 @@
+-- uses: timetable_terms
+WITH adjacent AS (
+    SELECT DISTINCT a.stop_id, a.x, a.y, b.stop_id AS near_id, b.x AS near_x, b.y AS near_y
+    FROM visits a JOIN visits b ON b.trip_id = a.trip_id AND abs(b.visit_no - a.visit_no) = 1
+    WHERE b.x IS NOT NULL AND b.stop_id <> a.stop_id
+),
+assessed AS (
+    SELECT stop_id, x, y, count(*) AS neighbours, avg(near_x) AS middle_x, avg(near_y) AS middle_y,
+        CASE
+            WHEN x IS NULL THEN 'unlocated'
+            WHEN count(*) = 1 OR bool_or((x - near_x) ** 2 + (y - near_y) ** 2 <= 4e8) THEN NULL
+            WHEN bool_or((y - near_x) ** 2 + (x - near_y) ** 2 <= 4e8) THEN 'swapped'
+            ELSE 'remote'
+        END AS fault
+    FROM adjacent GROUP BY stop_id, x, y
+)
+SELECT stop_id, x::INT AS x, y::INT AS y, fault, neighbours,
+    if(fault = 'swapped', y, floor(middle_x))::INT AS proposed_x,
+    if(fault = 'swapped', x, floor(middle_y))::INT AS proposed_y
+FROM assessed WHERE fault IS NOT NULL

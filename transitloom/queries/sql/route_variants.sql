@@ -1,5 +1,7 @@
 -- uses: timetable_terms
-WITH sequences AS (SELECT trip_id, list(stop_id ORDER BY visit_no) AS stop_ids FROM visits GROUP BY ALL)
+WITH sequences AS (
+    SELECT trip_id, list(stop_id ORDER BY visit_no) AS stop_ids FROM visits GROUP BY ALL
+)
 SELECT route_id, linedirection AS direction,
     row_number() OVER (
         PARTITION BY route_id, linedirection

@@ -7,7 +7,8 @@ WITH runs AS (
     LEFT JOIN transit_line USING (dataownercode, lineplanningnumber)
     LEFT JOIN (SELECT trip_id, sum(metres) AS metres FROM hops GROUP BY ALL) USING (trip_id)
 )
-SELECT (3 - grouping(dataownercode) - grouping(transporttype) - grouping(operationdate))::INT AS depth,
+SELECT (3 - grouping(dataownercode) - grouping(transporttype) - grouping(operationdate))::INT
+        AS depth,
     dataownercode, transporttype, operationdate, count(*) AS journeys,
     sum(seconds)::BIGINT AS vehicle_seconds, sum(metres) / 1000 AS vehicle_km
 FROM runs GROUP BY ROLLUP (dataownercode, transporttype, operationdate) HAVING count(*) > 0

@@ -9,12 +9,13 @@ periods AS (
     SELECT subscription, min(created_at) AS fresh_from,
         max(created_at) + INTERVAL 72 HOUR AS fresh_until, count(*) AS calendars
     FROM (
-        SELECT *, count(*) FILTER (lapsed) OVER (PARTITION BY subscription ORDER BY created_at) AS nth
+        SELECT *,
+            count(*) FILTER (lapsed) OVER (PARTITION BY subscription ORDER BY created_at) AS nth
         FROM breaks
     )
     GROUP BY subscription, nth
 )
 SELECT *,
-    date_diff('second', fresh_until, lead(fresh_from) OVER (PARTITION BY subscription ORDER BY fresh_from))
-        AS silence_seconds
+    date_diff('second', fresh_until,
+        lead(fresh_from) OVER (PARTITION BY subscription ORDER BY fresh_from)) AS silence_seconds
 FROM periods

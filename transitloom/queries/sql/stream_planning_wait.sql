@@ -8,7 +8,7 @@ supplies AS (
     FROM holdings GROUP BY ALL
 )
 SELECT *,
-    CASE WHEN supplied_at IS NULL THEN 'missing' WHEN supplied_at > needed_at THEN 'late' ELSE 'ready' END
-        AS status,
-    if(status = 'ready', 0, (epoch_us(supplied_at) - epoch_us(needed_at)) // 1000000) AS wait_seconds
+    if(supplied_at IS NULL, 'missing', if(supplied_at > needed_at, 'late', 'ready')) AS status,
+    if(status = 'ready', 0, (epoch_us(supplied_at) - epoch_us(needed_at)) // 1000000)
+        AS wait_seconds
 FROM needs LEFT JOIN supplies USING (dataownercode, localservicelevelcode)

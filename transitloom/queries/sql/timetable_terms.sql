@@ -18,7 +18,8 @@ readable_times AS (
 ),
 calls AS (
     SELECT c.*, a.seconds AS arr, d.seconds AS dep,
-        row_number() OVER (PARTITION BY trip_id ORDER BY userstopordernumber, userstopcode) AS call_no,
+        row_number() OVER (PARTITION BY trip_id ORDER BY userstopordernumber, userstopcode)
+            AS call_no,
         count(*) OVER (PARTITION BY trip_id) AS call_count
     FROM written_calls c
     LEFT JOIN readable_times a ON a.written = c.targetarrivaltime

@@ -9,8 +9,9 @@ WITH winners AS (
 SELECT w.* EXCLUDE (v),
     CASE
         WHEN t.timingpointname IS NULL THEN 'inserted'
-        WHEN w.v[3:] IS DISTINCT FROM [t.timingpointname, t.timingpointtown, t.locationx_ew::VARCHAR,
-            t.locationy_ns::VARCHAR, t.locationz::VARCHAR, t.stopareacode] THEN 'updated'
+        WHEN w.v[3:] IS DISTINCT FROM [t.timingpointname, t.timingpointtown,
+            t.locationx_ew::VARCHAR, t.locationy_ns::VARCHAR, t.locationz::VARCHAR, t.stopareacode]
+            THEN 'updated'
         ELSE 'unchanged'
     END AS action
 FROM winners w LEFT JOIN timingpoint t USING (dataownercode, timingpointcode)

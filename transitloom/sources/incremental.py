@@ -96,8 +96,9 @@ class KeyedTable:
         if self._base_of(batch) == batch:
             rows = self.read().join(stamps, list(self.key), "anti").unionByName(rows)
             stamps = self.stamps().join(stamps, list(self.key), "anti").unionByName(stamps)
-        writes = [partial(self._rows.write, rows, batch), partial(self._stamps.stage, stamps, batch)]
-        run_together(self.spark, writes)
+        write_rows = partial(self._rows.write, rows, batch)
+        run_together(self.spark, [write_rows, partial(self._stamps.stage, stamps, batch)])
+        # Readers go by the stamps, so this one marker makes the whole change visible.
         self._stamps.finish(batch)
 
     def upsert(self, rows: DataFrame) -> None:

@@ -16,9 +16,10 @@ from transitloom.operators.archive import records
 from transitloom.operators.archive.headers import calendar_headers, current_calendars
 from transitloom.operators.archive.selection import calendar_files, newest_holders
 from transitloom.operators.archive.snapshot import read_groups
+from transitloom.operators.common.keys import as_lookup
 from transitloom.plans.indexes import PlanningIndex
 from transitloom.plans.maintenance import passtime_table
-from transitloom.schema import GROUP, PASSTIME, TABLES, VALIDITY, Table
+from transitloom.schema import GROUP, TABLES, VALIDITY, Table
 from transitloom.session import run_together
 from transitloom.sources.archive import FolderArchive
 from transitloom.sources.incremental import BatchTable, KeyedTable
@@ -72,7 +73,7 @@ def follow_planning(stream: DeliveryStream, target_dir: str) -> StreamingQuery:
             .where(F.col("held_file").isNull() | (F.col("source_file") > F.col("held_file")))
             .drop("held_file")
         )
-        table.replace(newer, read_groups(archive, newer).select(PASSTIME.columns))
+        table.replace(newer, read_groups(archive, newer))
 
     return stream.for_each_batch(apply_newer_groups, target_dir)
 
@@ -80,7 +81,7 @@ def follow_planning(stream: DeliveryStream, target_dir: str) -> StreamingQuery:
 def current_passtimes(spark: SparkSession, target_dir: str) -> DataFrame:
     """The table that ``follow_planning`` keeps, with the ``source_file`` of each row."""
     table = passtime_table(spark, target_dir)
-    return table.read().join(table.stamps(), GROUP, "left")
+    return table.read().join(as_lookup(table.stamps()), GROUP, "left")
 
 
 def history_table(spark: SparkSession, target_dir: str, table: Table) -> BatchTable:
