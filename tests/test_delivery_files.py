@@ -16,7 +16,7 @@ from transitloom.sources.archive import (
     LINES_SCHEMA,
     FolderArchive,
     TableArchive,
-    restore_files,
+    restore_folders,
 )
 
 
@@ -69,14 +69,14 @@ def test_a_record_that_is_not_utf8_is_rejected(spark, tmp_path):
 
 def test_a_restored_file_of_many_blocks_is_ordinary_gzip(spark, tmp_path):
     lines = ["", *map(str, range(5000)), ""]
-    restore_files(one_file(spark, "a.gz", lines), str(tmp_path))
+    restore_folders(one_file(spark, "a.gz", lines), str(tmp_path))
     [restored] = (tmp_path / "planning").iterdir()
     assert gzip.decompress(restored.read_bytes()).decode() == "\r\n".join([*lines, ""])
 
 
 def test_a_file_name_cannot_lead_out_of_its_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="cannot contain a slash"):
-        restore_files(one_file(spark, "../a.gz", ["x"]), str(tmp_path))
+        restore_folders(one_file(spark, "../a.gz", ["x"]), str(tmp_path))
 
 
 def test_resends_are_exact_even_if_all_hashes_collide(spark, tmp_path):

@@ -5,8 +5,11 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.rows import assert_same_rows
+from transitloom.operators.models import run_time, transport_type, wheelchair_access
+from transitloom.sources.timetable import Timetable
 
 FIVE_TYPES = ("BUS", "TRAM", "METRO", "TRAIN", "BOAT")
 HELD_OUT_ROUTE = "right(lineplanningnumber, 1) IN ('2', '7')"
@@ -101,6 +104,15 @@ def test_held_out_wheelchair_access_is_mostly_right(large):
     assert mean(known == (chance >= 0.5) for _, known, chance in rows if known is not None) >= 0.9
 
 
+@pytest.mark.parametrize(
+    "predict",
+    [run_time.predict_held_out, transport_type.predict_unknown, wheelchair_access.predict_unknown],
+)
+def test_a_model_with_nothing_to_learn_from_predicts_nothing(spark, open_data_set, predict):
+    timetable = Timetable.read(spark, open_data_set("awkward").folder)
+    assert predict(timetable, held_out=F.lit(True)).isEmpty()
+
+
 def hourly_counts(data):
     counts = {}
     for stop, hour, count in data.facts(

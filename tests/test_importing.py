@@ -7,7 +7,7 @@ import pytest
 from tests.support.rows import rows_of
 from tests.support.small_archive import AS_OF, DATES, FILES, calendar, call, deliver, planning
 from transitloom.operators.archive.selection import select_files
-from transitloom.plans.importing import import_deliveries
+from transitloom.plans.importing import RejectedRecords, import_deliveries
 from transitloom.plans.indexes import index_calendars, index_planning, read_calendar_index
 from transitloom.plans.retention import plan_retention
 from transitloom.schema import GROUP, PASSTIME, TABLES
@@ -129,3 +129,10 @@ def test_an_import_reports_what_it_leaves_out_and_replaces_the_last_one(spark, t
     ]
     assert stored("missing_groups", "localservicelevelcode", "subscription") == [("30", "town")]
     assert stored("incomplete_subscriptions") == [("city", 1), ("town", 1)]
+
+
+def test_a_strict_import_writes_nothing_but_the_quarantine(spark, tmp_path):
+    folders = deliver(tmp_path, FILES | {"planning/p4.gz": planning(call(10, 7), call(10, 7))})
+    with pytest.raises(RejectedRecords, match="1 records are in"):
+        import_deliveries(spark, *folders, AS_OF, f"{tmp_path}/snapshot", strict=True)
+    assert [table.name for table in (tmp_path / "snapshot").iterdir()] == ["quarantine.parquet"]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import rows_of, table_of
+from tests.support.rows import rows_of, table_of, timetable_of
 from tests.support.small_archive import FILES, deliver
 from transitloom.plans import maintenance
 from transitloom.plans.exporting import export_dated_journeys
@@ -110,3 +110,10 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
         assert len(list(scope.iterdir())) == 1
     assert not scope.exists()
     assert lasting.count() == 3
+
+
+def test_a_timetable_is_never_written_over_its_own_source(spark, tmp_path):
+    stored = timetable_of(spark, {PASSTIME: [{}]}).write(str(tmp_path))
+    with pytest.raises(ValueError, match="would destroy the tables being read"):
+        maintenance.expire_service(stored, date(2024, 4, 1), f"file://{tmp_path}/")
+    assert stored[PASSTIME].count() == 1

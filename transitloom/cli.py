@@ -51,6 +51,7 @@ _ARGUMENTS = {
     "--type-prefix": {"default": TYPE_PREFIX, "help": "a header's type, up to 'calendar'"},
     "--index-dir": {"help": "keep the indexes here, so that old files are not read again"},
     "--skip-infopoints": {"action": "store_true", "help": "drop dummy calls and their stops"},
+    "--strict": {"action": "store_true", "help": "load nothing if any record is rejected"},
     "--publisher-name": {"required": True},
     "--publisher-url": {"required": True},
     "--feed-version": {"help": "default: the time of export"},
@@ -100,6 +101,7 @@ def _import(spark: SparkSession, args: Namespace) -> DataFrame:
         args.snapshot_dir,
         index_dir=args.index_dir,
         skip_infopoints=args.skip_infopoints,
+        strict=args.strict,
         type_prefix=args.type_prefix,
     )
 
@@ -162,7 +164,7 @@ def _parser() -> ArgumentParser:
         "retention": (_retention, f"{archive} target_dir"),
         "index-calendars": (_index_calendars, f"calendar_dir index_dir {_ARCHIVE_OPTIONS}"),
         "index-planning": (_index_planning, "planning_dirs index_dir"),
-        "import": (_import, f"{archive} snapshot_dir --index-dir --skip-infopoints"),
+        "import": (_import, f"{archive} snapshot_dir --index-dir --skip-infopoints --strict"),
         "export": (_export, f"snapshot_dir feed_dir {_FEED_OPTIONS}"),
         "publish": (_publish, f"{archive} work_dir feed_dir --skip-infopoints {_FEED_OPTIONS}"),
         "watch": (_watch, f"job {archive} target_dir --interval"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.clock import HOUR, wall_clock
 from transitloom.operators.gtfs.feed import Publication
 from transitloom.plans.indexes import PlanningIndex
-from transitloom.sources.archive import Archive, DeliveryFolders, restore_files
+from transitloom.sources.archive import Archive, DeliveryFolders, restore_folders
 from transitloom.sources.scratch import scratch_path
 from transitloom.sources.settings import read_owner_settings
 from transitloom.sources.timetable import table_path
@@ -33,7 +33,7 @@ def download_folders(archive: Archive, index_dir: str | None = None) -> Delivery
     Given an ``index_dir``, also restore the planning index as the earlier runs left it.
     """
     root = scratch_path(archive.spark, "downloads")
-    restored = restore_files(archive, root)
+    restored = restore_folders(archive, root)
     if index_dir:
         index = PlanningIndex(archive.spark, index_dir)
         for run in EARLIER_INDEX_RUNS:

@@ -173,18 +173,28 @@ class DeliveryFolders(NamedTuple):
         return cls(storage.child(root, CALENDAR), storage.child(root, PLANNING))
 
 
-def restore_files(archive: Archive, root: str) -> FolderArchive:
-    """Write every delivery back to ``root/folder/file_name``, as gzip with CRLF line ends.
+def restore_folders(archive: Archive, root: str) -> FolderArchive:
+    """Write the calendar and planning deliveries back to ``root/folder/file_name``."""
+    for folder in DeliveryFolders.under(root):
+        storage.make_folder(archive.spark, folder)
+    name = F.col("file_name")
+    refusal = F.concat(F.lit("A file name cannot contain a slash: "), name)
+    checked_name = F.when(name.contains("/"), F.raise_error(refusal)).otherwise(name)
+    known = archive.where(F.col("folder").isin(CALENDAR, PLANNING))
+    return write_files(known, root, F.concat_ws("/", "folder", checked_name))
+
+
+def write_files(archive: Archive, root: str, relative_path: Column) -> FolderArchive:
+    """Write every delivery as a gzip file with CRLF line ends, and return the written files.
 
     A gzip file may consist of several members, so the blocks of a large delivery are sorted and
     compressed by many tasks. Only their compressed bytes meet in the task that writes the file.
     """
     spark = archive.spark
-    for folder in DeliveryFolders.under(root):
-        storage.make_folder(spark, folder)
+    storage.make_folder(spark, root)
+    path = F.concat_ws("/", F.lit(storage.qualify(spark, root)), relative_path)
+    files = archive.files.withColumn("path", path)
 
-    archive = archive.where(F.col("folder").isin(CALENDAR, PLANNING))
-    files = archive.files.withColumn("path", _path_under(storage.qualify(spark, root)))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     text = F.concat(F.array_join(in_order, wire.LINE_END), F.lit(wire.LINE_END))
     members = (
@@ -198,17 +208,10 @@ def restore_files(archive: Archive, root: str) -> FolderArchive:
     (
         files.select("delivery_id", "path")
         .join(members.hint("merge"), "delivery_id", "left")
-        .repartition(task_count(spark), "delivery_id")
-        .sortWithinPartitions("delivery_id", "block")
+        .repartition(task_count(spark), "path")
+        .sortWithinPartitions("path", "block")
         .select("path", "member")
         .mapInArrow(file_tasks.write_members, "path string")
         .write.save(format="noop", mode="append")
     )
     return FolderArchive(files, type_prefix=archive.type_prefix)
-
-
-def _path_under(root: str) -> Column:
-    name = F.col("file_name")
-    refusal = F.concat(F.lit("A file name cannot contain a slash: "), name)
-    checked_name = F.when(name.contains("/"), F.raise_error(refusal)).otherwise(name)
-    return F.concat_ws("/", F.lit(root), "folder", checked_name)

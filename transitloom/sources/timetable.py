@@ -1,7 +1,7 @@
 """A stored timetable: one Parquet table per schema table, side by side in a folder."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from typing import Self
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.schema import TABLES, Table
 from transitloom.session import run_together
-from transitloom.sources.storage import child
+from transitloom.sources.storage import child, qualify
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,6 +29,7 @@ class Timetable:
     """The tables of one timetable, as in ``timetable[PASSTIME]``. Each is opened on first use."""
 
     open_table: Callable[[Table], DataFrame]
+    source_dir: str | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
@@ -38,7 +39,7 @@ class Timetable:
         def open_table(table: Table) -> DataFrame:
             return spark.read.schema(table.ddl).parquet(table_path(folder, table.name))
 
-        return cls(open_table)
+        return cls(open_table, folder)
 
     @classmethod
     def of(cls, tables: Mapping[Table, DataFrame]) -> Self:
@@ -50,11 +51,17 @@ class Timetable:
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> Self:
         """The same timetable with some tables swapped."""
-        return type(self)(lambda table: tables[table] if table in tables else self[table])
+
+        def open_table(table: Table) -> DataFrame:
+            return tables[table] if table in tables else self[table]
+
+        return replace(self, open_table=open_table)
 
     def write(self, folder: str, tables: Sequence[Table] = TABLES) -> Self:
         """Store ``tables`` in ``folder``, empty ones too, and return the stored timetable."""
         spark = self[tables[0]].sparkSession
+        if self.source_dir and qualify(spark, self.source_dir) == qualify(spark, folder):
+            raise ValueError(f"Writing to {folder} would destroy the tables being read from it.")
         writes = [
             partial(save_table, self[table].select(table.columns), folder, table.name)
             for table in tables

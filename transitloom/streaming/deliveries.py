@@ -19,7 +19,7 @@ from transitloom.sources.archive import (
     TYPE_PREFIX,
     Archive,
     FolderArchive,
-    restore_files,
+    write_files,
 )
 from transitloom.sources.scratch import scratch_scope
 from transitloom.sources.storage import child, qualify
@@ -68,8 +68,9 @@ class DeliveryStream:
     @classmethod
     def replay(cls, archive: Archive, root: str, batches: int) -> Self:
         """Restore a stored archive under ``root`` and let it land again, to fill new tables."""
-        log_dir = child(root, "landing_log")
-        landings = restore_files(archive, root).files.drop("delivery_id")
+        files_dir, log_dir = child(root, "files"), child(root, "landing_log")
+        written = write_files(archive, files_dir, F.format_string("%d.gz", "delivery_id"))
+        landings = written.files.drop("delivery_id")
         landings.repartitionByRange(batches, "landed_at", "path").write.parquet(log_dir)
         return cls(cls.from_landing_log(archive.spark, log_dir).files, None, archive.type_prefix)
 
