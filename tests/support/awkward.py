@@ -79,6 +79,7 @@ def _timetable(random: Random) -> dict[Table, Rows]:
     tables = _descriptions(random) | _stops(random) | _service(random)
     for table, rows in _outskirts(random).items():
         tables[table] += rows
+    tables[schema.VALIDITY] += tables[schema.VALIDITY][::15]
     return tables
 
 
@@ -219,7 +220,8 @@ def _calls(random: Random, line: tuple, path: list[str], first_start: int) -> Ro
 
 def _archive(random: Random, timetable: dict[Table, Rows]) -> tuple[Rows, Rows]:
     pick = random.choice
-    deliveries, lines = [], [(-1, 1, "\\Ga line of no file")]
+    of_no_file = ["\\Gtimetable_calendar", "\\TLINE", "\\Llabel", "record"]
+    deliveries, lines = [], [(-1, *line) for line in enumerate(of_no_file)]
     bodies: dict[str, list[list[str]]] = {"calendar": [[]], "planning": [[]]}
     for delivery_id, (number, folder) in enumerate(product(range(24), bodies)):
         name = f"{number * 7 % 24:02}{pick(['', '', ' a%20b', '#[é]*', 'A=1'])}.gz"

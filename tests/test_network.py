@@ -23,10 +23,14 @@ DAY_RIDES = (
     "SELECT DISTINCT from_place, to_place, dep, arr "
     "FROM all_rides JOIN service_day USING (service_id)"
 )
-BUSIEST_PLACE = (
-    "SELECT place FROM departures JOIN service_day USING (service_id) "
-    "GROUP BY place ORDER BY count(*) DESC, place LIMIT 1"
-)
+
+
+def busiest_places(data):
+    ranked = data.facts(
+        "SELECT place FROM departures JOIN service_day USING (service_id) "
+        "GROUP BY place ORDER BY count(*) DESC, place"
+    )
+    return [place for (place,) in ranked]
 
 
 def places_of(data):
@@ -95,8 +99,8 @@ def test_fewest_rides(data):
 
 
 def test_earliest_arrivals(data):
-    rides, busiest = data.facts(DAY_RIDES), data.facts(BUSIEST_PLACE)
-    expected = brute_force.earliest_arrivals(rides, *busiest[0], 28800) if busiest else []
+    rides, busiest = data.facts(DAY_RIDES), busiest_places(data)
+    expected = brute_force.earliest_arrivals(rides, busiest[0], 28800) if busiest else []
     assert_same_rows(data.rows("earliest_arrivals"), expected)
 
 
@@ -182,31 +186,40 @@ def test_crowded_stations_join_only_if_their_closest_points_are_in_reach(spark):
     assert rows_of(stations.select("members").distinct()) == [(900,), (1800,)]
 
 
-@pytest.mark.parametrize("local_seconds", [600, TIMETABLE_SECONDS])
-def test_best_itineraries_are_those_that_nothing_beats(spark, open_data_set, local_seconds):
+@pytest.mark.parametrize(("local_seconds", "hub_count"), [(1500, 2), (TIMETABLE_SECONDS, 0)])
+def test_best_itineraries_are_those_that_nothing_beats(
+    spark, open_data_set, local_seconds, hub_count
+):
     data = open_data_set("awkward")
-    rides, [(hub,)] = data.facts(DAY_RIDES), data.facts(BUSIEST_PLACE)
+    rides, hubs = data.facts(DAY_RIDES), busiest_places(data)[:hub_count]
+    local_rides = [ride for ride in rides if ride[0] not in hubs]
     expected = [
         (origin, place, leave, arrival, count)
         for origin in places_of(data)
-        for place, leave, arrival, count in brute_force.best_itineraries(rides, origin)
-        if count == 1 or origin == hub or arrival - leave <= local_seconds
+        for place, leave, arrival, count in brute_force.best_itineraries(
+            rides if origin in hubs else local_rides, origin
+        )
+        if count == 1 or origin in hubs or arrival - leave <= local_seconds
     ]
     timetable = Timetable.read(spark, data.folder)
-    found = best_itineraries(timetable, SERVICE_DAY, local_seconds, hubs=1).collect()
+    found = best_itineraries(timetable, SERVICE_DAY, local_seconds, hub_count).collect()
     assert_same_rows([(*row[:4], len(row.changes) + 1) for row in found], expected)
     assert max(len(row.changes) for row in found) >= 2
     for origin, place, leave, arrival, changes in found:
         assert brute_force.arrival_along(rides, [origin, *changes, place], leave) == arrival
 
 
-def test_following_the_patterns_gives_the_morning_travel_times(data):
+def test_patterns_joined_at_one_hub_give_the_morning_travel_times(data):
     rides = data.facts(f"{DAY_RIDES} WHERE dep >= 28800 AND arr <= 30600")
+    hubs = busiest_places(data)[:8]
+    stored = [[origin, *via, place] for origin, place, via, *_ in data.rows("transfer_patterns")]
+    usable = [path for path in stored if brute_force.arrival_along(rides, path, 28800) < math.inf]
+    joined = [a + b[1:] for a in usable if a[-1] in hubs for b in usable if b[0] == a[-1]]
     planned = defaultdict(list)
-    for origin, place, changes, *_ in data.rows("transfer_patterns"):
-        arrival = brute_force.arrival_along(rides, [origin, *changes, place], 28800)
-        if arrival < math.inf:
-            planned[origin, place].append(arrival - 28800)
+    for path in usable + joined:
+        arrival = brute_force.arrival_along(rides, path, 28800)
+        if arrival < math.inf and path[0] != path[-1]:
+            planned[path[0], path[-1]].append(arrival - 28800)
     expected = [row[:3] for row in data.rows("travel_time_matrix")]
     assert_same_rows([(*pair, min(times)) for pair, times in planned.items()], expected)
 

@@ -5,12 +5,14 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import rows_of
+from tests.support.rows import assert_same_rows, rows_of
 from transitloom.functions.wire import BLOCK_LINES
 from transitloom.operators.archive.records import check_records
 from transitloom.operators.common.keys import first_per_key
 from transitloom.operators.gtfs.trips import stop_times, trips
 from transitloom.operators.timetable.journeys import with_date_count
+from transitloom.queries.catalogue import QUERIES
+from transitloom.queries.sql import expected_sql
 from transitloom.schema import GROUP, VALIDITY
 from transitloom.sources.archive import TableArchive, restore_folders
 from transitloom.sources.settings import dutch_owner_settings
@@ -67,6 +69,26 @@ def test_one_huge_file_is_written_whole_and_inflated_once(one_huge_file, tmp_pat
     assert plan.count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "calendar_index",
+        "delivery_catalogue",
+        "delivery_records",
+        "label_layout_drift",
+        "resent_deliveries",
+        "import_missing_groups",
+    ],
+)
+def test_too_many_files_to_broadcast_give_the_same_result(
+    cluster, open_data_set, monkeypatch, query
+):
+    monkeypatch.setattr("transitloom.sources.archive.MAX_BROADCAST_IDS", 0)
+    data = open_data_set("awkward")
+    expected = data.sql(expected_sql(query)).fetchall()
+    assert_same_rows(rows_of(QUERIES[query](cluster, data.folder)), expected)
+
+
 def test_a_join_with_a_hot_service_group_is_split(cluster):
     mostly_zero = F.expr("string(if(id % 3 > 0, 0, id % 500))")
     rows = cluster.range(60_000, numPartitions=8).withColumns(dict.fromkeys(GROUP, mostly_zero))

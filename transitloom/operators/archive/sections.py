@@ -80,7 +80,8 @@ def label_lines(archive: Archive) -> DataFrame:
     """Every label line, as ``(delivery_id, table_name, label_text)``."""
     markers = in_blocks(archive.lines().where(_is_marker(F.col("line_text"))))
     labelled = spans(markers).where(wire.gives_labels(F.col("marker")))
-    return labelled.select("delivery_id", "table_name", "label_text")
+    of_files = labelled.join(archive.files, "delivery_id", "semi")
+    return of_files.select("delivery_id", "table_name", "label_text")
 
 
 def section_records(archive: Archive) -> DataFrame:

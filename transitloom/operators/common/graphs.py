@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.operators.common.keys import as_lookup
 from transitloom.sources.scratch import iterate, materialize
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add a ``leader`` to rows with a ``node``: one node that stands for its whole component.
 
-    ``links`` has the columns ``a`` and ``b``. In each pass every node merges into the neighbour
-    with the lowest hash, and the graph is rebuilt on the merged nodes. It shrinks by a constant
-    factor even if it is one long chain (Bögeholz, Brand and Todor, "In-database connected
+    ``links`` has the columns ``a`` and ``b``. In each pass every node takes two steps to the
+    neighbour with the lowest hash and merges into the node it ends at. The graph shrinks by a
+    constant factor even if it is one long chain (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020), and no task ever holds the neighbourhood of a hub.
     """
     merges = []
     while not (links := materialize(_without_repeats(links))).isEmpty():
-        merges.append(materialize(_lowest_neighbours(links, seed=len(merges))))
+        lowest = _lowest_neighbours(links, seed=len(merges))
+        merges.append(materialize(_follow(lowest, "leader", as_lookup(lowest))))
         links = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
 
     # Resolving the last, smallest merge first keeps every join as small as it can be.

@@ -12,7 +12,7 @@ from transitloom.sources.timetable import Timetable
 
 def shared_calendars(timetable: Timetable) -> DataFrame:
     """Map each service to the smallest one with exactly the same dates, which can replace it."""
-    services = date_lists(timetable[VALIDITY], GROUP).withColumn("service_id", ids.service_id())
+    services = _service_dates(timetable)
     shared = services.groupBy("dates").agg(
         F.min("service_id").alias("shared_service_id"), F.count("*").alias("services")
     )
@@ -38,12 +38,12 @@ def weekly_calendar(timetable: Timetable) -> DataFrame:
         lambda weekday: 2 * on_weekday("dates", weekday) > on_weekday("period", weekday),
     )
     return (
-        date_lists(timetable[VALIDITY], GROUP)
+        _service_dates(timetable)
         .withColumn("period", _days_between(F.array_min("dates"), F.array_max("dates")))
         .withColumn("usual", usual)
         .withColumn("weekly", F.filter("period", lambda day: F.get("usual", F.weekday(day))))
         .select(
-            ids.service_id().alias("service_id"),
+            "service_id",
             F.concat_ws("", F.col("usual").cast("array<int>")).alias("weekdays"),
             gtfs.gtfs_date(F.array_min("dates")).alias("start_date"),
             gtfs.gtfs_date(F.array_max("dates")).alias("end_date"),
@@ -87,6 +87,12 @@ def frequencies(timetable: Timetable) -> DataFrame:
     )
 
 
+def _service_dates(timetable: Timetable) -> DataFrame:
+    dates = F.array_distinct("dates").alias("dates")
+    groups = date_lists(timetable[VALIDITY], GROUP)
+    return groups.select(ids.service_id().alias("service_id"), dates)
+
+
 def _journey_profiles(timetable: Timetable) -> DataFrame:
     """The timed regular journeys, with their stops and relative times as one ``profile`` text."""
     start = F.col("start")

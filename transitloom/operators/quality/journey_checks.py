@@ -76,7 +76,7 @@ def double_bookings(timetable: Timetable) -> DataFrame:
         .distinct()
         .join(overlaps, level)
         .groupBy(route_id().alias("route_id"), *numbers, "operationdate")
-        .agg(F.sort_array(F.collect_list("localservicelevelcode")).alias("levels"))
+        .agg(F.sort_array(F.collect_set("localservicelevelcode")).alias("levels"))
         .where(F.size("levels") > 1)
     )
 

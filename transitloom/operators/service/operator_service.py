@@ -113,7 +113,8 @@ def coverage(timetable: Timetable) -> DataFrame:
     scope = F.lit(["owner_day", "owner", "day", "all"])[F.grouping_id().cast("int")]
     all_dates = F.grouping("operationdate") == 1
     return (
-        on_each_date(per_group.join(trips, GROUP), timetable)
+        per_group.join(trips, GROUP)
+        .join(timetable[VALIDITY].distinct(), GROUP)
         .withColumn("new_trips", on_first_date)
         .groupBy(owner_day)
         .agg(

@@ -70,8 +70,8 @@ def daily_stop_service(timetable: Timetable) -> DataFrame:
     on_samples = (
         leaving.join(date_lists(timetable[VALIDITY], GROUP), GROUP)
         .join(samples.withColumnRenamed("dates", "samples"), "stop_id")
-        .withColumn("sample_date", F.explode("samples"))
-        .where(F.array_contains("dates", F.col("sample_date")))
+        .withColumn("sample_date", F.explode("dates"))
+        .where(F.array_contains("samples", F.col("sample_date")))
     )
     stop_day = ["stop_id", "sample_date"]
 
@@ -149,12 +149,14 @@ def accessibility_by_town(timetable: Timetable) -> DataFrame:
 def _days_with_sample(leaving: DataFrame, timetable: Timetable) -> DataFrame:
     """Each date of a stop, with the first date on which exactly the same groups serve it.
 
-    A hub has too many groups to list, so the set is identified by 128 bits of combined hashes.
+    A hub has too many groups to list, so the set is identified by four sums of 32-bit hashes.
     """
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *GROUP)) for seed in (1, 2)))
+    hashes = F.array(*(F.shiftright(F.xxhash64(F.lit(seed), *GROUP), 32) for seed in range(4)))
+    fingerprint = F.struct(*(F.sum(F.col("hashes")[seed]) for seed in range(4)))
+    served = leaving.select(*GROUP, "stop_id").distinct().withColumn("hashes", hashes)
     first_alike = F.min("operationdate").over(Window.partitionBy("stop_id", "groups"))
     return (
-        on_each_date(leaving.select(*GROUP, "stop_id").distinct(), timetable)
+        on_each_date(served, timetable)
         .groupBy("stop_id", "operationdate")
         .agg(fingerprint.alias("groups"))
         .select("stop_id", "operationdate", first_alike.alias("sample_date"))

@@ -170,8 +170,8 @@ def on_each_date(rows: DataFrame, timetable: Timetable) -> DataFrame:
 
 
 def date_lists(dated: DataFrame, key: list[str]) -> DataFrame:
-    """A lookup from ``key`` to its ascending operation ``dates``, at most one for every day."""
-    dates = F.sort_array(F.collect_set("operationdate"))
+    """A lookup from ``key`` to its ascending operation ``dates``, of which a year has few."""
+    dates = F.sort_array(F.collect_list("operationdate"))
     return as_lookup(dated.groupBy(key).agg(dates.alias("dates")))
 
 

@@ -7,7 +7,8 @@ WITH days AS (
                 AS operationdate
         FROM service_dates GROUP BY service_id
     )
-    LEFT JOIN (SELECT *, true AS listed FROM service_dates) USING (service_id, operationdate)
+    LEFT JOIN (SELECT DISTINCT *, true AS listed FROM service_dates)
+        USING (service_id, operationdate)
 ),
 judged AS (
     SELECT *, strftime(operationdate, '%Y%m%d') AS written,

@@ -1,10 +1,12 @@
 -- uses: archive_terms, indexed_selection_terms, import_terms
 WITH runs AS (
-    SELECT DISTINCT false AS is_new, dataownercode, localservicelevelcode, lineplanningnumber,
-        journeynumber, fortifyordernumber, operationdate
-    FROM passtime JOIN group_validity USING (dataownercode, localservicelevelcode)
-    UNION
-    SELECT true, dataownercode, localservicelevelcode, lineplanningnumber, journeynumber,
+    FROM (
+        SELECT DISTINCT false AS is_new, dataownercode, localservicelevelcode, lineplanningnumber,
+            journeynumber, fortifyordernumber
+        FROM passtime
+    ) JOIN group_validity USING (dataownercode, localservicelevelcode)
+    UNION ALL
+    SELECT DISTINCT true, dataownercode, localservicelevelcode, lineplanningnumber, journeynumber,
         fortifyordernumber, operationdate
     FROM imported_passtimes JOIN imported_dates USING (dataownercode, localservicelevelcode)
 )

@@ -21,6 +21,9 @@ TYPE_PREFIX = "timetable_"
 FILES_SCHEMA = "delivery_id bigint, folder string, file_name string, landed_at timestamp_ntz"
 LINES_SCHEMA = "delivery_id bigint, line_no bigint, line_text string"
 
+# So many ids make a hash table of about 150 MB.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Archive(ABC):
@@ -36,7 +39,11 @@ class Archive(ABC):
 
     @abstractmethod
     def lines(self) -> DataFrame:
-        """Every line of every file, as in ``LINES_SCHEMA``. Line numbers may have gaps."""
+        """Every line of every file, as in ``LINES_SCHEMA``. Line numbers may have gaps.
+
+        Lines of other files come along where removing them would take a shuffle of its own. Callers
+        first reduce the lines, and then join what is left with ``files``.
+        """
 
     @abstractmethod
     def header_lines(self) -> DataFrame:
@@ -81,7 +88,10 @@ class TableArchive(Archive):
         )
 
     def lines(self) -> DataFrame:
-        return self.all_lines.join(self.files, "delivery_id", "semi")
+        ids = self.files.select("delivery_id")
+        if ids.count() > MAX_BROADCAST_IDS:
+            return self.all_lines
+        return self.all_lines.join(F.broadcast(ids), "delivery_id", "semi")
 
     def header_lines(self) -> DataFrame:
         first_lines = self.all_lines.groupBy("delivery_id").agg(F.min("line_no").alias("line_no"))
