@@ -10,7 +10,7 @@ from pathlib import Path
 
 from transitloom import schema
 from transitloom.schema import Table
-from transitloom.sources.archive import DeliveryFolders
+from transitloom.sources.restore import DeliveryFolders
 
 AS_OF = datetime(2024, 1, 31)
 

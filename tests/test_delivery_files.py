@@ -11,13 +11,8 @@ from tests.support.rows import rows_of
 from tests.support.small_archive import deliver, header
 from transitloom.operators.archive.records import check_records, column_violations
 from transitloom.operators.archive.resends import resent_files
-from transitloom.sources.archive import (
-    FILES_SCHEMA,
-    LINES_SCHEMA,
-    FolderArchive,
-    TableArchive,
-    restore_folders,
-)
+from transitloom.sources.archive import FILES_SCHEMA, LINES_SCHEMA, FolderArchive, TableArchive
+from transitloom.sources.restore import restore_folders
 
 
 def scan(spark, folder):

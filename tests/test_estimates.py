@@ -1,14 +1,17 @@
 """Estimates stay within their error bounds, and models do well on what they have not seen."""
 
 import math
+from collections import defaultdict
+from datetime import timedelta
 from statistics import mean, median
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, rows_of, timetable_of
 from transitloom.operators.models import run_time, transport_type, wheelchair_access
+from transitloom.schema import LINE, PASSTIME, TIMING_POINT, USER_STOP
 from transitloom.sources.timetable import Timetable
 
 FIVE_TYPES = ("BUS", "TRAM", "METRO", "TRAIN", "BOAT")
@@ -104,6 +107,40 @@ def test_held_out_wheelchair_access_is_mostly_right(large):
     assert mean(known == (chance >= 0.5) for _, known, chance in rows if known is not None) >= 0.9
 
 
+def two_kinds_of_line(spark, held_out_delay=0):
+    """Slow trams and fast trains, each line with one journey of one hop."""
+    rows = defaultdict(list)
+    for number in range(60):
+        is_train, line = number % 2, {"lineplanningnumber": str(number)}
+        metres = (4000 if is_train else 300) + 5 * number
+        seconds = metres // (25 if is_train else 4) + held_out_delay * (number % 5 == 2)
+        rows[LINE].append(line | {"transporttype": "TRAIN" if is_train else "TRAM"})
+        for order in (0, 1):
+            stop = dict.fromkeys(["userstopcode", "timingpointcode"], f"{number}-{order}")
+            time = str(timedelta(hours=8, seconds=order * seconds))
+            times = dict.fromkeys(["targetarrivaltime", "targetdeparturetime"], time)
+            position = {"locationx_ew": 1 + order * metres, "locationy_ns": 1}
+            rows[TIMING_POINT].append(stop | position)
+            rows[USER_STOP].append(stop)
+            rows[PASSTIME].append(line | stop | times | {"userstopordernumber": order})
+    return timetable_of(spark, rows)
+
+
+def test_run_times_are_learnt_without_looking_at_the_held_out_ones(spark):
+    on_time, delayed = (
+        rows_of(run_time.predict_held_out(two_kinds_of_line(spark, delay), F.expr(HELD_OUT_ROUTE)))
+        for delay in (0, 600)
+    )
+    assert len(on_time) == 12
+    assert [row[3] for row in on_time] == pytest.approx([row[2] for row in on_time], rel=0.03)
+    assert [row[3] for row in delayed] == pytest.approx([row[3] for row in on_time])
+
+
+def test_trams_are_told_from_trains(spark):
+    rows = rows_of(transport_type.predict_unknown(two_kinds_of_line(spark), F.expr(HELD_OUT_ROUTE)))
+    assert {row[1:] for row in rows} == {("TRAM", "TRAM"), ("TRAIN", "TRAIN")}
+
+
 @pytest.mark.parametrize(
     "predict",
     [run_time.predict_held_out, transport_type.predict_unknown, wheelchair_access.predict_unknown],

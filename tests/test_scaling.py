@@ -14,7 +14,8 @@ from transitloom.operators.timetable.journeys import with_date_count
 from transitloom.queries.catalogue import QUERIES
 from transitloom.queries.sql import expected_sql
 from transitloom.schema import GROUP, VALIDITY
-from transitloom.sources.archive import TableArchive, restore_folders
+from transitloom.sources.archive import TableArchive
+from transitloom.sources.restore import restore_folders
 from transitloom.sources.settings import dutch_owner_settings
 from transitloom.sources.timetable import Timetable
 

@@ -3,10 +3,9 @@
 import re
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support.rows import rows_of
@@ -14,13 +13,6 @@ from transitloom.functions import clock, geo, gtfs
 from transitloom.functions.values import value_pattern
 from transitloom.schema import Field, Kind
 
-near_the_limits = st.builds(
-    lambda sign, power, step: sign * (2**31 + step * 10**power),
-    st.sampled_from([1, -1]),
-    st.integers(0, 9),
-    st.integers(-9, 9),
-)
-
 
 def accepts(kind, text, size=None):
     # Python spells the end of the text with a capital.
@@ -28,14 +20,17 @@ def accepts(kind, text, size=None):
     return re.match(pattern, text) is not None
 
 
-@given(st.integers(-(10**11), 10**11) | near_the_limits, st.integers(0, 14))
-def test_integers_fit_32_bits_whatever_their_padding(number, width):
-    assert accepts(Kind.INTEGER, f"{number:0{width}}") == (-(2**31) <= number < 2**31)
+@pytest.mark.parametrize("width", [0, 14])
+def test_integers_fit_32_bits_whatever_their_padding(width):
+    for base, step, power in product((0, 2**31, -(2**31)), range(-99, 100), range(11)):
+        number = base + step * 10**power
+        assert accepts(Kind.INTEGER, f"{number:0{width}}") == (-(2**31) <= number < 2**31), number
 
 
-@given(st.integers(-2000, 2000), st.integers(0, 14))
-def test_leading_zeros_do_not_count_as_digits(number, width):
-    assert accepts(Kind.INTEGER, f"{number:0{width}}", size=3) == (abs(number) < 1000)
+@pytest.mark.parametrize("width", [0, 4, 14])
+def test_leading_zeros_do_not_count_as_digits(width):
+    for number in range(-2000, 2000):
+        assert accepts(Kind.INTEGER, f"{number:0{width}}", size=3) == (abs(number) < 1000), number
 
 
 @pytest.mark.parametrize("dash", ["", "-"])

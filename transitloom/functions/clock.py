@@ -1,6 +1,6 @@
 """Timetable times and wall-clock arithmetic. Nothing here depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ def plus_seconds(moment: Column, seconds: Column | int) -> Column:
     return moment.cast("timestamp_ntz") + F.lit(seconds).cast("interval second")
 
 
+def first_date_not_before(moment: datetime, seconds: Column) -> Column:
+    """The earliest operation date on which a timetable time falls at or after ``moment``."""
+    almost_a_day_on = moment + timedelta(days=1) - timedelta.resolution
+    return plus_seconds(wall_clock(almost_a_day_on), -seconds).cast("date")
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The wall-clock difference in whole seconds, rounded down."""
     return F.floor((later - earlier).cast("decimal(20,6)")).cast("bigint")

@@ -7,9 +7,10 @@ its line, group or subscription has versions.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitloom.functions.barriers import splittable
 from transitloom.functions.calls import call_seconds
 from transitloom.functions.ids import trip_id
-from transitloom.operators.common.keys import as_lookup, first_per_key
+from transitloom.operators.common.keys import first_per_key
 from transitloom.schema import CALL_ORDER, GROUP, LINE, ROUTE, VALIDITY
 from transitloom.sources.scratch import materialize
 
@@ -110,7 +111,7 @@ def date_differences(dates: DataFrame, calendars: DataFrame) -> DataFrame:
     other_span = F.when(F.col("is_new"), F.col("span_before")).otherwise(F.col("span_after"))
     change_type = F.when(F.bool_and("is_new"), "added").when(~F.bool_or("is_new"), "cancelled")
     return (
-        _in_comparisons(listed.join(as_lookup(versions), "file_name"))
+        _in_comparisons(listed.join(splittable(versions), "file_name"))
         .where(F.col("operationdate").between(other_span["first"], other_span["last"]))
         .groupBy("subscription", "new_file", "old_file", *VALIDITY.columns)
         .agg(change_type.alias("change_type"))

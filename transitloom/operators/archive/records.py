@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions import values, wire
+from transitloom.functions.barriers import computed_once
 from transitloom.operators.archive import sections
-from transitloom.operators.common.keys import computed_once
 from transitloom.schema import GROUP, PASSTIME, TABLES, Kind, Table
 from transitloom.sources.archive import PLANNING, Archive
 from transitloom.sources.scratch import materialize

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions import wire
-from transitloom.operators.common.keys import as_lookup, first_per_key
+from transitloom.functions.barriers import splittable
+from transitloom.operators.common.keys import first_per_key
 from transitloom.operators.common.ordering import number_rows
 from transitloom.sources.archive import Archive
 from transitloom.sources.scratch import iterate, materialize
@@ -50,7 +51,7 @@ def _same_lines_in_any_order(archive: Archive, line_hash: Hash) -> DataFrame:
     per_file = archive.lines().groupBy("delivery_id").agg(fingerprint.alias("fingerprint"))
     files = materialize(archive.files.join(per_file, "delivery_id"))
     shared = files.groupBy("folder", "fingerprint").count().where(F.col("count") > 1)
-    return files.join(as_lookup(shared), ["folder", "fingerprint"], "semi").select("delivery_id")
+    return files.join(splittable(shared), ["folder", "fingerprint"], "semi").select("delivery_id")
 
 
 def _numbered_bodies(archive: Archive) -> DataFrame:
@@ -74,7 +75,7 @@ def _match_with_oldest(files: DataFrame, bodies: DataFrame) -> DataFrame:
         *_LOOKALIKES, F.col("delivery_id").alias("oldest_id"), F.col("file_name").alias("oldest")
     )
     confirmed = (
-        bodies.join(unmatched.join(as_lookup(oldest), _LOOKALIKES), "delivery_id")
+        bodies.join(unmatched.join(splittable(oldest), _LOOKALIKES), "delivery_id")
         .join(
             bodies.withColumnRenamed("delivery_id", "oldest_id"),
             ["oldest_id", "position", "line_text"],

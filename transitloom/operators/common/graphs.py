@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.operators.common.keys import as_lookup
+from transitloom.functions.barriers import splittable
 from transitloom.sources.scratch import iterate, materialize
 
 
@@ -18,7 +18,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     merges = []
     while not (links := materialize(_without_repeats(links))).isEmpty():
         lowest = _lowest_neighbours(links, seed=len(merges))
-        merges.append(materialize(_follow(lowest, "leader", as_lookup(lowest))))
+        merges.append(materialize(_follow(lowest, "leader", splittable(lowest))))
         links = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
 
     # Resolving the last, smallest merge first keeps every join as small as it can be.

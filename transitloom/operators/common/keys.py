@@ -1,4 +1,4 @@
-"""Picking, stacking and joining rows by key, in ways that tolerate one very common key."""
+"""Stacking DataFrames, and picking rows by key in a way that tolerates one very common key."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -24,25 +24,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
-def as_lookup(aggregated: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its own grouping key with rows that may be skewed.
-
-    Adaptive execution splits a hot partition only if both sides of the join come straight from
-    a shuffle. An aggregate is already partitioned by its key and would get none, so its rows are
-    passed through a generator, whose output has no known partitioning.
-    """
-    return aggregated.select(F.inline(F.array(F.struct(*aggregated.columns))))
-
-
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)
-
-
-def computed_once(value: Column) -> Column:
-    """``value``, shielded from the filters above it.
-
-    Catalyst copies an expression into every predicate that mentions its column, which repeats
-    costly parsing many times per row. It does not push filters into a generator.
-    """
-    return F.explode(F.array(value))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from transitloom.operators.common.keys import as_lookup
+from transitloom.functions.barriers import splittable
 from transitloom.sources.scratch import materialize
 
 _STEPS_PER_PASS = 12
@@ -59,7 +59,7 @@ def _transitions(
     without a second join.
     """
     links = links.withColumnsRenamed({"a": "node", "b": "target"})
-    totals = as_lookup(
+    totals = splittable(
         links.groupBy("node").agg(
             F.sum("weight").alias("total"), F.ceil(F.count("*") / links_per_lane).alias("lanes")
         )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.functions import gtfs, ids
-from transitloom.operators.common.keys import as_lookup
+from transitloom.functions.barriers import splittable
 from transitloom.operators.timetable.journeys import calls, date_lists, in_call_order
 from transitloom.schema import GROUP, JOURNEY, VALIDITY
 from transitloom.sources.timetable import Timetable
@@ -16,7 +16,7 @@ def shared_calendars(timetable: Timetable) -> DataFrame:
     shared = services.groupBy("dates").agg(
         F.min("service_id").alias("shared_service_id"), F.count("*").alias("services")
     )
-    return services.join(as_lookup(shared), "dates").select(
+    return services.join(splittable(shared), "dates").select(
         "service_id", "shared_service_id", "services", F.size("dates").alias("dates")
     )
 

@@ -8,7 +8,7 @@ and that in turn on the whole network.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.operators.common.keys import as_lookup
+from transitloom.functions.barriers import splittable
 from transitloom.operators.timetable.journeys import journeys, with_transport_type
 from transitloom.schema import ROUTE
 from transitloom.sources.scratch import materialize
@@ -35,7 +35,7 @@ def predict_unknown(timetable: Timetable, held_out: Column) -> DataFrame:
     estimates = _route_estimates(trips, timetable).dropna(subset="probability")
     return (
         trips.where("wanted")
-        .join(as_lookup(estimates), ROUTE)
+        .join(splittable(estimates), ROUTE)
         .select("trip_id", "known_access", "probability")
     )
 
@@ -57,4 +57,4 @@ def _route_estimates(trips: DataFrame, timetable: Timetable) -> DataFrame:
     of_network = trips.select(F.avg(evidence.cast("int"))).scalar()
     of_fleet = smoothed("fleet_accessible", "fleet_known", of_network)
     of_route = smoothed("accessible", "known", of_fleet)
-    return routes.join(as_lookup(fleets), _FLEET).select(*ROUTE, of_route.alias("probability"))
+    return routes.join(splittable(fleets), _FLEET).select(*ROUTE, of_route.alias("probability"))

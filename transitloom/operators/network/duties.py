@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitloom.functions.barriers import splittable
 from transitloom.operators.common.graphs import chain_positions
-from transitloom.operators.common.keys import as_lookup
 from transitloom.operators.timetable.journeys import placed_visits, running_on, timed_journeys
 from transitloom.schema import CALL_ORDER
 from transitloom.sources.scratch import materialize
@@ -27,7 +27,7 @@ def blocks(timetable: Timetable, day: date, layover_seconds: int = 300) -> DataF
     events = materialize(_terminus_events(running_on(timetable, day), layover_seconds))
     chained = chain_positions(_predecessors(events))
     fleets = chained.groupBy("route_id").agg(F.count_if(F.col("depth") == 0).alias("route_blocks"))
-    return chained.join(as_lookup(fleets), "route_id").select(
+    return chained.join(splittable(fleets), "route_id").select(
         F.col("node").alias("trip_id"),
         "route_id",
         "route_blocks",
@@ -81,7 +81,7 @@ def _predecessors(events: DataFrame) -> DataFrame:
 
     turn = F.row_number().over(Window.partitionBy(*_QUEUE, "second", takes).orderBy("trip_id"))
     ticket = turn + F.when(takes, F.col("last_called")).otherwise(F.col("last_drawn"))
-    tickets = events.join(as_lookup(seconds), [*_QUEUE, "second"]).select(
+    tickets = events.join(splittable(seconds), [*_QUEUE, "second"]).select(
         *_QUEUE, "trip_id", takes, F.when(ticket <= F.col("freed"), ticket).alias("ticket")
     )
 

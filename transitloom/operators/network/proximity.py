@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.functions import geo, ids
+from transitloom.functions.barriers import splittable
 from transitloom.functions.wire import empty_as_null
 from transitloom.operators.common.graphs import connected_components
-from transitloom.operators.common.keys import as_lookup
 from transitloom.schema import TIMING_POINT
 from transitloom.session import task_count
 from transitloom.sources.timetable import Timetable
@@ -26,7 +26,7 @@ def walks(timetable: Timetable, max_metres: int = 250, metres_per_second: float
     constant factor of those returned.
     """
     points = _in_cells(timetable, max_metres).select("timingpointcode", "x", "y", "cell")
-    tile_counts = as_lookup(
+    tile_counts = splittable(
         points.groupBy("cell").agg(F.ceil(F.count("*") / _POINTS_PER_TILE).alias("tiles"))
     )
     point = F.struct(F.col("timingpointcode").alias("stop_id"), "x", "y")
@@ -69,7 +69,7 @@ def proposed_stations(timetable: Timetable, max_metres: int = 60) -> DataFrame:
         F.count("*").alias("members"),
         F.count_distinct(empty_as_null(F.col("stopareacode"))).alias("area_codes"),
     )
-    return members.join(as_lookup(stations), "leader").select(
+    return members.join(splittable(stations), "leader").select(
         *TIMING_POINT.key, "station_id", "members", "area_codes"
     )
 

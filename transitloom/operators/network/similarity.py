@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.operators.common.keys import as_lookup
+from transitloom.functions.barriers import splittable
 from transitloom.operators.timetable.journeys import placed_visits
 from transitloom.sources.scratch import materialize
 from transitloom.sources.timetable import Timetable
@@ -61,7 +61,7 @@ def _place_sets(timetable: Timetable) -> DataFrame:
     popularity = served.groupBy("place").agg(F.count("*").alias("routes"))
     rarest_first = F.sort_array(F.collect_list(F.struct("routes", "place")))["place"]
     return (
-        served.join(as_lookup(popularity), "place", "left")
+        served.join(splittable(popularity), "place", "left")
         .groupBy("route_id")
         .agg(rarest_first.alias("places"))
     )

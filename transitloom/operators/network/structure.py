@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitloom.functions.barriers import splittable
 from transitloom.operators.common.graphs import connected_components
-from transitloom.operators.common.keys import as_lookup
 from transitloom.operators.common.page_rank import page_rank
 from transitloom.operators.timetable.journeys import (
     along_journey,
@@ -25,7 +25,7 @@ def components(timetable: Timetable) -> DataFrame:
     pieces = places.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return places.join(as_lookup(pieces), "leader").select(
+    return places.join(splittable(pieces), "leader").select(
         F.col("node").alias("place"), "component", "component_size"
     )
 

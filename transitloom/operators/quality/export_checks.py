@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.functions.barriers import splittable
 from transitloom.functions.calls import is_public
 from transitloom.functions.ids import route_id
-from transitloom.operators.common.keys import as_lookup, stack
+from transitloom.operators.common.keys import stack
 from transitloom.operators.gtfs.trips import headsigns, pattern_origins
 from transitloom.operators.timetable.journeys import user_stops
 from transitloom.schema import DESTINATION, PASSTIME, PATTERN, USER_STOP
@@ -43,7 +44,7 @@ def export_losses(timetable: Timetable) -> DataFrame:
     return (
         passtimes.groupBy(*PATTERN, "destinationcode", "userstopcode", is_public().alias("public"))
         .agg(F.count("*").alias("calls"))
-        .join(as_lookup(origins), PATTERN, "left")
+        .join(splittable(origins), PATTERN, "left")
         .join(headsigns(timetable), DESTINATION.key, "left")
         .join(user_stops(timetable), USER_STOP.key, "left")
         .withColumn("outcome", F.coalesce(*(F.when(met, name) for name, met in reasons.items())))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitloom.functions.barriers import splittable
 from transitloom.functions.calls import is_flagged_first, is_flagged_last
 from transitloom.functions.ids import route_id
-from transitloom.operators.common.keys import as_lookup
 from transitloom.operators.timetable.journeys import (
     along_journey,
     calls,
@@ -68,7 +68,7 @@ def double_bookings(timetable: Timetable) -> DataFrame:
     level, route_day = [*GROUP, "lineplanningnumber"], [*ROUTE, "operationdate"]
     running = on_each_date(timetable[PASSTIME].select(level).distinct(), timetable)
     crowded_days = running.groupBy(route_day).count().where(F.col("count") > 1)
-    overlaps = running.join(as_lookup(crowded_days), route_day, "semi")
+    overlaps = running.join(splittable(crowded_days), route_day, "semi")
     numbers = ["journeynumber", "fortifyordernumber"]
     return (
         timetable[PASSTIME]

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.functions.barriers import splittable
 from transitloom.functions.calls import platform_code
 from transitloom.functions.geo import grid_distance
-from transitloom.operators.common.keys import as_lookup
 from transitloom.operators.gtfs.stops import area_centres, area_members
 from transitloom.operators.timetable.journeys import visits
 from transitloom.schema import TIMING_POINT
@@ -41,7 +41,7 @@ def area_spread(timetable: Timetable) -> DataFrame:
     )
     return (
         area_members(points)
-        .join(as_lookup(centres), "stopareacode")
+        .join(splittable(centres), "stopareacode")
         .groupBy(centres.columns)
         .agg(F.max(distance).alias("radius"))
     )

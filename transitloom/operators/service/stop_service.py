@@ -9,8 +9,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.functions.clock import HOUR, TIMETABLE_SECONDS, plus_seconds, wall_clock
-from transitloom.operators.common.keys import computed_once, top_per_key
+from transitloom.functions.barriers import computed_once
+from transitloom.functions.clock import HOUR, TIMETABLE_SECONDS, first_date_not_before, plus_seconds
+from transitloom.operators.common.keys import top_per_key
 from transitloom.operators.gtfs.trips import headsigns
 from transitloom.operators.timetable.journeys import (
     date_lists,
@@ -40,12 +41,11 @@ def next_departures(timetable: Timetable, moment: datetime, count: int = 5) -> D
         order = ["departs_at", "trip_id", "operationdate", *CALL_ORDER]
         return top_per_key(runs, ["stop_id"], order, count, "board_rank")
 
-    almost_a_day_on = wall_clock(moment + timedelta(days=1) - timedelta.resolution)
     ahead = F.filter("dates", lambda day: day >= F.col("first_day"))
     upcoming = (
         departures(visits(timetable))
         .join(coming, GROUP)
-        .withColumn("first_day", plus_seconds(almost_a_day_on, -F.col("dep")).cast("date"))
+        .withColumn("first_day", first_date_not_before(moment, F.col("dep")))
         .withColumn("dates", computed_once(F.slice(ahead, 1, count)))
     )
     draft = board(upcoming, F.explode(F.slice("dates", 1, 1)))
@@ -68,8 +68,8 @@ def daily_stop_service(timetable: Timetable) -> DataFrame:
     days = materialize(_days_with_sample(leaving, timetable))
     samples = date_lists(days.where(F.col("operationdate") == F.col("sample_date")), ["stop_id"])
     on_samples = (
-        leaving.join(date_lists(timetable[VALIDITY], GROUP), GROUP)
-        .join(samples.withColumnRenamed("dates", "samples"), "stop_id")
+        leaving.join(samples.withColumnRenamed("dates", "samples"), "stop_id")
+        .join(date_lists(timetable[VALIDITY], GROUP), GROUP)
         .withColumn("sample_date", F.explode("dates"))
         .where(F.array_contains("samples", F.col("sample_date")))
     )

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from transitloom.functions import geo, ids
+from transitloom.functions.barriers import splittable
 from transitloom.functions.calls import call_seconds, departure_time, is_public
 from transitloom.functions.clock import seconds_of
 from transitloom.functions.wire import empty_as_null
-from transitloom.operators.common.keys import as_lookup
 from transitloom.schema import (
     CALL_ORDER,
     GROUP,
@@ -161,7 +161,8 @@ def measured_hops(timetable: Timetable) -> DataFrame:
 def running_on(timetable: Timetable, day: date) -> Timetable:
     """The timetable with only the journeys of one operation date."""
     groups = timetable[VALIDITY].where(F.col("operationdate") == day)
-    return timetable.replacing({PASSTIME: timetable[PASSTIME].join(groups, GROUP, "semi")})
+    running = splittable(timetable[PASSTIME].join(groups, GROUP, "semi"))
+    return timetable.replacing({PASSTIME: running})
 
 
 def on_each_date(rows: DataFrame, timetable: Timetable) -> DataFrame:
@@ -172,13 +173,13 @@ def on_each_date(rows: DataFrame, timetable: Timetable) -> DataFrame:
 def date_lists(dated: DataFrame, key: list[str]) -> DataFrame:
     """A lookup from ``key`` to its ascending operation ``dates``, of which a year has few."""
     dates = F.sort_array(F.collect_list("operationdate"))
-    return as_lookup(dated.groupBy(key).agg(dates.alias("dates")))
+    return splittable(dated.groupBy(key).agg(dates.alias("dates")))
 
 
 def with_date_count(rows: DataFrame, timetable: Timetable, how: str = "inner") -> DataFrame:
     """Add the number of ``dates`` of each row's group, to weigh rows instead of repeating them."""
     counts = timetable[VALIDITY].groupBy(GROUP).agg(F.count("*").alias("dates"))
-    return rows.join(as_lookup(counts), GROUP, how).fillna(0, "dates")
+    return rows.join(splittable(counts), GROUP, how).fillna(0, "dates")
 
 
 def with_transport_type(rows: DataFrame, timetable: Timetable) -> DataFrame:

@@ -35,7 +35,7 @@ def merge_passtimes(archive: Archive, target: KeyedTable) -> DataFrame:
     delivered group, the numbers of inserted, updated, deleted and unchanged rows.
     """
     sources = materialize(newest_holders(held_groups(archive)))
-    pending = sources.join(target.stamps(), sources.columns, "anti")
+    pending = materialize(sources.join(target.stamps(), sources.columns, "anti"))
     before = target.read()
     target.replace(pending, read_groups(archive, pending))
     return upkeep.group_changes(before, target.read(), sources)

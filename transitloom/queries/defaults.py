@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from transitloom.functions.clock import HOUR, wall_clock
 from transitloom.operators.gtfs.feed import Publication
 from transitloom.plans.indexes import PlanningIndex
-from transitloom.sources.archive import Archive, DeliveryFolders, restore_folders
+from transitloom.sources.archive import Archive
+from transitloom.sources.restore import DeliveryFolders, restore_folders
 from transitloom.sources.scratch import scratch_path
 from transitloom.sources.settings import read_owner_settings
 from transitloom.sources.timetable import table_path

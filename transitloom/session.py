@@ -1,11 +1,12 @@
 """Spark session settings, and helpers for spreading work over a session."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_SETTINGS = {
     # One file, service group or hub can hold a large share of all rows, so skewed joins are split
@@ -38,6 +39,15 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def one_task_each(
+    spark: SparkSession, columns: Sequence[str], items: Sequence[Sequence[str]]
+) -> DataFrame:
+    """A handful of work items, such as folders, as rows that each have a partition of their own."""
+    row = F.lit([list(item) for item in items])[F.col("id").cast("int")]
+    values = (row[position].alias(name) for position, name in enumerate(columns))
+    return spark.range(len(items), numPartitions=len(items)).select(*values)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster.
 

@@ -3,14 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from transitloom.functions import wire
-from transitloom.session import task_count
+from transitloom.session import one_task_each, task_count
 from transitloom.sources import file_tasks, storage
 from transitloom.sources.scratch import materialize
 
@@ -122,7 +122,7 @@ class FolderArchive(Archive):
             for path in paths
         }
         listing = (
-            spark.createDataFrame(sorted(folders), "folder string, path string")
+            one_task_each(spark, ["folder", "path"], sorted(folders))
             .mapInArrow(file_tasks.list_files, file_tasks.LISTING_SCHEMA)
             .withColumn("landed_at", F.timestamp_micros("modified_micros").cast("timestamp_ntz"))
             .drop("modified_micros")
@@ -169,59 +169,3 @@ class FolderArchive(Archive):
 
     def _spread_files(self) -> DataFrame:
         return self.files.repartition(task_count(self.spark), "path")
-
-
-class DeliveryFolders(NamedTuple):
-    """Where calendar and planning files are downloaded to."""
-
-    calendar_dir: str
-    planning_dir: str
-
-    @classmethod
-    def under(cls, root: str) -> Self:
-        """The two folders under their usual names in ``root``."""
-        return cls(storage.child(root, CALENDAR), storage.child(root, PLANNING))
-
-
-def restore_folders(archive: Archive, root: str) -> FolderArchive:
-    """Write the calendar and planning deliveries back to ``root/folder/file_name``."""
-    for folder in DeliveryFolders.under(root):
-        storage.make_folder(archive.spark, folder)
-    name = F.col("file_name")
-    refusal = F.concat(F.lit("A file name cannot contain a slash: "), name)
-    checked_name = F.when(name.contains("/"), F.raise_error(refusal)).otherwise(name)
-    known = archive.where(F.col("folder").isin(CALENDAR, PLANNING))
-    return write_files(known, root, F.concat_ws("/", "folder", checked_name))
-
-
-def write_files(archive: Archive, root: str, relative_path: Column) -> FolderArchive:
-    """Write every delivery as a gzip file with CRLF line ends, and return the written files.
-
-    A gzip file may consist of several members, so the blocks of a large delivery are sorted and
-    compressed by many tasks. Only their compressed bytes meet in the task that writes the file.
-    """
-    spark = archive.spark
-    storage.make_folder(spark, root)
-    path = F.concat_ws("/", F.lit(storage.qualify(spark, root)), relative_path)
-    files = archive.files.withColumn("path", path)
-
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    text = F.concat(F.array_join(in_order, wire.LINE_END), F.lit(wire.LINE_END))
-    members = (
-        archive.lines()
-        .withColumn("block", wire.block_of(F.col("line_no")))
-        .repartition("delivery_id", "block")
-        .groupBy("delivery_id", "block")
-        .agg(text.cast("binary").alias("text"))
-        .mapInArrow(file_tasks.compress_text, "delivery_id bigint, block bigint, member binary")
-    )
-    (
-        files.select("delivery_id", "path")
-        .join(members.hint("merge"), "delivery_id", "left")
-        .repartition(task_count(spark), "path")
-        .sortWithinPartitions("path", "block")
-        .select("path", "member")
-        .mapInArrow(file_tasks.write_members, "path string")
-        .write.save(format="noop", mode="append")
-    )
-    return FolderArchive(files, type_prefix=archive.type_prefix)

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom.functions.barriers import splittable
 from transitloom.session import run_together
 from transitloom.sources import storage
 
@@ -126,4 +127,4 @@ class KeyedTable:
         later = self._stamps.read(live[1:]).alias("later")
         same_key = [F.col(f"stored.{name}") == F.col(f"later.{name}") for name in self.key]
         superseded = [*same_key, F.col("stored.batch_no") < F.col("later.batch_no")]
-        return stored.join(later, superseded, "anti").drop("batch_no")
+        return splittable(stored.join(later, superseded, "anti").drop("batch_no"))

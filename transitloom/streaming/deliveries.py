@@ -13,14 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from transitloom.operators.common.keys import stack
-from transitloom.sources.archive import (
-    CALENDAR,
-    PLANNING,
-    TYPE_PREFIX,
-    Archive,
-    FolderArchive,
-    write_files,
-)
+from transitloom.sources.archive import CALENDAR, PLANNING, TYPE_PREFIX, Archive, FolderArchive
+from transitloom.sources.restore import write_files
 from transitloom.sources.scratch import scratch_scope
 from transitloom.sources.storage import child, qualify
 
