@@ -224,7 +224,8 @@ def _archive(random: Random, timetable: dict[Table, Rows]) -> tuple[Rows, Rows]:
     deliveries, lines = [], [(-1, *line) for line in enumerate(of_no_file)]
     bodies: dict[str, list[list[str]]] = {"calendar": [[]], "planning": [[]]}
     for delivery_id, (number, folder) in enumerate(product(range(24), bodies)):
-        name = f"{number * 7 % 24:02}{pick(['', '', ' a%20b', '#[é]*', 'A=1'])}.gz"
+        oddity = pick(["", "", " a%20b", "#[é]*", "A=1"])
+        name = f"2024-03-0{number % 3 + 1}-030000_{number * 7 % 24:02}{oddity}.gz"
         landed_at = datetime(2024, 3, pick([4, 10, 14, 22, 23, 24]), pick([0, 2]), pick([0, 30]))
         deliveries.append((delivery_id, folder, name, landed_at + pick([0, 0.5]) * timedelta(0, 1)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import rows_of
 from tests.support.small_archive import deliver, header
-from transitloom.operators.archive.records import check_records, column_violations
+from transitloom.operators.archive.records import check_records, column_violations, unsound_records
 from transitloom.operators.archive.resends import resent_files
 from transitloom.sources.archive import FILES_SCHEMA, LINES_SCHEMA, FolderArchive, TableArchive
 from transitloom.sources.restore import restore_folders
@@ -58,7 +58,7 @@ def test_a_record_that_is_not_utf8_is_rejected(spark, tmp_path):
     # A made-up record, deliberately written in the wrong encoding.
     text = "\\TSTOPAREA\n\\Ldataownercode|stopareacode|stopareaname\nA|1|Café\nA|2|Bar\n"
     (tmp_path / "a.gz").write_bytes(gzip.compress(text.encode("latin-1")))
-    found = column_violations(check_records(scan(spark, tmp_path)))
+    found = column_violations(unsound_records(check_records(scan(spark, tmp_path))))
     assert rows_of(found, "line_no", "rule") == [(3, "bad_encoding")]
 
 

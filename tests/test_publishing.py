@@ -1,14 +1,18 @@
-"""The whole chain on the small archive, down to the text of the files, and after a stop."""
+"""The commands on the small archive, down to the text of the feed, and after a stop."""
 
 from pathlib import Path
+from string import Template
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.support.data_sets import sample_folder
 from tests.support.rows import rows_of
-from tests.support.small_archive import AS_OF, FILES, deliver, planning
+from tests.support.small_archive import AS_OF, FILES, call, deliver, planning
 from transitloom.cli import main
 from transitloom.operators.gtfs.feed import Publication
 from transitloom.plans import publishing
+from transitloom.sources.feed import read_feed
 from transitloom.sources.settings import dutch_owner_settings
 
 PUBLISHER = ["--publisher-name=City", "--publisher-url=http://city.example/", "--feed-version=v1"]
@@ -84,6 +88,41 @@ def test_skipping_infopoints_only_moves_the_station_that_loses_a_member(tmp_path
     assert feed_text(plain) == EXPECTED_FEED | {"stops.txt": moved}
 
 
+def test_a_snapshot_can_be_trimmed_refreshed_exported_and_checked(spark, tmp_path):
+    folders = deliver(tmp_path, FILES)
+    snapshot, trimmed, live, feed = (f"{tmp_path}/{step}" for step in range(4))
+    main(["import", *folders, snapshot, WHEN])
+    main(["trim", snapshot, trimmed, "--as-of=2024-02-02"])
+    later = deliver(tmp_path / "later", {"planning/p4.gz": planning(call(30, 5))})
+    main(["refresh", later.planning_dir, trimmed, live])
+    main(["export", trimmed, feed, f"--live-dir={live}", *PUBLISHER])
+    main(["check", feed, f"--target-dir={tmp_path}"])
+
+    trips = read_feed(spark, feed)["trips.txt"]
+    assert rows_of(trips, "trip_id") == [("GVB|50|30|5|0",), ("GVB|7|20|2|0",)]
+    faults = spark.read.parquet(f"{tmp_path}/feed_faults.parquet")
+    assert rows_of(faults) == [("short_trip", "GVB|50|30|5|0", 1)]
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize(
+    ("command", "result"),
+    [
+        (f"retention $calendar $planning $out {WHEN}", "retention_plan.parquet"),
+        (f"index-calendars $calendar $out {WHEN}", "calendar_index.parquet"),
+        ("index-planning $planning $out", "planning_index"),
+        ("watch volume $calendar $planning $out", "batch_no=1"),
+        ("query gtfs_routes $sample --target-dir=$out", "gtfs_routes.parquet"),
+    ],
+)
+def test_a_single_step_stores_its_result(tmp_path, command, result):
+    paths = {name: tmp_path / name for name in ("calendar", "planning", "out")}
+    paths["sample"] = sample_folder("sf0.001")
+    deliver(tmp_path, FILES)
+    main([Template(word).substitute(paths) for word in command.split()])
+    assert pq.read_table(paths["out"] / result).num_rows > 0
+
+
 def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, tmp_path, monkeypatch, caplog):
     def stop(*_):
         raise InterruptedError

@@ -3,12 +3,14 @@
 import gzip
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.rows import assert_same_rows, rows_of
 from transitloom.functions.wire import BLOCK_LINES
 from transitloom.operators.archive.records import check_records
 from transitloom.operators.common.keys import first_per_key
+from transitloom.operators.common.ordering import number_rows, with_neighbours
 from transitloom.operators.gtfs.trips import stop_times, trips
 from transitloom.operators.timetable.journeys import with_date_count
 from transitloom.queries.catalogue import QUERIES
@@ -97,6 +99,16 @@ def test_a_join_with_a_hot_service_group_is_split(cluster):
     assert "SortMergeJoin(skew=true)" in final_plan(weighted.selectExpr("sum(id * dates)"))
 
 
+def test_blockwise_windows_equal_plain_ones(cluster):
+    rows = cluster.range(200).selectExpr("id * id % 1009 AS id", "id % 3 AS key")
+    block, plain = F.floor(F.col("id") / 40), Window.partitionBy("key").orderBy("id")
+    numbered = number_rows(rows, ["key"], block, ["id"], "number")
+    found = with_neighbours(numbered, ["key"], block, ["id"], "id")
+    functions = (F.row_number(), F.lag("id"), F.lead("id"))
+    expected = rows.select("id", *(function.over(plain) for function in functions))
+    assert rows_of(found, "id", "number", "before.id", "after.id") == rows_of(expected)
+
+
 def test_the_first_row_per_key_is_picked_before_the_shuffle_too(cluster):
     rows = cluster.range(1000, numPartitions=4).selectExpr("id", "id % 2 AS key")
     assert "row_number(), 1, Partial" in final_plan(first_per_key(rows, ["key"], "id"))

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.functions.clock import FEED_TIME_ZONE
 from transitloom.operators.gtfs.feed import Publication
+from transitloom.operators.quality.export_checks import feed_faults
+from transitloom.operators.timetable.upkeep import without_past_service, without_unused_stops
 from transitloom.plans.exporting import export_feed
 from transitloom.plans.importing import import_deliveries
 from transitloom.plans.indexes import index_calendars, index_planning
+from transitloom.plans.maintenance import refresh_timetable, refreshed
 from transitloom.plans.publishing import PublishRequest, publish_feed
 from transitloom.plans.retention import plan_retention
 from transitloom.queries.catalogue import QUERIES
 from transitloom.session import build_session
-from transitloom.sources.archive import TYPE_PREFIX
-from transitloom.sources.feed import copy_as_single_files
+from transitloom.sources.archive import TYPE_PREFIX, FolderArchive
+from transitloom.sources.feed import copy_as_single_files, read_feed
 from transitloom.sources.settings import dutch_owner_settings, read_owner_settings
 from transitloom.sources.timetable import Timetable, save_table
 from transitloom.streaming import monitors, tables
@@ -44,6 +47,7 @@ _ARGUMENTS = {
     "feed_dir": {"help": "folder of the GTFS feed"},
     "work_dir": {"help": "folder for indexes, snapshots and progress, kept between runs"},
     "target_dir": {"help": "folder for the result"},
+    "live_dir": {"help": "folder of the refreshed tables, kept between runs"},
     "data_dir": {"help": "folder with an unpacked archive and a stored timetable"},
     "job": {"choices": _STREAMING_JOBS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
@@ -57,6 +61,7 @@ _ARGUMENTS = {
     "--feed-version": {"help": "default: the time of export"},
     "--owner-settings": {"help": "Parquet table of settings (default: the Dutch operators)"},
     "--single-files": {"metavar": "DIR", "help": "also copy the feed here as seven plain files"},
+    "--live-dir": {"help": "take passtimes and timing points from this folder of 'refresh'"},
     "--interval": {"help": "keep running, and look for files this often, such as '1 minute'"},
     "--target-dir": {"help": "also store the whole result here, as a Parquet table"},
 }
@@ -106,9 +111,24 @@ def _import(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply the newest planning to a live copy of a snapshot, without a full import."""
+    archive = FolderArchive.scan(spark, planning_dirs=[args.planning_dir])
+    report = refresh_timetable(archive, Timetable.read(spark, args.snapshot_dir), args.live_dir)
+    return report.groupBy().sum()
+
+
+def _trim(spark: SparkSession, args: Namespace) -> None:
+    """Copy a snapshot without its past dates, finished service groups and unused stops."""
+    ahead = without_past_service(Timetable.read(spark, args.snapshot_dir), args.as_of.date())
+    without_unused_stops(ahead).write(args.target_dir)
+
+
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish a snapshot as a GTFS feed."""
     snapshot = Timetable.read(spark, args.snapshot_dir)
+    if args.live_dir:
+        snapshot = refreshed(spark, snapshot, args.live_dir)
     written = export_feed(snapshot, _settings(spark, args), args.feed_dir, _publication(args))
     return _hand_over(written, args)
 
@@ -128,6 +148,14 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return _hand_over(publish_feed(spark, request, _settings(spark, args)), args)
 
 
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the broken links and repeated ids in a written feed."""
+    faults = feed_faults(read_feed(spark, args.feed_dir))
+    if args.target_dir:
+        faults = save_table(faults, args.target_dir, "feed_faults")
+    return faults.groupBy("rule").count()
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the deliveries that it has not yet seen."""
     landing = DeliveryStream.from_folders(spark, args.calendar_dir, args.planning_dir)
@@ -165,8 +193,11 @@ def _parser() -> ArgumentParser:
         "index-calendars": (_index_calendars, f"calendar_dir index_dir {_ARCHIVE_OPTIONS}"),
         "index-planning": (_index_planning, "planning_dirs index_dir"),
         "import": (_import, f"{archive} snapshot_dir --index-dir --skip-infopoints --strict"),
-        "export": (_export, f"snapshot_dir feed_dir {_FEED_OPTIONS}"),
+        "refresh": (_refresh, "planning_dir snapshot_dir live_dir"),
+        "trim": (_trim, "snapshot_dir target_dir --as-of"),
+        "export": (_export, f"snapshot_dir feed_dir --live-dir {_FEED_OPTIONS}"),
         "publish": (_publish, f"{archive} work_dir feed_dir --skip-infopoints {_FEED_OPTIONS}"),
+        "check": (_check, "feed_dir --target-dir"),
         "watch": (_watch, f"job {archive} target_dir --interval"),
         "query": (_query, "name data_dir --target-dir"),
     }

@@ -40,8 +40,8 @@ SHIFT_METRES = (565.417, 50.3319, 465.552)
 ROTATION_ARC_SECONDS = (-0.398957, 0.343988, -1.8774)
 SCALE_CHANGE_PPM = 4.0725
 
-# Each refinement divides the error by about 400; five leave less than a micrometre.
-_LATITUDE_REFINEMENTS = 5
+# Each refinement divides the error by about 400; six exhaust the precision of a double.
+_LATITUDE_REFINEMENTS = 6
 
 
 def is_located(x: Column, y: Column) -> Column:

@@ -1,43 +1,32 @@
 """How lines, journeys and operating dates change from one delivery to the next.
 
-Rows are reduced to one per file before they are ordered, so a window never holds more rows than
-its line, group or subscription has versions.
+Rows are reduced to one per file before they are ordered. As a line, group or subscription can have
+any number of versions, those are first compared within short periods.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.functions.barriers import splittable
 from transitloom.functions.calls import call_seconds
 from transitloom.functions.ids import trip_id
 from transitloom.operators.common.keys import first_per_key
+from transitloom.operators.common.ordering import with_neighbours
 from transitloom.schema import CALL_ORDER, GROUP, LINE, ROUTE, VALIDITY
 from transitloom.sources.scratch import materialize
 
 
 def line_versions(lines: DataFrame) -> DataFrame:
     """Turn typed LINE records into a history with one row per stretch of unchanged values."""
+    per_file = first_per_key(lines, [*ROUTE, "file_name"], "line_no").withColumn("files", F.lit(1))
+    versions = _merge_unchanged(_merge_unchanged(per_file, _period_of("file_name")))
     in_order = Window.partitionBy(ROUTE).orderBy("file_name")
-    state = F.struct(*LINE.attributes)
-    changes = (
-        first_per_key(lines, [*ROUTE, "file_name"], "line_no")
-        .withColumns(
-            {
-                "changed": ~state.eqNullSafe(F.lag(state).over(in_order)),
-                "position": F.row_number().over(in_order),
-                "past_the_end": F.count("*").over(Window.partitionBy(ROUTE)) + 1,
-            }
-        )
-        .where("changed")
-    )
-    next_position = F.coalesce(F.lead("position").over(in_order), "past_the_end")
-    return changes.select(
+    return versions.select(
         *ROUTE,
         F.row_number().over(in_order).alias("version_no"),
         *LINE.attributes,
         F.col("file_name").alias("from_file"),
         F.lead("file_name").over(in_order).alias("to_file"),
-        (next_position - F.col("position")).alias("files"),
+        "files",
     )
 
 
@@ -46,13 +35,8 @@ def journey_differences(passtimes: DataFrame, holdings: DataFrame) -> DataFrame:
 
     The versions come from ``holdings``, because one without a sound record still is a version.
     """
-    in_order = Window.partitionBy(GROUP).orderBy("file_name")
-    versions = holdings.select(
-        *GROUP,
-        "file_name",
-        F.lag("file_name").over(in_order).alias("file_before"),
-        F.lead("file_name").over(in_order).alias("file_after"),
-    ).dropna(how="all", subset=["file_before", "file_after"])
+    held = holdings.select(*GROUP, "file_name")
+    versions = with_neighbours(held, GROUP, _period_of("file_name"), ["file_name"], "file_name")
 
     calls = passtimes.select(
         *GROUP, "file_name", "line_no", *CALL_ORDER, trip_id().alias("trip_id"), *_named_seconds()
@@ -95,24 +79,22 @@ def date_differences(dates: DataFrame, calendars: DataFrame) -> DataFrame:
     Only the period that both calendars cover is compared, so a moving horizon is no change.
     """
     listed = materialize(dates.select("file_name", *VALIDITY.columns).distinct())
-    span = F.struct(F.min("operationdate").alias("first"), F.max("operationdate").alias("last"))
-    in_order = Window.partitionBy("subscription").orderBy("created", "file_name")
-    versions = calendars.join(
-        listed.groupBy("file_name").agg(span.alias("span")), "file_name", "left"
-    ).select(
-        "subscription",
-        "file_name",
-        F.lag("file_name").over(in_order).alias("file_before"),
-        F.lead("file_name").over(in_order).alias("file_after"),
-        F.lag("span").over(in_order).alias("span_before"),
-        F.lead("span").over(in_order).alias("span_after"),
+    spans = listed.groupBy("file_name").agg(
+        F.min("operationdate").alias("first"), F.max("operationdate").alias("last")
+    )
+    versions = with_neighbours(
+        calendars.join(spans, "file_name", "left"),
+        ["subscription"],
+        _period_of("created"),
+        ["created", "file_name"],
+        *spans.columns,
     )
 
-    other_span = F.when(F.col("is_new"), F.col("span_before")).otherwise(F.col("span_after"))
+    other = F.when(F.col("is_new"), F.col("before")).otherwise(F.col("after"))
     change_type = F.when(F.bool_and("is_new"), "added").when(~F.bool_or("is_new"), "cancelled")
     return (
-        _in_comparisons(listed.join(splittable(versions), "file_name"))
-        .where(F.col("operationdate").between(other_span["first"], other_span["last"]))
+        _in_comparisons(listed.join(versions, "file_name"))
+        .where(F.col("operationdate").between(other["first"], other["last"]))
         .groupBy("subscription", "new_file", "old_file", *VALIDITY.columns)
         .agg(change_type.alias("change_type"))
         .dropna(subset="change_type")
@@ -123,15 +105,33 @@ def _named_seconds() -> list[Column]:
     return [seconds.alias(name) for name, seconds in call_seconds().items()]
 
 
+def _period_of(column: str) -> Column:
+    """A block for ordering texts. Any leading part would do, as it sorts like the whole text."""
+    return F.substring(column, 1, len("yyyy-MM-ddTHH"))
+
+
+def _merge_unchanged(stretches: DataFrame, *within: Column) -> DataFrame:
+    """Fold each row into the one before it if the line is the same, adding up their ``files``."""
+    together = Window.partitionBy(*ROUTE, *within)
+    in_order = together.orderBy("file_name")
+    state, files_before = F.struct(*LINE.attributes), F.col("files_before")
+    counted = {
+        "changed": ~state.eqNullSafe(F.lag(state).over(in_order)),
+        "files_before": F.sum("files").over(in_order) - F.col("files"),
+        "all_files": F.sum("files").over(together),
+    }
+    files = F.coalesce(F.lead(files_before).over(in_order), "all_files") - files_before
+    return stretches.withColumns(counted).where("changed").withColumn("files", files)
+
+
 def _in_comparisons(rows: DataFrame) -> DataFrame:
-    """Each row twice: as the new side against ``file_before``, the old against ``file_after``."""
+    """Each row twice: as the new side against the version ``before``, the old against ``after``."""
 
-    def comparison(old_file: str, new_file: str) -> Column:
-        return F.struct(
-            F.col(old_file).alias("old_file"),
-            F.col(new_file).alias("new_file"),
-            F.lit(new_file == "file_name").alias("is_new"),
-        )
+    def comparison(old: str, new: str, is_new: bool) -> Column:
+        return F.expr(f"struct({old} AS old_file, {new} AS new_file, {is_new} AS is_new)")
 
-    both = F.array(comparison("file_before", "file_name"), comparison("file_name", "file_after"))
+    both = F.array(
+        comparison("before.file_name", "file_name", is_new=True),
+        comparison("file_name", "after.file_name", is_new=False),
+    )
     return rows.select("*", F.inline(both)).dropna(subset=["old_file", "new_file"])

@@ -32,22 +32,25 @@ QUARANTINE_COLUMNS = {
 def check_records(archive: Archive, tables: Sequence[Table] | None = None) -> DataFrame:
     """Check the records of ``tables``; by default, those of known and unknown tables alike.
 
-    Every row has the ``LINEAGE`` columns and ``table_name``. A sound record repeats that name in
-    ``sound_table`` and has its fields in ``row_text``. An unsound one has instead its
-    ``line_text`` and ``violations``, a map from column to broken rule.
+    Every row has the ``LINEAGE`` columns, ``table_name`` and its fields in ``row_text``. A sound
+    record repeats the name in ``sound_table``. An unsound one keeps its ``line_text`` instead, and
+    has a ``shape_fault`` unless it is only its values that are wrong.
     """
     known = tables or TABLES
-    ordered = _laid_out_records(archive, tables).withColumn("row_text", computed_once(_row_text()))
     matches = {table: f"row_text RLIKE r'{values.row_pattern(table)}'" for table in known}
     acceptable = F.coalesce(_by_table(matches), F.lit(False)) & F.is_valid_utf8("line_text")
     sound = F.col("sound")
-    return ordered.withColumn("sound", computed_once(acceptable)).select(
-        *LINEAGE,
-        "table_name",
-        F.when(sound, F.col("table_name")).alias("sound_table"),
-        F.when(sound, F.col("row_text")).alias("row_text"),
-        F.when(~sound, _violations(known)).alias("violations"),
-        F.when(~sound, F.col("line_text")).alias("line_text"),
+    return (
+        _in_column_order(_laid_out_records(archive, tables))
+        .withColumn("sound", computed_once(acceptable))
+        .select(
+            *LINEAGE,
+            "table_name",
+            "row_text",
+            F.when(sound, F.col("table_name")).alias("sound_table"),
+            F.when(~sound, _shape_fault()).alias("shape_fault"),
+            F.when(~sound, F.col("line_text")).alias("line_text"),
+        )
     )
 
 
@@ -80,16 +83,15 @@ def sound_records(archive: Archive, table: Table) -> DataFrame:
 
 
 def unsound_records(records: DataFrame, *also: str) -> DataFrame:
-    """Quarantine rows: the rejected lines as delivered, where they stand and what is wrong."""
-    return records.where(~is_sound()).select(*also, *QUARANTINE_COLUMNS)
+    """Quarantine rows: the rejected lines as delivered, and a map from column to broken rule."""
+    rejected = records.where(~is_sound()).withColumn("violations", _violations())
+    return rejected.select(*also, *QUARANTINE_COLUMNS)
 
 
-def column_violations(records: DataFrame) -> DataFrame:
-    """One row per unsound record and failing column; ``*`` stands for the record's shape."""
+def column_violations(quarantine: DataFrame) -> DataFrame:
+    """One row per rejected record and failing column; ``*`` stands for the record's shape."""
     broken = F.explode("violations").alias("column_name", "rule")
-    return records.select("delivery_id", "line_no", "table_name", broken).select(
-        "delivery_id", "line_no", "column_name", "table_name", "rule"
-    )
+    return quarantine.select("*", broken).drop("violations")
 
 
 def held_groups(archive: Archive) -> DataFrame:
@@ -149,39 +151,41 @@ def _laid_out_records(archive: Archive, tables: Sequence[Table] | None) -> DataF
     return sections.records_in(blocks, layouts)
 
 
-def _row_text() -> Column:
-    """A record's fields in its table's column order; null if they cannot be put in that order."""
-    line = F.col("line_text")
-
-    def reordered(fields: Column) -> Column:
-        by_column = F.transform("positions", lambda position: F.get(fields, position))
-        return F.when(F.size(fields) == F.col("label_count"), F.array_join(by_column, "|", ""))
-
-    # Mapping over a one-element array splits the line once rather than once per column.
-    rewritten = F.transform(F.array(wire.record_fields(line)), reordered)[0]
-    return F.when(F.col("in_order"), wire.without_null_marks(line)).when(
-        F.col("layout_fault").isNull(), rewritten
+def _in_column_order(records: DataFrame) -> DataFrame:
+    """Add ``row_text``: the fields in column order, or null if they cannot be put in that order."""
+    line, in_order = F.col("line_text"), F.col("in_order")
+    slots = (
+        f"if({slot} < size(positions), coalesce(get(fields, positions[{slot}]), ''), NULL)"
+        for slot in range(max(len(table.fields) for table in TABLES))
     )
+    reordered = F.expr(f"concat_ws('|', {', '.join(slots)})")
+    fits_labels = F.col("layout_fault").isNull() & (F.size("fields") == F.col("label_count"))
+    row_text = F.when(in_order, wire.without_null_marks(line)).when(fits_labels, reordered)
+    split = records.withColumn("fields", computed_once(F.when(~in_order, wire.record_fields(line))))
+    return split.withColumn("row_text", computed_once(row_text))
 
 
-def _violations(tables: Sequence[Table]) -> Column:
-    """Why a record is unsound. A fault in its shape hides any faults in its columns."""
+def _shape_fault() -> Column:
     field_count = F.size(wire.split_fields(F.col("line_text")))
-    shape_fault = F.coalesce(
+    return F.coalesce(
         "layout_fault",
         F.when(field_count != F.col("label_count"), "field_count"),
         F.when(~F.is_valid_utf8("line_text"), "bad_encoding"),
     )
 
+
+def _violations() -> Column:
+    """Why a record is unsound, by column. A fault in its shape hides any faults in its values."""
+
     def column_fault(text: Column, check: Column) -> Column:
         rule = F.when(text == "", "null_required").otherwise(check["rule"])
         return F.when(~F.regexp_like(text, check["pattern"]), F.struct(check["column"], rule))
 
-    checks = _by_table({table: _checks_sql(table) for table in tables})
+    checks = _by_table({table: _checks_sql(table) for table in TABLES})
     faults = F.zip_with(wire.split_fields(F.col("row_text")), checks, column_fault)
-    return F.when(shape_fault.isNull(), F.map_from_entries(F.array_compact(faults))).otherwise(
-        F.create_map(F.lit(WHOLE_RECORD), shape_fault)
-    )
+    of_values = F.map_from_entries(F.array_compact(faults))
+    of_shape = F.create_map(F.lit(WHOLE_RECORD), "shape_fault")
+    return F.when(F.col("shape_fault").isNull(), of_values).otherwise(of_shape)
 
 
 def _checks_sql(table: Table) -> str:

@@ -1,12 +1,12 @@
 """Finding the table and labels that apply to each line of a delivery.
 
 A record belongs to the nearest section and label lines above it. Sorting whole files to find
-those would put a national delivery into one task, so files are cut into blocks instead. Only
-the marker lines and one anchor per block are ordered per file; the spans between them are
-then joined back to the blocks.
+those would put a national delivery into one task, so files are cut into blocks instead. The marker
+lines divide each block into spans. Only the spans at the edges of the blocks are ordered per file,
+to hand the open section on, and all spans are then joined back to their blocks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from transitloom.functions import wire
@@ -41,19 +41,9 @@ def spans(blocks: DataFrame) -> DataFrame:
         F.when(_is_marker(text), text).alias("marker"),
     ).distinct()
 
-    in_file = Window.partitionBy("delivery_id").orderBy("starts_at", marker.asc_nulls_first())
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_force = outline.withColumns(
-        {
-            "section_line": F.last(F.when(wire.opens_section(marker), marker), True).over(so_far),
-            "latest_marker": F.last(marker, True).over(so_far),
-            "next_start": F.lead("starts_at").over(in_file),
-        }
-    )
-
     latest_marker = F.col("latest_marker")
     label_text = F.when(wire.gives_labels(latest_marker), wire.after_mark(latest_marker))
-    return in_force.select(
+    return _with_markers_in_force(outline).select(
         "delivery_id",
         "block",
         "marker",
@@ -99,5 +89,27 @@ def section_records(archive: Archive) -> DataFrame:
     )
 
 
+def _with_markers_in_force(outline: DataFrame) -> DataFrame:
+    """Add the nearest ``section_line`` and ``latest_marker`` at or above each row."""
+    marker = F.col("marker")
+
+    def in_order(part: Column) -> WindowSpec:
+        return Window.partitionBy("delivery_id", part).orderBy("starts_at", marker)
+
+    def handed_down(part: Column) -> dict[str, Column]:
+        names = ("section_line", "latest_marker")
+        return {name: F.last(name, ignorenulls=True).over(in_order(part)) for name in names}
+
+    block = F.col("block")
+    next_start = F.lead("starts_at").over(in_order(block))
+    on_edge = F.col("section_line").isNull() | F.col("next_start").isNull()
+    own = {"section_line": F.when(wire.opens_section(marker), marker), "latest_marker": marker}
+    return (
+        outline.withColumns(own)
+        .withColumns({"next_start": next_start, **handed_down(block)})
+        .withColumns(handed_down(F.when(~on_edge, block)))
+    )
+
+
 def _is_marker(line: Column) -> Column:
     return wire.opens_section(line) | wire.gives_labels(line)

@@ -1,4 +1,8 @@
-"""Numbering the rows of a key without sorting the whole key in one task."""
+"""Window functions that do not sort a whole key in one task.
+
+The caller names a ``block``: any value that never falls as the order rises, and that cuts a large
+key into many small pieces. Only a row or two per block then meet in the key's own task.
+"""
 
 from collections.abc import Sequence
 
@@ -11,9 +15,8 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each key from 1, by ``block`` and then by ``order``.
 
-    Each block is sorted by itself and offset by the sizes of the blocks before it, so that only
-    one count per block meets in the key's own task. Neither key nor block may be null, and
-    ``rows`` is read twice.
+    Each block is sorted by itself and offset by the sizes of the blocks before it. Neither key nor
+    block may be null, and ``rows`` is read twice.
     """
     unit, in_blocks = [*key, "_block"], rows.withColumn("_block", block)
     earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -28,3 +31,22 @@ def number_rows(
         .join(offsets.hint("merge"), unit)
         .select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
     )
+
+
+def with_neighbours(
+    rows: DataFrame, key: Sequence[str], block: Column, order: Sequence[str], *columns: str
+) -> DataFrame:
+    """Add the structs ``before`` and ``after``, with ``columns`` of the key's adjacent rows.
+
+    Rows look within their block first. The rows at the edges of all blocks then look at each other.
+    """
+    value, before, after = F.struct(*columns), F.col("before"), F.col("after")
+    within = Window.partitionBy(*key, block).orderBy(*order)
+    unless_on_edge = F.when(before.isNotNull() & after.isNotNull(), block)
+    across = Window.partitionBy(*key, unless_on_edge).orderBy(*order)
+    near = {"before": F.lag(value).over(within), "after": F.lead(value).over(within)}
+    far = {
+        "before": F.coalesce(before, F.lag(value).over(across)),
+        "after": F.coalesce(after, F.lead(value).over(across)),
+    }
+    return rows.withColumns(near).withColumns(far)

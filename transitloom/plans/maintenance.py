@@ -10,10 +10,19 @@ from transitloom.operators.archive.selection import newest_holders
 from transitloom.operators.archive.snapshot import newest_rows, read_groups
 from transitloom.operators.common.keys import stack
 from transitloom.operators.timetable import upkeep
-from transitloom.schema import GROUP, PASSTIME, SERVICE_GROUP, TIMING_POINT, USER_STOP, VALIDITY
+from transitloom.schema import (
+    GROUP,
+    PASSTIME,
+    SERVICE_GROUP,
+    TIMING_POINT,
+    USER_STOP,
+    VALIDITY,
+    Table,
+)
 from transitloom.sources.archive import PLANNING, Archive
 from transitloom.sources.incremental import KeyedTable
 from transitloom.sources.scratch import materialize
+from transitloom.sources.storage import child
 from transitloom.sources.timetable import Timetable
 
 
@@ -52,6 +61,24 @@ def upsert_points(archive: Archive, target: KeyedTable) -> DataFrame:
     return result
 
 
+def refresh_timetable(archive: Archive, snapshot: Timetable, live_dir: str) -> DataFrame:
+    """Between imports, keep a snapshot's passtimes and timing points current in ``live_dir``.
+
+    The first run starts them as copies. Returns the report of ``merge_passtimes``.
+    """
+    live = _live_tables(archive.spark, live_dir)
+    for table, target in live.items():
+        target.seed(snapshot[table])
+    upsert_points(archive, live[TIMING_POINT])
+    return merge_passtimes(archive, live[PASSTIME])
+
+
+def refreshed(spark: SparkSession, snapshot: Timetable, live_dir: str) -> Timetable:
+    """The snapshot with the tables that ``refresh_timetable`` keeps, once they exist."""
+    live = _live_tables(spark, live_dir).items()
+    return snapshot.replacing({table: target.read() for table, target in live if target.exists()})
+
+
 def prune_stops(timetable: Timetable, target_dir: str) -> DataFrame:
     """Write the user stops and timing points in use, and say of each stored one if it was kept."""
     tables = (USER_STOP, TIMING_POINT)
@@ -80,3 +107,10 @@ def expire_service(timetable: Timetable, today: date, target_dir: str) -> DataFr
         after = F.count_if((F.col("subject") == subject) & F.col("kept"))
         counts += [after.alias(f"{subject}_kept"), (before - after).alias(f"{subject}_deleted")]
     return rows.groupBy(GROUP).agg(*counts)
+
+
+def _live_tables(spark: SparkSession, live_dir: str) -> dict[Table, KeyedTable]:
+    return {
+        PASSTIME: passtime_table(spark, child(live_dir, PASSTIME.name)),
+        TIMING_POINT: timing_point_table(spark, child(live_dir, TIMING_POINT.name)),
+    }

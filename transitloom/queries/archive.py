@@ -60,7 +60,8 @@ def delivery_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = records.check_records(TableArchive.read(spark, data_dir))
     rejected = records.unsound_records(checked, "delivery_id")
     quarantine = save_table(rejected, scratch_path(spark, "rejected"), QUARANTINE)
-    return records.column_violations(quarantine)
+    violations = records.column_violations(quarantine)
+    return violations.select("delivery_id", "line_no", "column_name", "table_name", "rule")
 
 
 def delivery_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ class BatchTable:
 
     def last_batch(self) -> int:
         """The number of the latest finished batch; 0 for a table that does not exist yet."""
-        return storage.count_entries(self.spark, storage.child(self.path, "_finished"))
+        return storage.count_numbered(self.spark, storage.child(self.path, "_finished"))
 
     def read(self, batches: range | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones, with their number."""
@@ -78,6 +78,10 @@ class KeyedTable:
     stamp_schema: str
     rewrite_every: int = 24
 
+    def exists(self) -> bool:
+        """Whether any change has been completed."""
+        return bool(self._live_batches())
+
     def read(self) -> DataFrame:
         """The current rows. The result stays valid, and unchanged, after later changes."""
         return self._current(self._rows)
@@ -88,7 +92,7 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, unless it exists already."""
-        if not self._live_batches():
+        if not self.exists():
             self.replace(self.stamps(), rows)
 
     def replace(self, stamps: DataFrame, rows: DataFrame) -> None:

@@ -5,12 +5,12 @@ from pyspark.sql import SparkSession
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``, which may be a URI."""
-    return "/".join([folder.rstrip("/"), *names])
+    return "/".join([str(folder).rstrip("/"), *names])
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,7 +38,8 @@ def set_marker(spark: SparkSession, path: str) -> None:
     files.create(location, True).close()
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """The number of entries directly in ``folder``; 0 if it does not exist."""
+def count_numbered(spark: SparkSession, folder: str) -> int:
+    """How many names in ``folder`` start with a digit; 0 if it does not exist."""
     files, location = locate(spark, folder)
-    return len(files.listStatus(location)) if files.exists(location) else 0
+    numbered = spark._jvm.org.apache.hadoop.fs.GlobFilter("[0-9]*")
+    return len(files.listStatus(location, numbered)) if files.exists(location) else 0
