@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +118,9 @@ def test_a_timetable_is_never_written_over_its_own_source(spark, tmp_path):
     with pytest.raises(ValueError, match="would destroy the tables being read"):
         maintenance.expire_service(stored, date(2024, 4, 1), f"file://{tmp_path}/")
     assert stored[PASSTIME].count() == 1
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames; none of them writes a result."""
+"""Transformations from DataFrames to DataFrames; they write nothing but scratch tables."""

@@ -171,7 +171,7 @@ def on_each_date(rows: DataFrame, timetable: Timetable) -> DataFrame:
 
 
 def date_lists(dated: DataFrame, key: list[str]) -> DataFrame:
-    """A lookup from ``key`` to its ascending operation ``dates``, of which a year has few."""
+    """A lookup from ``key`` to its ascending operation ``dates``, bounded by the calendar."""
     dates = F.sort_array(F.collect_list("operationdate"))
     return splittable(dated.groupBy(key).agg(dates.alias("dates")))
 
