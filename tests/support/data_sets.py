@@ -50,10 +50,11 @@ class DataSet:
         for name in INPUT_SCHEMAS:
             self._database.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
 
-    def start(self, query: str) -> None:
-        """Begin to compute a query whose result will be wanted soon."""
-        if query not in self._results:
-            self._results[query] = self._pool.submit(self._run, query)
+    def start(self, *queries: str) -> None:
+        """Begin to compute queries whose results will be wanted soon."""
+        for query in queries:
+            if query not in self._results:
+                self._results[query] = self._pool.submit(self._run, query)
 
     def result(self, query: str) -> pa.Table:
         """What the query returns."""

@@ -17,11 +17,21 @@ from transitloom.sources.timetable import Timetable
 FIVE_TYPES = ("BUS", "TRAM", "METRO", "TRAIN", "BOAT")
 HELD_OUT_ROUTE = "right(lineplanningnumber, 1) IN ('2', '7')"
 USABLE_HOPS = "FROM hops WHERE metres IS NOT NULL AND run_time >= 0"
+ESTIMATES = [
+    "approx_daily_coverage",
+    "approx_run_time_quantiles",
+    "run_time_model",
+    "transport_type_model",
+    "wheelchair_access_model",
+    "stop_profile_clusters",
+]
 
 
 @pytest.fixture(scope="module", params=["awkward", "empty", "sf0.1"])
 def sample(request, open_data_set):
-    return open_data_set(request.param)
+    opened = open_data_set(request.param)
+    opened.start(*ESTIMATES)
+    return opened
 
 
 @pytest.fixture

@@ -23,6 +23,22 @@ DAY_RIDES = (
     "SELECT DISTINCT from_place, to_place, dep, arr "
     "FROM all_rides JOIN service_day USING (service_id)"
 )
+SEARCHES = [
+    "network_components",
+    "propose_stations",
+    "place_importance",
+    "fewest_rides",
+    "earliest_arrivals",
+    "travel_time_matrix",
+    "vehicle_blocks",
+    "transfer_patterns",
+]
+
+
+@pytest.fixture
+def data(data):
+    data.start(*SEARCHES)
+    return data
 
 
 def busiest_places(data):
