@@ -30,7 +30,7 @@ described_calls AS (
 ),
 patterns AS (
     SELECT service_id, route_id, journeypatterncode,
-        list_sort(list_distinct(list(if(journeystoptype = 'FIRST', destinationcode, NULL))))
+        coalesce(list_sort(list(DISTINCT destinationcode) FILTER (journeystoptype = 'FIRST')), [])
             AS origins
     FROM described_calls GROUP BY ALL
 ),
@@ -68,11 +68,13 @@ feed_stop_times AS (
         if((journeystoptype, targetdeparturetime) = ('LAST', '00:00:00'),
             targetarrivaltime, targetdeparturetime) AS departure_time,
         timingpointcode AS stop_id, userstopordernumber AS stop_sequence,
-        if(unnest(origins) = destinationcode, NULL, destinationname50) AS stop_headsign,
+        if(origin = destinationcode, NULL, destinationname50) AS stop_headsign,
         if(istimingstop, 1, 0) AS timepoint,
         if(list_contains(['2', '35', '36'], productformulatype), 2, 0) AS pickup_type,
         pickup_type AS drop_off_type
-    FROM described_calls JOIN patterns USING (service_id, route_id, journeypatterncode)
+    FROM described_calls
+    JOIN (SELECT * EXCLUDE (origins), unnest(origins) AS origin FROM patterns)
+        USING (service_id, route_id, journeypatterncode)
     WHERE is_public AND timingpointcode IS NOT NULL AND destinationname50 IS NOT NULL
 ),
 feed_files(file_name, header, row_count, distinct_ids) AS (
