@@ -5,7 +5,7 @@ its true size. All of them lie in one folder that this module creates for the ru
 application, and nothing outside that folder is ever removed.
 """
 
-import tempfile
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from transitloom.sources.storage import child, locate
 
+_SINGLE_PROCESS = re.compile(r"local(\[.*\])?")
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
 
@@ -42,6 +45,22 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession, "table"), *partition_by)
 
 
+def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of several stored steps and keep only the table that it returns.
+
+    Every step ends in a written table, so its shuffle files are released as soon as it is done
+    instead of piling up until the next garbage collection.
+    """
+    path = scratch_path(spark, "outcome")
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope(spark):
+            return _store(job(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def iterate(
     start: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column
 ) -> DataFrame:
@@ -66,10 +85,12 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not _SINGLE_PROCESS.fullmatch(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="transitloom-"))
-    return context.getCheckpointDir()
+    # All tasks of a single process share the folder that Spark itself spills to.
+    spill_folders = spark.conf.get("spark.local.dir", None)
+    spill_folders = spill_folders or spark._jvm.System.getProperty("java.io.tmpdir")
+    return spill_folders.split(",")[0]
 
 
 def _application_folder(spark: SparkSession) -> str:
