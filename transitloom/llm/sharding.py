@@ -23,6 +23,7 @@ ROW_OVERHEAD_BYTES = 16
 _LOADS = ("bytes", "tokens", "rows")
 _HEAVY_GROUPS_PER_SHARD = 256
 _LANE_GROUPS_PER_SHARD = 128
+_FINISHING_GROUPS_PER_SHARD = 3
 _SLOT_BLOCKS = 4096
 
 
@@ -71,14 +72,18 @@ def write_shards(packed: DataFrame, path: str) -> None:
     packed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def choose_shards(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
+def choose_shards(loads: np.ndarray, room: np.ndarray, last_by_bytes: int = 0) -> np.ndarray:
     """The shard of each row of ``loads``, given one row of residual capacity per shard.
 
-    Both are in units of a shard's capacity, with bytes first. Only shards with room for the bytes
-    compete; if there is none, the one that overflows least is taken.
+    Both are in units of a shard's capacity, with bytes first. Loads take turns by their largest
+    share, but the ``last_by_bytes`` by their bytes. Only shards with room for the bytes compete;
+    if there is none, the one that overflows least is taken.
     """
+    turns = np.argsort(-loads.max(axis=1), kind="stable")
+    last = turns[max(len(turns) - last_by_bytes, 0) :]
+    last[:] = last[np.argsort(-loads[last, 0], kind="stable")]
     room, chosen = room.copy(), np.empty(len(loads), np.int32)
-    for index in np.argsort(-loads.sum(axis=1), kind="stable"):
+    for index in turns:
         load = loads[index]
         fits = room[:, 0] >= load[0]
         merit = np.where(fits, room @ load, -np.inf) if fits.any() else room[:, 0]
@@ -120,7 +125,11 @@ def _place_groups(groups: DataFrame, shards: int, capacity: np.ndarray) -> DataF
 
 
 def _pack_lanes(groups: DataFrame, lanes: int, room: np.ndarray, fill: bool) -> DataFrame:
-    """Pack each lane in a task. With ``fill``, its room is scaled to exactly its own load."""
+    """Pack each lane in a task. With ``fill``, its room is scaled to exactly its own load.
+
+    Otherwise it ends by evening out the bytes, since a small corpus has no lanes that follow.
+    """
+    last_by_bytes = 0 if fill else _FINISHING_GROUPS_PER_SHARD * len(room)
 
     def pack(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("group")
@@ -128,7 +137,7 @@ def _pack_lanes(groups: DataFrame, lanes: int, room: np.ndarray, fill: bool) ->
         own_room = room * loads.sum(axis=0) / room.sum(axis=0) if fill else room
         # Each lane breaks ties differently, so that their leftovers do not meet in one shard.
         order = np.random.default_rng(lane["lane"][0].as_py()).permutation(len(room))
-        shard = order[choose_shards(loads, own_room[order])]
+        shard = order[choose_shards(loads, own_room[order], last_by_bytes)]
         return lane.append_column("shard", pa.array(shard, pa.int32()))
 
     dealt = groups.withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(lanes)))
