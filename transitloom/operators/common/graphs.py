@@ -1,6 +1,6 @@
 """Following links to their end, as joins and aggregations in a logarithmic number of passes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions.barriers import splittable
@@ -29,6 +29,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(_follow(alone, "leader", merges[0]) if merges else alone)
 
 
+def merge_rank(node: str, pass_no: int = 0) -> Column:
+    """The hash by which ``connected_components`` orders the nodes in one of its passes."""
+    return F.xxhash64(F.lit(pass_no), node)
+
+
 def chain_positions(links: DataFrame) -> DataFrame:
     """For rows of ``(node, previous)`` that form chains, find each node's ``head`` and ``depth``.
 
@@ -54,12 +59,12 @@ def _without_repeats(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    a_is_lower = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
+    a_is_lower = merge_rank("a", seed) < merge_rank("b", seed)
     lower = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
     return (
         links.select(lower.alias("lower"), F.explode(F.array("a", "b")).alias("node"))
         .groupBy("node")
-        .agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")).alias("leader"))
+        .agg(F.min_by("lower", merge_rank("lower", seed)).alias("leader"))
     )
 
 
