@@ -17,7 +17,7 @@ from transitloom.schema import GROUP, PASSTIME, TABLES, Kind, Table
 from transitloom.sources.archive import PLANNING, Archive
 from transitloom.sources.scratch import materialize
 
-LINEAGE = ["delivery_id", "folder", "file_name", "line_no"]
+LINEAGE = [*sections.FILE_COLUMNS, "line_no"]
 WHOLE_RECORD = "*"
 QUARANTINE_COLUMNS = {
     "folder": "string",
@@ -36,22 +36,7 @@ def check_records(archive: Archive, tables: Sequence[Table] | None = None) -> Da
     record repeats the name in ``sound_table``. An unsound one keeps its ``line_text`` instead, and
     has a ``shape_fault`` unless it is only its values that are wrong.
     """
-    known = tables or TABLES
-    matches = {table: f"row_text RLIKE r'{values.row_pattern(table)}'" for table in known}
-    acceptable = F.coalesce(_by_table(matches), F.lit(False)) & F.is_valid_utf8("line_text")
-    sound = F.col("sound")
-    return (
-        _in_column_order(_laid_out_records(archive, tables))
-        .withColumn("sound", computed_once(acceptable))
-        .select(
-            *LINEAGE,
-            "table_name",
-            "row_text",
-            F.when(sound, F.col("table_name")).alias("sound_table"),
-            F.when(~sound, _shape_fault()).alias("shape_fault"),
-            F.when(~sound, F.col("line_text")).alias("line_text"),
-        )
-    )
+    return _checked(_laid_out_records(archive, tables), tables or TABLES)
 
 
 def stored_records(archive: Archive, tables: Sequence[Table] | None = None) -> DataFrame:
@@ -78,8 +63,16 @@ def typed_table(records: DataFrame, table: Table) -> DataFrame:
 
 
 def sound_records(archive: Archive, table: Table) -> DataFrame:
-    """Read a single table from ``archive``, passing over its unsound records."""
-    return typed_table(check_records(archive, [table]), table)
+    """Read a single table from ``archive``, passing over its unsound records.
+
+    A line with too few or too many fields for the table cannot be one of its sound records,
+    whatever the labels, so it is dropped at the scan.
+    """
+    text = F.col("line_text")
+    field_count = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("|"))) + 1
+    required = sum(not field.optional for field in table.fields)
+    may_fit = field_count.between(required, len(table.fields))
+    return typed_table(_checked(_laid_out_records(archive, [table], may_fit), [table]), table)
 
 
 def unsound_records(records: DataFrame, *also: str) -> DataFrame:
@@ -104,7 +97,7 @@ def held_groups(archive: Archive) -> DataFrame:
     fields = wire.record_fields(F.col("line_text"), parts_needed)
     group = {name: F.expr(f"nullif(get(fields, {at}), '')") for name, at in positions.items()}
     return (
-        _laid_out_records(archive.in_folder(PLANNING), [PASSTIME])
+        _laid_out_records(archive.in_folder(PLANNING), [PASSTIME], spread=False)
         .withColumn("fields", computed_once(fields))
         .withColumns(group)
         .dropna(subset=GROUP)
@@ -123,13 +116,31 @@ def _by_table(sql: dict[Table, str]) -> Column:
     return F.expr(f"CASE table_name {branches} END")
 
 
-def _laid_out_records(archive: Archive, tables: Sequence[Table] | None) -> DataFrame:
-    """Records with what their labels imply, such as the field ``positions`` of the columns."""
-    blocks = sections.in_blocks(archive.lines())
-    spans = sections.spans(blocks)
-    if tables:
-        spans = spans.where(F.col("table_name").isin([table.section for table in tables]))
+def _checked(records: DataFrame, known: Sequence[Table]) -> DataFrame:
+    matches = {table: f"row_text RLIKE r'{values.row_pattern(table)}'" for table in known}
+    acceptable = F.coalesce(_by_table(matches), F.lit(False)) & F.is_valid_utf8("line_text")
+    sound = F.col("sound")
+    return (
+        _in_column_order(records)
+        .withColumn("sound", computed_once(acceptable))
+        .select(
+            *LINEAGE,
+            "table_name",
+            "row_text",
+            F.when(sound, F.col("table_name")).alias("sound_table"),
+            F.when(~sound, _shape_fault()).alias("shape_fault"),
+            F.when(~sound, F.col("line_text")).alias("line_text"),
+        )
+    )
+
 
+def _laid_out_records(
+    archive: Archive,
+    tables: Sequence[Table] | None,
+    wanted: Column | None = None,
+    spread: bool = True,
+) -> DataFrame:
+    """Records with what their labels imply, such as the field ``positions`` of the columns."""
     labels, expected = F.col("labels"), F.col("expected")
     known_and_distinct = F.size(F.array_intersect(labels, expected)) == F.size(labels)
     layout = {
@@ -142,13 +153,14 @@ def _laid_out_records(archive: Archive, tables: Sequence[Table] | None) -> DataF
             expected, lambda column: F.array_position(labels, column).cast("int") - 1
         ),
     }
-    layouts = (
-        spans.withColumn("labels", wire.column_names(F.col("label_text")))
-        .withColumn("expected", expected_labels())
-        .withColumns(layout)
-        .join(archive.files.select("delivery_id", "folder", "file_name"), "delivery_id")
-    )
-    return sections.records_in(blocks, layouts)
+
+    def lay_out(spans: DataFrame) -> DataFrame:
+        if tables:
+            spans = spans.where(F.col("table_name").isin([table.section for table in tables]))
+        named = {"labels": wire.column_names(F.col("label_text")), "expected": expected_labels()}
+        return spans.withColumns(named).withColumns(layout)
+
+    return sections.described_records(archive, lay_out, wanted, spread)
 
 
 def _in_column_order(records: DataFrame) -> DataFrame:

@@ -1,17 +1,56 @@
 """Finding the table and labels that apply to each line of a delivery.
 
-A record belongs to the nearest section and label lines above it. Sorting whole files to find
-those would put a national delivery into one task, so files are cut into blocks instead. The marker
+A record belongs to the nearest section and label lines above it. Gzip files are read in order, so
+their lines arrive with those two attached. In a table of lines, sorting whole files to find them
+would put a national delivery into one task, so files are cut into blocks instead. The marker
 lines divide each block into spans. Only the spans at the edges of the blocks are ordered per file,
 to hand the open section on, and all spans are then joined back to their blocks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from transitloom.functions import wire
 from transitloom.operators.archive.headers import delivery_headers
-from transitloom.sources.archive import Archive
+from transitloom.sources.archive import Archive, FolderArchive
+
+FILE_COLUMNS = ["delivery_id", "folder", "file_name"]
+
+
+def described_records(
+    archive: Archive,
+    describe: Callable[[DataFrame], DataFrame],
+    wanted: Column | None = None,
+    spread: bool = True,
+) -> DataFrame:
+    """Records as ``line_no`` and ``line_text``, with the ``FILE_COLUMNS`` and those of their span.
+
+    Args:
+        describe: filters spans by ``table_name`` and ``label_text``, and adds what follows from
+            them. This is done once per span instead of once per record.
+        wanted: a condition on ``line_text`` that spares other lines of a table their shuffle.
+        spread: deal the chosen spans of gzip files over the cluster. That pays if much work per
+            record follows; otherwise the records stay in the task that read them.
+    """
+    text = F.col("line_text")
+    wanted = F.lit(True) if wanted is None else wanted
+    if not isinstance(archive, FolderArchive):
+        blocks = in_blocks(archive.lines().where(wanted | _is_marker(text)))
+        chosen = describe(spans(blocks)).join(archive.files.select(FILE_COLUMNS), "delivery_id")
+        return records_in(blocks, chosen)
+
+    chosen = describe(archive.spans_with(*FILE_COLUMNS).withColumns(_table_and_labels()))
+    if spread:
+        chosen = chosen.repartition("delivery_id", wire.block_of(F.col("first_line")))
+    line = {"line_no": F.col("first_line") + F.col("pos"), "line_text": F.col("col").cast("string")}
+    return (
+        chosen.select("*", F.posexplode("lines"))
+        .withColumns(line)
+        .where(wire.is_record(text) & wanted)
+        .drop("first_line", "section_line", "latest_marker", "lines", "pos", "col")
+    )
 
 
 def in_blocks(lines: DataFrame) -> DataFrame:
@@ -41,16 +80,13 @@ def spans(blocks: DataFrame) -> DataFrame:
         F.when(_is_marker(text), text).alias("marker"),
     ).distinct()
 
-    latest_marker = F.col("latest_marker")
-    label_text = F.when(wire.gives_labels(latest_marker), wire.after_mark(latest_marker))
     return _with_markers_in_force(outline).select(
         "delivery_id",
         "block",
         "marker",
         (F.col("starts_at") + marker.isNotNull().cast("int")).alias("first_line"),
         F.least(F.col("next_start") - 1, block_start + (wire.BLOCK_LINES - 1)).alias("last_line"),
-        F.substring_index(wire.after_mark(F.col("section_line")), "|", 1).alias("table_name"),
-        label_text.alias("label_text"),
+        *(value.alias(name) for name, value in _table_and_labels().items()),
     )
 
 
@@ -70,8 +106,7 @@ def label_lines(archive: Archive) -> DataFrame:
     """Every label line, as ``(delivery_id, table_name, label_text)``."""
     markers = in_blocks(archive.lines().where(_is_marker(F.col("line_text"))))
     labelled = spans(markers).where(wire.gives_labels(F.col("marker")))
-    of_files = labelled.join(archive.files, "delivery_id", "semi")
-    return of_files.select("delivery_id", "table_name", "label_text")
+    return labelled.select("delivery_id", "table_name", "label_text")
 
 
 def section_records(archive: Archive) -> DataFrame:
@@ -89,6 +124,14 @@ def section_records(archive: Archive) -> DataFrame:
     )
 
 
+def _table_and_labels() -> dict[str, Column]:
+    latest_marker = F.col("latest_marker")
+    return {
+        "table_name": F.substring_index(wire.after_mark(F.col("section_line")), "|", 1),
+        "label_text": F.when(wire.gives_labels(latest_marker), wire.after_mark(latest_marker)),
+    }
+
+
 def _with_markers_in_force(outline: DataFrame) -> DataFrame:
     """Add the nearest ``section_line`` and ``latest_marker`` at or above each row."""
     marker = F.col("marker")

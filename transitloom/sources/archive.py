@@ -3,13 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from transitloom.functions import wire
+from transitloom.functions.barriers import splittable
 from transitloom.session import one_task_each, task_count
 from transitloom.sources import file_tasks, storage
 from transitloom.sources.scratch import materialize
@@ -21,9 +23,6 @@ TYPE_PREFIX = "timetable_"
 FILES_SCHEMA = "delivery_id bigint, folder string, file_name string, landed_at timestamp_ntz"
 LINES_SCHEMA = "delivery_id bigint, line_no bigint, line_text string"
 
-# So many ids make a hash table of about 150 MB.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Archive(ABC):
@@ -39,11 +38,7 @@ class Archive(ABC):
 
     @abstractmethod
     def lines(self) -> DataFrame:
-        """Every line of every file, as in ``LINES_SCHEMA``. Line numbers may have gaps.
-
-        Lines of other files come along where removing them would take a shuffle of its own. Callers
-        first reduce the lines, and then join what is left with ``files``.
-        """
+        """Every line of every file, as in ``LINES_SCHEMA``. Line numbers may have gaps."""
 
     @abstractmethod
     def header_lines(self) -> DataFrame:
@@ -88,10 +83,7 @@ class TableArchive(Archive):
         )
 
     def lines(self) -> DataFrame:
-        ids = self.files.select("delivery_id")
-        if ids.count() > MAX_BROADCAST_IDS:
-            return self.all_lines
-        return self.all_lines.join(F.broadcast(ids), "delivery_id", "semi")
+        return splittable(self.all_lines.join(self.files, "delivery_id", "semi"))
 
     def header_lines(self) -> DataFrame:
         first_lines = self.all_lines.groupBy("delivery_id").agg(F.min("line_no").alias("line_no"))
@@ -153,6 +145,23 @@ class FolderArchive(Archive):
             .select(*file_columns, "line_no", F.col("line_bytes").cast("string").alias("line_text"))
         )
 
+    def spans_with(self, *file_columns: str) -> DataFrame:
+        """Every line, in arrays of ``lines`` that lie under the same two marker lines.
+
+        The task that inflates a file sees it in order, so this takes no shuffle. See
+        ``file_tasks.read_spans`` for the columns.
+        """
+        read = partial(
+            file_tasks.read_spans,
+            section_mark=wire.SECTION_MARK,
+            label_mark=wire.LABEL_MARK,
+            max_lines=wire.BLOCK_LINES,
+        )
+        schema = f"{self.files.select(*file_columns).schema.toDDL()}, {file_tasks.SPAN_SCHEMA}"
+        spans = self._spread_files().select(*file_columns, "path").mapInArrow(read, schema)
+        markers = ("section_line", "latest_marker")
+        return spans.withColumns({name: F.col(name).cast("string") for name in markers})
+
     def header_lines(self) -> DataFrame:
         files = self._measure(file_tasks.add_first_line, StructField("first_line", BinaryType()))
         first_line = F.col("first_line").cast("string")
@@ -164,6 +173,11 @@ class FolderArchive(Archive):
         counted = self._measure(file_tasks.add_line_count, StructField("line_count", LongType()))
         return replace(self, files=counted)
 
+    def with_faults(self) -> Self:
+        """The same deliveries, with a ``fault`` in ``files`` for each that is not complete gzip."""
+        checked = self._measure(file_tasks.add_fault, StructField("fault", StringType()))
+        return replace(self, files=checked)
+
     def _measure(self, task: Callable, added: StructField) -> DataFrame:
         return self._spread_files().mapInArrow(task, StructType([*self.files.schema, added]))
 

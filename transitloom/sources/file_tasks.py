@@ -1,8 +1,8 @@
 """The file access that Spark tasks perform themselves, batch by batch in Arrow.
 
 Spark's text source cannot number lines, stop after a header, take its list of files from a
-DataFrame or write a file under a given name. These functions do only that; all interpretation
-of the lines happens in DataFrame expressions. No file is ever held in memory whole.
+DataFrame, remember an earlier line or write a file under a given name. These functions do only
+that; fields are parsed in DataFrame expressions. No file is ever held in memory whole.
 """
 
 import gzip
@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 LISTING_SCHEMA = "folder string, file_name string, path string, modified_micros bigint"
+SPAN_SCHEMA = "first_line bigint, section_line binary, latest_marker binary, lines array<binary>"
 
 _CHUNK_BYTES = 4 << 20
 _FILES_PER_BATCH = 10_000
@@ -37,6 +38,10 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
+class DamagedFile(OSError):
+    """A file is not a complete gzip stream."""
+
+
 def list_files(batches: Batches) -> Batches:
     """For rows of ``(folder, path)``, list the ``.gz`` files directly in each path."""
     for row in _rows(batches):
@@ -65,6 +70,43 @@ def read_lines(batches: Batches) -> Batches:
             next_line += len(lines)
 
 
+def read_spans(batches: Batches, section_mark: str, label_mark: str, max_lines: int) -> Batches:
+    """Replace each row's ``path`` by the file's ``lines``, in runs of at most ``max_lines``.
+
+    Every line with either mark starts a run. A run comes with the number of its ``first_line``, and
+    with the ``section_line`` and the ``latest_marker`` of either kind that are in force for it.
+    """
+    for row in _rows(batches):
+        next_line, section, marker = 1, None, None
+        for lines in _line_chunks(row.pop("path")):
+            marked = pc.or_(pc.starts_with(lines, section_mark), pc.starts_with(lines, label_mark))
+            markers = set(pc.indices_nonzero(marked).to_pylist())
+            starts, in_force = sorted(markers.union(range(0, len(lines), max_lines))), []
+            for start in starts:
+                if start in markers:
+                    marker = lines[start].as_py()
+                    section = marker if marker.startswith(section_mark.encode()) else section
+                in_force.append((section, marker))
+            sections, latest = zip(*in_force, strict=True)
+            yield pa.record_batch(
+                {
+                    **{name: pa.repeat(value, len(starts)) for name, value in row.items()},
+                    "first_line": [next_line + start for start in starts],
+                    "section_line": pa.array(sections, pa.binary()),
+                    "latest_marker": pa.array(latest, pa.binary()),
+                    "lines": pa.ListArray.from_arrays([*starts, len(lines)], lines),
+                }
+            )
+            next_line += len(lines)
+
+
+def add_fault(batches: Batches) -> Batches:
+    """Append ``fault`` to rows with a ``path``: why it cannot be inflated, or null if it can."""
+    for batch in batches:
+        faults = [_fault(path) for path in batch["path"].to_pylist()]
+        yield batch.append_column("fault", pa.array(faults, pa.string()))
+
+
 def add_first_line(batches: Batches) -> Batches:
     """Append ``first_line`` to rows with a ``path``, without inflating the rest of the file."""
     for batch in batches:
@@ -115,6 +157,15 @@ def _rows(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def _fault(uri: str) -> str | None:
+    try:
+        with _inflated(uri) as source:
+            source.seek(0, io.SEEK_END)
+    except DamagedFile as error:
+        return str(error)
+    return None
+
+
 def _first_line(uri: str) -> bytes:
     with _inflated(uri) as source:
         return _without_line_ends(source.readline())
@@ -139,7 +190,7 @@ def _inflated(uri: str) -> Iterator[gzip.GzipFile]:
         with files.open_input_stream(path, compression=None) as raw, gzip.open(raw) as source:
             yield source
     except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        raise OSError(f"{uri} is not a complete gzip file: {error}") from error
+        raise DamagedFile(f"{uri} is not a complete gzip file: {error}") from error
 
 
 @contextmanager
