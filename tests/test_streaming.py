@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.rows import rows_of
 from tests.support.small_archive import AS_OF, calendar, call, deliver, planning
-from transitloom.plans.indexes import PlanningIndex
+from transitloom.plans.indexes import PlanningIndex, index_planning
 from transitloom.schema import PASSTIME
 from transitloom.streaming import monitors, tables
-from transitloom.streaming.deliveries import DeliveryStream
+from transitloom.streaming.deliveries import DeliveryStream, FolderWatch
 
 EARLY = {
     "calendar/c1.gz": calendar("2024-01-24T06:00:00", "GVB|10|2024-02-01"),
@@ -36,10 +36,10 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
     target_dir, start = f"{tmp_path}/target", DeliveryStream.start
 
     def land(files, landed_at):
-        folders = deliver(tmp_path, files)
+        calendar_dir, planning_dir = deliver(tmp_path, files)
         for name in files:
             os.utime(tmp_path / name, (landed_at, landed_at))
-        return DeliveryStream.from_folders(spark, *folders)
+        return FolderWatch(spark, f"{tmp_path}/log", [calendar_dir], [planning_dir]).stream()
 
     def start_doomed(stream, rows, sink, *options):
         def store_and_crash(batch, batch_id):
@@ -120,3 +120,47 @@ def test_a_late_calendar_joins_periods_that_are_exactly_72_hours_away(spark, run
         ("town", datetime(2024, 1, 28, 5), datetime(2024, 1, 31, 5), 1, 1),
         ("town", datetime(2024, 1, 31, 5, 0, 1), datetime(2024, 2, 3, 5, 0, 1), 1, None),
     ]
+
+
+def test_the_volume_monitor_stores_only_the_windows_that_changed(spark, run_with_a_crash):
+    second_wave = spark.read.parquet(f"{run_with_a_crash(monitors.watch_volume)}/rows/batch_no=2")
+    days = [start.day for (start,) in rows_of(second_wave, "window_start")]
+    assert days == [27, 30, 30, 31]
+
+
+def test_stream_and_batch_index_see_the_same_odd_names(spark, tmp_path):
+    names = ["a[1].gz", "_b.gz", ".c.gz"]
+    files = {f"planning/{name}": planning(call(10, 1)) for name in names}
+    folders = [deliver(tmp_path, files).planning_dir]
+    watch = FolderWatch(spark, f"{tmp_path}/log", [], folders, files_per_batch=2)
+    tables.index_planning(watch.stream(), f"{tmp_path}/stream").awaitTermination()
+    streamed = PlanningIndex(spark, f"{tmp_path}/stream").entries().drop("run_no")
+    at_once = index_planning(spark, folders, f"{tmp_path}/batch").drop("run_no")
+    assert rows_of(streamed) == rows_of(at_once)
+    assert streamed.count() == len(names)
+
+
+def test_a_cut_off_file_is_quarantined_until_it_is_replaced(spark, tmp_path):
+    def indexed():
+        watch.look()
+        query.processAllAvailable()
+        return rows_of(PlanningIndex(spark, f"{tmp_path}/index").entries(), "file_name")
+
+    lines = planning(call(10, 1))
+    folder = deliver(tmp_path, {"planning/a.gz": lines}).planning_dir
+    # Deliberately cut off, like an interrupted download.
+    os.truncate(f"{folder}/a.gz", 40)
+    watch = FolderWatch(spark, f"{tmp_path}/log", [], [folder])
+    query = tables.index_planning(watch.stream("100 milliseconds"), f"{tmp_path}/index")
+    try:
+        deliver(tmp_path, {"planning/b.gz": lines})
+        assert indexed() == [("b.gz",)]
+        [(name, fault)] = rows_of(watch.quarantined(), "file_name", "fault")
+        assert name == "a.gz"
+        assert "not a complete gzip file" in fault
+
+        deliver(tmp_path, {"planning/a.gz": lines})
+        assert indexed() == [("a.gz",), ("b.gz",)]
+        assert watch.quarantined().isEmpty()
+    finally:
+        query.stop()

@@ -8,7 +8,7 @@ from transitloom.schema import GROUP
 from transitloom.sources.archive import CALENDAR, PLANNING, Archive, TableArchive
 from transitloom.sources.scratch import scratch_path
 from transitloom.streaming import monitors, tables
-from transitloom.streaming.deliveries import DeliveryStream
+from transitloom.streaming.deliveries import DeliveryStream, FolderWatch
 
 _REPLAY_BATCHES = 3
 
@@ -18,9 +18,9 @@ def stream_planning_index(spark: SparkSession, data_dir: str) -> DataFrame:
     planning = TableArchive.read(spark, data_dir).in_folder(PLANNING)
     folders = download_folders(planning)
     files_per_batch = planning.files.count() // _REPLAY_BATCHES + 1
-    stream = DeliveryStream.from_folders(spark, None, folders.planning_dir, files_per_batch)
-    index_dir = scratch_path(spark, "indexes")
-    tables.index_planning(stream, index_dir).awaitTermination()
+    log_dir, index_dir = scratch_path(spark, "landings"), scratch_path(spark, "indexes")
+    watch = FolderWatch(spark, log_dir, [], [folders.planning_dir], files_per_batch)
+    tables.index_planning(watch.stream(), index_dir).awaitTermination()
     return PlanningIndex(spark, index_dir).entries().select(*GROUP, "file_name", "passtime_records")
 
 

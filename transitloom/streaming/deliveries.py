@@ -4,7 +4,9 @@ What streams is one row per landed file. Each micro-batch then opens just those
 batch operators, so a file is always handled whole, in whatever order and batch it arrives.
 """
 
-from collections.abc import Callable
+import logging
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from transitloom.operators.common.keys import stack
-from transitloom.sources.archive import CALENDAR, PLANNING, TYPE_PREFIX, Archive, FolderArchive
+from transitloom.sources.archive import TYPE_PREFIX, Archive, FolderArchive
 from transitloom.sources.restore import write_files
-from transitloom.sources.scratch import scratch_scope
-from transitloom.sources.storage import child, qualify
+from transitloom.sources.scratch import materialize, scratch_scope
+from transitloom.sources.storage import child, make_folder
+
+logger = logging.getLogger(__name__)
 
 LANDING_SCHEMA = "folder string, file_name string, path string, landed_at timestamp_ntz"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LOG_SCHEMA = f"{LANDING_SCHEMA}, fault string"
 
 # By default Spark ignores files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -40,20 +43,6 @@ class DeliveryStream:
     interval: str | None = None
     type_prefix: str = TYPE_PREFIX
 
-    @classmethod
-    def from_folders(
-        cls,
-        spark: SparkSession,
-        calendar_dir: str | None = None,
-        planning_dir: str | None = None,
-        files_per_batch: int = 10_000,
-    ) -> Self:
-        """Discover ``.gz`` files as they are moved into the folders, complete."""
-        watched = [(CALENDAR, calendar_dir), (PLANNING, planning_dir)]
-        return cls(
-            stack(_watch(spark, folder, path, files_per_batch) for folder, path in watched if path)
-        )
-
     @classmethod
     def from_landing_log(cls, spark: SparkSession, log_dir: str, files_per_batch: int = 1) -> Self:
         """Follow a folder of Parquet files in which a downloader notes what it has fetched."""
@@ -83,8 +72,7 @@ class DeliveryStream:
         """Call ``handle`` with each batch of files and its number from 1; after a stop, again."""
 
         def open_batch(landed: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
-                handle(FolderArchive.of_listing(landed, self.type_prefix), batch_id + 1)
+            handle(FolderArchive.of_listing(landed, self.type_prefix), batch_id + 1)
 
         return self.start(self.files, open_batch, target_dir)
 
@@ -96,9 +84,14 @@ class DeliveryStream:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Start a query whose progress is kept beside its output, so the two stay together."""
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                sink(batch, batch_id)
+
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(sink)
+            rows.writeStream.foreachBatch(run_batch)
             .outputMode(output_mode)
             .option("checkpointLocation", child(target_dir, "_checkpoint"))
             .trigger(**pace)
@@ -106,22 +99,55 @@ class DeliveryStream:
         )
 
 
+@dataclass(frozen=True)
+class FolderWatch:
+    """Turns download folders into a stream, by noting their new files in the log at ``log_dir``.
+
+    It lists the folders as the batch jobs do. Spark's own file source would pass over names that
+    start with ``_`` or ``.``, and would retry a cut-off file for ever.
+    """
+
+    spark: SparkSession
+    log_dir: str
+    calendar_dirs: Sequence[str] = ()
+    planning_dirs: Sequence[str] = ()
+    files_per_batch: int = 10_000
+
+    def look(self) -> None:
+        """Note the files that have landed since the last look; a running stream picks them up.
+
+        A file that is not complete gzip is quarantined, and tried again once it has been replaced.
+        """
+        log, fault = self._log(), F.col("fault")
+        with scratch_scope(self.spark):
+            present = FolderArchive.scan(self.spark, self.calendar_dirs, self.planning_dirs).files
+            unseen = present.join(log.where(fault.isNull()), "path", "anti")
+            untried = FolderArchive(unseen.join(log, ["path", "landed_at"], "anti"))
+            landed = materialize(untried.with_faults().files.select(log.columns))
+            files, damaged = landed.select(F.count("*"), F.count(fault)).first()
+            if damaged:
+                logger.warning("Quarantined %d damaged files in %s", damaged, self.log_dir)
+            if batches := math.ceil(files / self.files_per_batch):
+                in_order = landed.repartitionByRange(batches, "landed_at", "path")
+                in_order.write.parquet(self.log_dir, mode="append")
+
+    def stream(self, interval: str | None = None, type_prefix: str = TYPE_PREFIX) -> DeliveryStream:
+        """Take a look, and return the stream of all sound files that this or a later one finds."""
+        self.look()
+        noted = _reader(self.spark, _LOG_SCHEMA, 1).parquet(self.log_dir)
+        return DeliveryStream(noted.where("fault IS NULL").drop("fault"), interval, type_prefix)
+
+    def quarantined(self) -> DataFrame:
+        """The files that have never been readable, with the ``fault`` of each attempt."""
+        log = self._log()
+        return log.join(log.where("fault IS NULL").select("path"), "path", "anti")
+
+    def _log(self) -> DataFrame:
+        make_folder(self.spark, self.log_dir)
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_dir)
+
+
 def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
     )
-
-
-def _watch(spark: SparkSession, folder: str, path: str, files_per_batch: int) -> DataFrame:
-    # Without recursive lookup, a name like "a[1].gz" makes Spark repeat the rest of its batch.
-    found = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).load(
-        path, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True
-    )
-    name = F.substring_index("path", "/", -1)
-    directly_inside = F.col("path") == F.concat_ws("/", F.lit(qualify(spark, path)), name)
-    return found.where(directly_inside).select(
-        F.lit(folder).alias("folder"),
-        name.alias("file_name"),
-        "path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-    )

@@ -14,7 +14,7 @@ from transitloom.operators.archive.records import held_groups, sound_records
 from transitloom.operators.archive.selection import calendar_files
 from transitloom.schema import GROUP, SERVICE_GROUP, VALIDITY
 from transitloom.sources.archive import CALENDAR, PLANNING, FolderArchive
-from transitloom.sources.incremental import BatchTable, KeyedTable
+from transitloom.sources.incremental import KeyedTable
 from transitloom.sources.scratch import materialize
 from transitloom.streaming.deliveries import DeliveryStream
 
@@ -45,12 +45,15 @@ def watch_volume(
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
     )
-    return _store_editions(stream, windows, BatchTable(stream.spark, target_dir, _WINDOWS_SCHEMA))
+    table = _windows_table(stream.spark, target_dir)
+    return stream.start(
+        windows, lambda changed, _: table.upsert(materialize(changed)), target_dir, "update"
+    )
 
 
 def delivery_windows(spark: SparkSession, target_dir: str) -> DataFrame:
     """The latest counts of ``watch_volume``."""
-    return _latest_edition(BatchTable(spark, target_dir, _WINDOWS_SCHEMA))
+    return _windows_table(spark, target_dir).read()
 
 
 def watch_freshness(stream: DeliveryStream, target_dir: str) -> StreamingQuery:
@@ -66,14 +69,22 @@ def watch_freshness(stream: DeliveryStream, target_dir: str) -> StreamingQuery:
             "calendars",
         )
     )
-    return _store_editions(stream, periods, BatchTable(stream.spark, target_dir, _PERIODS_SCHEMA))
+    table = _periods_table(stream.spark, target_dir)
+
+    def store_changes(batch: DataFrame, _: int) -> None:
+        current = materialize(batch)
+        changed = materialize(current.subtract(table.read()).select("subscription").distinct())
+        table.replace(changed, current.join(changed, "subscription", "semi"))
+
+    # Session windows have no update mode, so the sink finds the subscriptions that changed.
+    return stream.start(periods, store_changes, target_dir, "complete")
 
 
 def calendar_silences(spark: SparkSession, target_dir: str) -> DataFrame:
     """The periods of ``watch_freshness``, each with the silence that followed it."""
     in_order = Window.partitionBy("subscription").orderBy("fresh_from")
     silence = seconds_between(F.col("fresh_until"), F.lead("fresh_from").over(in_order))
-    periods = _latest_edition(BatchTable(spark, target_dir, _PERIODS_SCHEMA))
+    periods = _periods_table(spark, target_dir).read()
     return periods.withColumn("silence_seconds", silence)
 
 
@@ -116,6 +127,15 @@ def planning_waits(spark: SparkSession, target_dir: str) -> DataFrame:
     return groups.withColumns({"status": status, "wait_seconds": wait})
 
 
+def _windows_table(spark: SparkSession, target_dir: str) -> KeyedTable:
+    key_schema = "folder string, window_start timestamp_ntz"
+    return KeyedTable(spark, target_dir, _WINDOWS_SCHEMA, ["folder", "window_start"], key_schema)
+
+
+def _periods_table(spark: SparkSession, target_dir: str) -> KeyedTable:
+    return KeyedTable(spark, target_dir, _PERIODS_SCHEMA, ["subscription"], "subscription string")
+
+
 def _waits_table(spark: SparkSession, target_dir: str) -> KeyedTable:
     return KeyedTable(spark, target_dir, _WAITS_SCHEMA, GROUP, SERVICE_GROUP.ddl)
 
@@ -123,15 +143,3 @@ def _waits_table(spark: SparkSession, target_dir: str) -> KeyedTable:
 def _with_creation_time(headers: DataFrame) -> DataFrame:
     created_at = local_timestamp(F.col("created"))
     return headers.withColumn("created_at", created_at).dropna(subset="created_at")
-
-
-def _store_editions(stream: DeliveryStream, totals: DataFrame, table: BatchTable) -> StreamingQuery:
-    """After each batch, store the whole aggregate as a new edition."""
-    return stream.start(
-        totals, lambda rows, batch_id: table.write(rows, batch_id + 1), table.path, "complete"
-    )
-
-
-def _latest_edition(table: BatchTable) -> DataFrame:
-    editions = range(1, table.last_batch() + 1)
-    return table.read(editions[-1:]).drop(table.batch_column)
