@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +27,9 @@ INPUT_SCHEMAS = {
 
 
 def sample_folder(scale: str) -> Path:
-    """One of the sample data sets under ``TEST_DATA_DIR``."""
+    """One of the sample data sets under ``TEST_DATA_DIR``; without that, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of the sample data sets.")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 

@@ -2,8 +2,11 @@
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from transitloom.schema import TABLES, Kind, Table
 from transitloom.sources.timetable import Timetable
@@ -25,11 +28,18 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e
     assert sorted(actual, key=_sort_key) == close_enough
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A table of ``rows``. Going through Arrow spares every job on it a round of Python tasks."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema), ddl)
+
+
 def table_of(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
     """A table from partial rows; required columns that a row leaves out get a filler."""
     fillers = {field.name: _FILLERS.get(field.kind) for field in table.fields if not field.optional}
     filled = [tuple((fillers | row).get(name) for name in table.columns) for row in rows]
-    return spark.createDataFrame(filled, table.ddl)
+    return frame_of(spark, filled, table.ddl)
 
 
 def timetable_of(spark: SparkSession, rows: dict[Table, list[dict]]) -> Timetable:

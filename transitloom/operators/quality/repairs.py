@@ -3,55 +3,81 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitloom.functions.barriers import splittable
 from transitloom.functions.geo import grid_distance
 from transitloom.operators.timetable.journeys import along_journey, placed_visits
 from transitloom.schema import CALL_ORDER
+from transitloom.sources.scratch import iterate, materialize
 from transitloom.sources.timetable import Timetable
 
 _UNKNOWN_HOP_METRES = 500
+_UNKNOWN_METRES_PER_SECOND = 8
+_HOP = ["previous_stop", "stop_id"]
+_VERDICT = "struct<finding: string, neighbours: bigint, position: struct<x: int, y: int>>"
 
 
 def estimated_times(timetable: Timetable) -> DataFrame:
     """Each visit with an unreadable time, with a proposed ``arr`` and ``dep`` and the ``method``.
 
     A visit's other time is ``copied`` if that is readable. Otherwise the time is ``interpolated``
-    by distance between the nearest timed visits, or stays ``unknown`` at either end of a journey.
+    by distance between the nearest timed visits. At either end of a journey it is ``extrapolated``
+    from the nearest one, by the median run time of each hop on other journeys, or else by its
+    length, and never to before midnight. Only a journey without any time stays ``unknown``.
     """
     order = along_journey()
     x, y, arr, dep = (F.col(name) for name in ("x", "y", "arr", "dep"))
     hop = F.ceil(grid_distance(x, y, F.lag(x).over(order), F.lag(y).over(order)))
-    step = F.greatest(F.coalesce(hop, F.lit(_UNKNOWN_HOP_METRES)), F.lit(1))
+    visited = materialize(
+        placed_visits(timetable).select(
+            "trip_id",
+            *CALL_ORDER,
+            "stop_id",
+            arr,
+            dep,
+            F.lag("stop_id").over(order).alias("previous_stop"),
+            (arr - F.lag(dep).over(order)).alias("run_time"),
+            F.greatest(F.coalesce(hop, F.lit(_UNKNOWN_HOP_METRES)), F.lit(1)).alias("step"),
+        )
+    )
+    usual_times = visited.where(F.col("run_time") >= 0).groupBy(_HOP)
+    usual_times = usual_times.agg(F.median("run_time").alias("usual"))
+    usual = F.floor(F.coalesce("usual", F.col("step") / _UNKNOWN_METRES_PER_SECOND))
 
     def anchor(time: Column) -> Column:
-        return F.when(time.isNotNull(), F.struct(time.alias("time"), "metres"))
+        return F.when(time.isNotNull(), F.struct(time.alias("time"), "metres", "seconds"))
+
+    def continued_from(side: str) -> Column:
+        return F.col(f"{side}.time") + F.col("seconds") - F.col(f"{side}.seconds")
 
     upstream = order.rowsBetween(Window.unboundedPreceding, -1)
     downstream = order.rowsBetween(1, Window.unboundedFollowing)
     before = F.last(anchor(F.coalesce(dep, arr)), ignorenulls=True).over(upstream)
     after = F.first(anchor(F.coalesce(arr, dep)), ignorenulls=True).over(downstream)
     between = F.expr(
-        "int(before.time + (after.time - before.time) * (metres - before.metres)"
-        " DIV (after.metres - before.metres))"
+        "before.time + (after.time - before.time) * (metres - before.metres)"
+        " DIV (after.metres - before.metres)"
     )
+    beyond = F.coalesce(continued_from("before"), continued_from("after"))
+    estimate = F.coalesce(between, F.when(beyond < 0, 0).otherwise(beyond)).cast("int")
     method = (
         F.when(F.coalesce(arr, dep).isNotNull(), "copied")
         .when(between.isNotNull(), "interpolated")
+        .when(beyond.isNotNull(), "extrapolated")
         .otherwise("unknown")
     )
 
-    visited = placed_visits(timetable)
     unreadable = arr.isNull() | dep.isNull()
     return (
         visited.join(visited.where(unreadable).select("trip_id").distinct(), "trip_id", "semi")
-        .withColumn("step", step)
-        .withColumn("metres", F.sum("step").over(order))
+        .join(splittable(usual_times), _HOP, "left")
+        .withColumns({"metres": F.sum("step").over(order), "seconds": F.sum(usual).over(order)})
         .withColumns({"before": before, "after": after})
         .where(unreadable)
         .select(
             "trip_id",
             *CALL_ORDER,
-            F.coalesce(arr, dep, between).alias("arr"),
-            F.coalesce(dep, arr, between).alias("dep"),
+            F.coalesce(arr, dep, estimate).alias("arr"),
+            F.coalesce(dep, arr, estimate).alias("dep"),
             method.alias("method"),
         )
     )
@@ -60,27 +86,85 @@ def estimated_times(timetable: Timetable) -> DataFrame:
 def estimated_positions(timetable: Timetable, max_metres: int = 20_000) -> DataFrame:
     """Served stops that are ``unlocated``, ``swapped`` or ``remote``, with a proposed position.
 
-    A located stop is suspect if it has two or more neighbours on its journeys and all lie beyond
-    ``max_metres``. The proposal is the middle of those neighbours, unless swapping its axes helps.
+    A stop is in doubt if it has no position, or if all its located neighbours along journeys lie
+    beyond ``max_metres``. Only settled ``neighbours`` then get a say. First they clear the stops
+    that lie near one of them after all, as stored or with the axes swapped. The others move to
+    the median of theirs, or to the neighbour nearest that if it is out of range of all. A settled
+    stop helps its own neighbours in turn, and one that nothing reaches has no proposal.
     """
-    x, y, near_x, near_y = (F.col(name) for name in ("x", "y", "near.x", "near.y"))
-    visit = F.struct("stop_id", x, y)
+    point, near = F.col("point"), F.col("near")
+    visit = F.struct("stop_id", "x", "y")
     adjacent = F.array(F.lag(visit).over(along_journey()), F.lead(visit).over(along_journey()))
-    suspect = (F.min(grid_distance(x, y, near_x, near_y)) > max_metres) & (F.count("*") > 1)
-    swapped = suspect & (F.min(grid_distance(y, x, near_x, near_y)) <= max_metres)
-    fault = F.when(x.isNull(), "unlocated").when(swapped, "swapped").when(suspect, "remote")
-    return (
+    links = materialize(
         placed_visits(timetable)
-        .withColumn("adjacent", adjacent)
-        .select("stop_id", x, y, F.explode("adjacent").alias("near"))
-        .where(near_x.isNotNull() & (F.col("near.stop_id") != F.col("stop_id")))
+        .select(visit.alias("point"), adjacent.alias("adjacent"))
+        .select(point, F.explode("adjacent").alias("near"))
+        .withColumn("near", F.when(near["stop_id"] != point["stop_id"], near))
         .distinct()
-        .groupBy("stop_id", x, y)
-        .agg(
-            fault.alias("fault"),
-            F.count("*").alias("neighbours"),
-            F.when(swapped, y).otherwise(F.avg(near_x).cast("int")).alias("proposed_x"),
-            F.when(swapped, x).otherwise(F.avg(near_y).cast("int")).alias("proposed_y"),
+    )
+    is_far = F.min(_metres(point, near)) > max_metres
+    doubtful = links.groupBy("point").agg(is_far.alias("is_far"))
+    state = materialize(
+        doubtful.where(point["x"].isNull() | F.col("is_far")).select(
+            point, F.lit(None).cast(_VERDICT).alias("verdict")
         )
-        .dropna(subset="fault")
     )
+    links = materialize(links.join(state, "point", "semi"))
+    for may_move in (False, True):
+        state = _settle(state, links, max_metres, may_move)
+
+    otherwise = F.when(point["x"].isNull(), "unlocated").otherwise("remote")
+    return state.select(
+        "point.*",
+        F.coalesce("verdict.finding", otherwise).alias("fault"),
+        F.coalesce("verdict.neighbours", F.lit(0)).alias("neighbours"),
+        F.col("verdict.position.x").alias("proposed_x"),
+        F.col("verdict.position.y").alias("proposed_y"),
+    ).where(F.col("fault") != "sound")
+
+
+def _settle(state: DataFrame, links: DataFrame, max_metres: int, may_move: bool) -> DataFrame:
+    """Give stops in doubt a ``verdict``, pass after pass, for as long as any gets one."""
+    point, at, median = F.col("point"), F.col("at"), F.col("median")
+    stored, swapped = _position(point["x"], point["y"]), _position(point["y"], point["x"])
+
+    def in_range(position: Column) -> Column:
+        return F.min(_metres(position, at)) <= max_metres
+
+    def found(finding: str | None, position: Column) -> Column:
+        return F.struct(F.lit(finding), F.count("*"), position).cast(_VERDICT)
+
+    verdict = F.when(in_range(stored), found("sound", stored))
+    verdict = verdict.when(in_range(swapped), found("swapped", swapped))
+    if may_move:
+        nearest = F.min(F.struct(_metres(median, at), at))["at"]
+        verdict = verdict.otherwise(found(None, F.when(in_range(median), median).otherwise(nearest)))
+
+    def one_pass(stops: DataFrame) -> DataFrame:
+        others = stops.select(point.alias("near"), "verdict", F.lit(True).alias("was_doubted"))
+        as_stored = _position(F.col("near.x"), F.col("near.y"))
+        trusted = F.when(F.col("was_doubted"), F.col("verdict.position")).otherwise(as_stored)
+        witnesses = (
+            links.join(stops.where(F.col("verdict").isNull()), "point", "semi")
+            .join(others, "near", "left")
+            .select(point, trusted.alias("at"))
+            .where(at["x"].isNotNull())
+        )
+        middle = _position(*(F.median(at[axis]).cast("int") for axis in "xy"))
+        medians = splittable(witnesses.groupBy("point").agg(middle.alias("median")))
+        judged = witnesses.join(medians, "point").groupBy(point, median).agg(verdict.alias("new"))
+        return stops.join(judged, "point", "left").select(
+            point,
+            F.coalesce("verdict", "new").alias("verdict"),
+            F.col("new").isNotNull().alias("is_new"),
+        )
+
+    return iterate(state.withColumn("is_new", F.lit(True)), one_pass, F.col("is_new"))
+
+
+def _position(x: Column, y: Column) -> Column:
+    return F.struct(x.alias("x"), y.alias("y"))
+
+
+def _metres(one: Column, other: Column) -> Column:
+    return grid_distance(one["x"], one["y"], other["x"], other["y"])
