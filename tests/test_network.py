@@ -1,7 +1,9 @@
 """The searches through the network agree with slow textbook solutions."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations, pairwise, permutations
 
 import pytest
@@ -9,11 +11,16 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.rows import assert_same_rows, rows_of, timetable_of
-from transitloom.functions.clock import TIMETABLE_SECONDS
+from tests.support.small_timetable import journey, small_timetable
+from transitloom.functions.clock import HOUR
 from transitloom.operators.common.graphs import chain_positions, connected_components
 from transitloom.operators.common.page_rank import page_rank
-from transitloom.operators.network import routing
-from transitloom.operators.network.patterns import best_itineraries
+from transitloom.operators.network import routing, similarity
+from transitloom.operators.network.patterns import (
+    best_itineraries,
+    change_patterns,
+    patterns_between,
+)
 from transitloom.operators.network.proximity import proposed_stations, walks
 from transitloom.queries.defaults import SERVICE_DAY
 from transitloom.schema import TIMING_POINT
@@ -202,42 +209,60 @@ def test_crowded_stations_join_only_if_their_closest_points_are_in_reach(spark):
     assert rows_of(stations.select("members").distinct()) == [(900,), (1800,)]
 
 
-@pytest.mark.parametrize(("local_seconds", "hub_count"), [(1500, 2), (TIMETABLE_SECONDS, 0)])
-def test_best_itineraries_are_those_that_nothing_beats(
-    spark, open_data_set, local_seconds, hub_count
-):
+@pytest.mark.parametrize("hubs", [1, 5])
+def test_assembled_patterns_give_every_best_itinerary_of_the_day(spark, open_data_set, hubs):
     data = open_data_set("awkward")
-    rides, hubs = data.facts(DAY_RIDES), busiest_places(data)[:hub_count]
-    local_rides = [ride for ride in rides if ride[0] not in hubs]
+    assert_patterns_suffice(Timetable.read(spark, data.folder), data.facts(DAY_RIDES), hubs)
+
+
+@pytest.mark.parametrize("hubs", [0, 3, None])
+def test_assembled_patterns_cover_itineraries_of_many_hours(spark, hubs):
+    chance, runs = random.Random(1), []
+    for _ in range(9):
+        route = chance.sample("abcdefghijklmn", 3)
+        for start in chance.sample(range(5 * HOUR, 23 * HOUR, 600), 6):
+            pace = chance.randrange(1800, 4000)
+            runs.append([(stop, start + pace * at) for at, stop in enumerate(route)])
+    rides = [(a, b, dep, arr) for run in runs for (a, dep), (b, arr) in combinations(run, 2)]
+    timetable = small_timetable(spark, [journey(number, *run) for number, run in enumerate(runs)])
+    assert assert_patterns_suffice(timetable, rides, hubs) > 8 * HOUR
+
+
+def assert_patterns_suffice(timetable, rides, hubs):
+    """Compare with an unlimited search from every place, and return the longest best itinerary."""
+    places = sorted({place for ride in rides for place in ride[:2]})
+    itineraries = best_itineraries(timetable, SERVICE_DAY, hubs)
+    pairs = itineraries.sparkSession.createDataFrame(
+        list(permutations(places, 2)), ["from_place", "to_place"]
+    )
+    paths = defaultdict(list)
+    for origin, place, changes in patterns_between(change_patterns(itineraries), pairs).collect():
+        paths[origin, place].append([origin, *changes, place])
+
+    best = {
+        (origin, *found) for origin in places for found in brute_force.best_itineraries(rides, origin)
+    }
+    for origin, place, leave, arrival, count in best:
+        short_enough = (path for path in paths[origin, place] if len(path) <= count + 1)
+        assert min(brute_force.arrival_along(rides, path, leave) for path in short_enough) == arrival
+    assert {(*row[:4], len(row.changes) + 1) for row in itineraries.collect()} <= best
+    assert max(count for *_, count in best) >= 3
+    return max(arrival - leave for _, _, leave, arrival, _ in best)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3)])
+def test_similar_routes_are_those_that_comparing_all_pairs_finds(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "SETS_PER_TILE", 3)
+    chance = random.Random(1)
+    routes = {f"{n:02}": set(chance.sample("abcdefghij", chance.randint(1, 7))) for n in range(70)}
+    runs = [journey(1, *((stop, 0) for stop in stops), line=line) for line, stops in routes.items()]
     expected = [
-        (origin, place, leave, arrival, count)
-        for origin in places_of(data)
-        for place, leave, arrival, count in brute_force.best_itineraries(
-            rides if origin in hubs else local_rides, origin
-        )
-        if count == 1 or origin in hubs or arrival - leave <= local_seconds
+        (f"x|{a}", f"x|{b}", len(one & other), len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(routes.items(), 2)
+        if Fraction(len(one & other), len(one | other)) >= threshold
     ]
-    timetable = Timetable.read(spark, data.folder)
-    found = best_itineraries(timetable, SERVICE_DAY, local_seconds, hub_count).collect()
-    assert_same_rows([(*row[:4], len(row.changes) + 1) for row in found], expected)
-    assert max(len(row.changes) for row in found) >= 2
-    for origin, place, leave, arrival, changes in found:
-        assert brute_force.arrival_along(rides, [origin, *changes, place], leave) == arrival
-
-
-def test_patterns_joined_at_one_hub_give_the_morning_travel_times(data):
-    rides = data.facts(f"{DAY_RIDES} WHERE dep >= 28800 AND arr <= 30600")
-    hubs = busiest_places(data)[:8]
-    stored = [[origin, *via, place] for origin, place, via, *_ in data.rows("transfer_patterns")]
-    usable = [path for path in stored if brute_force.arrival_along(rides, path, 28800) < math.inf]
-    joined = [a + b[1:] for a in usable if a[-1] in hubs for b in usable if b[0] == a[-1]]
-    planned = defaultdict(list)
-    for path in usable + joined:
-        arrival = brute_force.arrival_along(rides, path, 28800)
-        if arrival < math.inf and path[0] != path[-1]:
-            planned[path[0], path[-1]].append(arrival - 28800)
-    expected = [row[:3] for row in data.rows("travel_time_matrix")]
-    assert_same_rows([(*pair, min(times)) for pair, times in planned.items()], expected)
+    found = similarity.overlapping_routes(small_timetable(spark, runs), threshold)
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_salting_every_place_changes_no_travel_time(spark, open_data_set, monkeypatch):

@@ -1,22 +1,27 @@
 """The plans keep the properties that matter on a large cluster, where nothing is broadcast."""
 
 import gzip
+import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.rows import assert_same_rows, rows_of
+from tests.support.small_archive import call, deliver, planning
 from transitloom.functions.wire import BLOCK_LINES
-from transitloom.operators.archive.records import check_records
+from transitloom.operators.archive import resends
+from transitloom.operators.archive.records import check_records, held_groups, sound_records
 from transitloom.operators.common.keys import first_per_key
 from transitloom.operators.common.ordering import number_rows, with_neighbours
 from transitloom.operators.gtfs.trips import stop_times, trips
+from transitloom.operators.network import similarity
 from transitloom.operators.timetable.journeys import with_date_count
 from transitloom.queries.catalogue import QUERIES
 from transitloom.queries.sql import expected_sql
-from transitloom.schema import GROUP, VALIDITY
-from transitloom.sources.archive import TableArchive
+from transitloom.schema import GROUP, LINE, VALIDITY
+from transitloom.sources.archive import FolderArchive, TableArchive
 from transitloom.sources.restore import restore_folders
 from transitloom.sources.settings import dutch_owner_settings
 from transitloom.sources.timetable import Timetable
@@ -57,6 +62,70 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(frame, capsys):
+    frame.explain("formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+
+
+def test_indexing_folders_shuffles_no_text(cluster, tmp_path, capsys):
+    calls = [call(number % 3, number) for number in range(90_000)]
+    folder = deliver(tmp_path, {"planning/big.gz": planning(*calls)}).planning_dir
+    held = held_groups(FolderArchive.scan(cluster, planning_dirs=[folder]))
+    shuffles = shuffled_columns(held, capsys)
+    assert shuffles
+    assert not [columns for columns in shuffles if re.search("line_text|lines|fields", columns)]
+    assert rows_of(held, "passtime_records") == [(30_000,)] * 3
+
+
+def test_one_small_table_is_filtered_out_before_the_lines_are_dealt_into_blocks(
+    cluster, open_data_set
+):
+    records = sound_records(TableArchive.read(cluster, open_data_set("awkward").folder), LINE)
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    filters = re.findall(r"Filter (.*)\n.*Relation \[delivery_id#\d+L,line_no", plan)
+    assert filters
+    assert all("octet_length" in condition for condition in filters)
+
+
+def test_a_narrowed_archive_gives_only_its_own_lines(cluster, open_data_set):
+    data = open_data_set("awkward")
+    lines = TableArchive.read(cluster, data.folder).in_folder("calendar").lines()
+    expected = data.sql(
+        "FROM delivery_lines SEMI JOIN (FROM deliveries WHERE folder = 'calendar') USING (delivery_id)"
+    )
+    assert_same_rows(rows_of(lines), expected.fetchall())
+
+
+def test_only_suspected_resends_have_their_lines_numbered(cluster, monkeypatch):
+    number, numbered = resends._numbered_bodies, []
+
+    def noting(archive):
+        numbered.extend(rows_of(number(archive), "delivery_id"))
+        return number(archive)
+
+    monkeypatch.setattr(resends, "_numbered_bodies", noting)
+    ids = cluster.range(6).toDF("delivery_id")
+    files = ids.selectExpr("*", "'planning' AS folder", "delivery_id || '.gz' AS file_name")
+    lines = ids.selectExpr("*", "1L AS line_no", "string(delivery_id % 5) AS line_text")
+    assert rows_of(resends.resent_files(TableArchive(files, lines)), "file_name") == [("5.gz",)]
+    assert numbered == [(0,), (5,)]
+
+
+@pytest.mark.parametrize("routes", [1000, 4000])
+def test_routes_that_share_only_two_hubs_are_not_paired(cluster, routes):
+    sets = cluster.range(routes).selectExpr("id AS set_id", "array(string(id), 'a', 'b') AS places")
+    assert similarity.prefix_meetings(sets, Fraction(3, 5)).count() == routes
+
+
+def test_a_place_that_stays_crowded_is_shared_among_tasks(cluster, monkeypatch):
+    monkeypatch.setattr(similarity, "SETS_PER_TILE", 10)
+    sets = cluster.range(600).selectExpr("id AS set_id", "array('hub', string(id)) AS places")
+    meetings = similarity.prefix_meetings(sets, Fraction(3, 5))
+    per_task = [count for _, count in rows_of(meetings.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 600**2
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_one_huge_file_is_checked_by_many_tasks(one_huge_file):
     sound = check_records(one_huge_file).dropna(subset="sound_table")
     per_task = [count for _, count in rows_of(sound.groupBy(F.spark_partition_id()).count())]
@@ -83,10 +152,7 @@ def test_one_huge_file_is_written_whole_and_inflated_once(one_huge_file, tmp_pat
         "import_missing_groups",
     ],
 )
-def test_too_many_files_to_broadcast_give_the_same_result(
-    cluster, open_data_set, monkeypatch, query
-):
-    monkeypatch.setattr("transitloom.sources.archive.MAX_BROADCAST_IDS", 0)
+def test_too_many_files_to_broadcast_give_the_same_result(cluster, open_data_set, query):
     data = open_data_set("awkward")
     expected = data.sql(expected_sql(query)).fetchall()
     assert_same_rows(rows_of(QUERIES[query](cluster, data.folder)), expected)
@@ -95,7 +161,8 @@ def test_too_many_files_to_broadcast_give_the_same_result(
 def test_a_join_with_a_hot_service_group_is_split(cluster):
     mostly_zero = F.expr("string(if(id % 3 > 0, 0, id % 500))")
     rows = cluster.range(60_000, numPartitions=8).withColumns(dict.fromkeys(GROUP, mostly_zero))
-    weighted = with_date_count(rows, Timetable.of({VALIDITY: rows.where("id < 1500")}))
+    dates = rows.where("id < 1500").withColumn("operationdate", F.expr("date_from_unix_date(id)"))
+    weighted = with_date_count(rows, Timetable.of({VALIDITY: dates}))
     assert "SortMergeJoin(skew=true)" in final_plan(weighted.selectExpr("sum(id * dates)"))
 
 

@@ -2,7 +2,8 @@
 
 Order each route's places from rare to common. Two routes can only be similar enough if they share
 one of their first few places (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search",
-2007). A hub sorts last, so the many routes that have just that in common never meet.
+2007). For the smaller of the two, fewer places still will do. Hubs sort last, so the many routes
+that have just those in common never meet, and a place that stays crowded is cut into tiles.
 """
 
 from fractions import Fraction
@@ -12,9 +13,14 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.barriers import splittable
 from transitloom.operators.timetable.journeys import placed_visits
+from transitloom.session import task_count
 from transitloom.sources.scratch import materialize
 from transitloom.sources.timetable import Timetable
 
+SETS_PER_TILE = 256
+
+_TILE = ["place", "tile"]
+
 
 def overlapping_routes(timetable: Timetable, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
     """All pairs of routes whose sets of places have a Jaccard similarity of ``threshold`` or more.
@@ -50,6 +56,30 @@ def overlapping_routes(timetable: Timetable, threshold: Fraction = Fraction(3, 5
     )
 
 
+def prefix_meetings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """All pairs that are examined: set ``a`` as the smaller one, with ``b``, at a shared place."""
+    size, remaining = F.col("size"), F.col("remaining")
+    numbered = F.posexplode("places").alias("passed", "place")
+    probing = (
+        sets.select("set_id", F.size("places").alias("size"), numbered)
+        .withColumn("remaining", size - F.col("passed"))
+        .where(_is_enough(remaining, size + remaining, threshold))
+    )
+    indexed = probing.where(_is_enough(remaining, 2 * size, threshold))
+    tiles = splittable(
+        indexed.groupBy("place").agg(F.ceil(F.count("*") / SETS_PER_TILE).alias("tiles"))
+    )
+    own_tile = F.pmod(F.xxhash64("set_id"), "tiles")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    return (
+        indexed.join(tiles, "place")
+        .withColumn("tile", own_tile)
+        .repartition(task_count(sets.sparkSession), *_TILE)
+        .alias("a")
+        .join(probing.join(tiles, "place").withColumn("tile", every_tile).alias("b"), _TILE)
+    )
+
+
 def _is_enough(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     """Whether two sets with ``sizes`` places in total are similar; in integers, so ties count."""
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
@@ -69,18 +99,11 @@ def _place_sets(timetable: Timetable) -> DataFrame:
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of sets that share a place early enough for the remaining places to suffice."""
-    size, remaining = F.col("size"), F.col("remaining")
-    numbered = F.posexplode("places").alias("passed", "place")
-    prefixes = (
-        sets.select("set_id", F.size("places").alias("size"), numbered)
-        .withColumn("remaining", size - F.col("passed"))
-        .where(remaining * threshold.denominator >= size * threshold.numerator)
-    )
+    smaller, larger = (F.struct(f"{side}.size", f"{side}.set_id") for side in "ab")
     at_most = F.least("a.remaining", "b.remaining")
     return (
-        prefixes.alias("a")
-        .join(prefixes.alias("b"), "place")
-        .where(F.col("a.set_id") < F.col("b.set_id"))
+        prefix_meetings(sets, threshold)
+        .where(smaller < larger)
         .where(_is_enough(at_most, F.col("a.size") + F.col("b.size"), threshold))
         .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
         .distinct()
