@@ -12,8 +12,9 @@ from tests.support.small_archive import AS_OF, FILES, call, deliver, planning
 from transitloom.cli import main
 from transitloom.operators.gtfs.feed import Publication
 from transitloom.plans import publishing
+from transitloom.plans.releases import ReleaseLog
 from transitloom.sources.feed import read_feed
-from transitloom.sources.settings import dutch_owner_settings
+from transitloom.sources.settings import SETTINGS_SCHEMA, dutch_owner_settings
 
 PUBLISHER = ["--publisher-name=City", "--publisher-url=http://city.example/", "--feed-version=v1"]
 WHEN = f"--as-of={AS_OF.isoformat()}"
@@ -62,6 +63,18 @@ EXPECTED_FEED = {
 }
 
 
+def request_for(root: Path, files: dict[str, list[str]]) -> publishing.PublishRequest:
+    calendar_dir, planning_dir = deliver(root, files)
+    return publishing.PublishRequest(
+        calendar_dir=calendar_dir,
+        planning_dir=planning_dir,
+        as_of=AS_OF,
+        feed_dir=f"{root}/feed",
+        publication=Publication("City", "http://city.example/"),
+        work_dir=f"{root}/work",
+    )
+
+
 def feed_text(folder: Path) -> dict[str, list[str]]:
     """The lines of each file. Only the stops have an order of their own."""
     text = {}
@@ -109,9 +122,10 @@ def test_a_snapshot_can_be_trimmed_refreshed_exported_and_checked(spark, tmp_pat
     ("command", "result"),
     [
         (f"retention $calendar $planning $out {WHEN}", "retention_plan.parquet"),
+        (f"retention $calendar $planning $out --index-dir=$out {WHEN}", "planning_index"),
         (f"index-calendars $calendar $out {WHEN}", "calendar_index.parquet"),
         ("index-planning $planning $out", "planning_index"),
-        ("watch volume $calendar $planning $out", "batch_no=1"),
+        ("watch volume $calendar $planning $out", "rows/batch_no=1"),
         ("query gtfs_routes $sample --target-dir=$out", "gtfs_routes.parquet"),
     ],
 )
@@ -127,24 +141,100 @@ def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, tmp_path, mo
     def stop(*_):
         raise InterruptedError
 
-    calendar_dir, planning_dir = deliver(tmp_path, FILES | {"calendar/stray.gz": planning()})
-    request = publishing.PublishRequest(
-        calendar_dir=calendar_dir,
-        planning_dir=planning_dir,
-        as_of=AS_OF,
-        feed_dir=f"{tmp_path}/feed",
-        publication=Publication("City", "http://city.example/"),
-        work_dir=f"{tmp_path}/work",
-    )
+    request = request_for(tmp_path, FILES | {"calendar/stray.gz": planning()})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(publishing, "store_snapshot", stop)
         publishing.publish_feed(spark, request, dutch_owner_settings(spark))
 
     monkeypatch.setattr(publishing, "store_retention_plan", stop)
     monkeypatch.setattr(publishing, "store_calendar_index", stop)
-    written = publishing.publish_feed(spark, request, dutch_owner_settings(spark))
+    written = publishing.publish_feed(spark, request, dutch_owner_settings(spark)).written
     assert dict(rows_of(written, "file_name", "row_count")) == {
         name: len(lines) - 1 for name, lines in EXPECTED_FEED.items()
     }
     assert "Found 1 calendar files of the wrong type" in caplog.messages
     assert "Found 1 service groups with dates but no planning" in caplog.messages
+
+
+def test_new_settings_and_new_files_reach_the_feed_under_the_same_time(spark, tmp_path):
+    def publish(files, url):
+        settings = spark.createDataFrame([("GVB", url, [])], SETTINGS_SCHEMA)
+        publishing.publish_feed(spark, request_for(tmp_path, files), settings)
+        feed = read_feed(spark, f"{tmp_path}/feed")
+        return feed["agency.txt"].first().agency_url, feed["trips.txt"].count()
+
+    assert publish(FILES, "http://old.example/") == ("http://old.example/", 2)
+    assert publish({}, "http://new.example/") == ("http://new.example/", 2)
+    late = {"planning/p4.gz": planning(call(30, 5))}
+    assert publish(late, "http://new.example/") == ("http://new.example/", 3)
+
+
+def test_stale_calendars_or_swapped_folders_leave_the_earlier_feed_alone(spark, tmp_path):
+    def publish(*arguments):
+        main(["publish", *arguments[:2], f"{tmp_path}/work", str(feed), *arguments[2:], *PUBLISHER])
+
+    def contents():
+        return {file: file.read_bytes() for file in feed.rglob("*.csv")}
+
+    folders, feed = deliver(tmp_path, FILES), tmp_path / "feed"
+    publish(*folders, WHEN)
+    good = contents()
+    with pytest.raises(SystemExit, match="no calendar is fresh"):
+        publish(*folders, "--as-of=2024-06-01")
+    with pytest.raises(SystemExit, match="swapped folders"):
+        publish(*reversed(folders), WHEN)
+    assert contents() == good
+
+    publish(*folders, "--as-of=2024-06-01", "--allow-empty")
+    assert rows_of(ReleaseLog(spark, f"{tmp_path}/work").entries().drop("refusal")) == [
+        (1, "published", 1, 0, 1, 1, 2, 4),
+        (2, "refused", 0, 0, 0, 0, 2, 4),
+        (3, "refused", 0, 3, 0, 0, 2, 4),
+        (4, "published", 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_rehearsed_releases_agree_with_the_plain_chain(open_data_set):
+    data = open_data_set("sf0.001")
+    data.start("guarded_feed_release", "archive_to_gtfs", "retention_plan")
+    sizes = {name: rows for name, rows, _ in data.rows("archive_to_gtfs")}
+    verdicts = [row[2] for row in data.rows("retention_plan") if row[0] == "calendar"]
+    runs = sorted(data.rows("guarded_feed_release"))
+    assert [run[1] for run in runs] == ["published", "published", "refused", "refused"]
+    assert runs[1][2:4] == (verdicts.count("keep"), verdicts.count("wrong_type"))
+    assert {run[6:] for run in runs[1:]} == {(sizes["trips.txt"], sizes["stop_times.txt"])}
+
+
+def test_an_empty_archive_never_gets_a_feed(open_data_set):
+    runs = sorted(open_data_set("empty").rows("guarded_feed_release"))
+    assert runs == [(number, "refused", 0, 0, 0, 0, 0, 0) for number in (1, 2, 3, 4)]
+
+
+@pytest.mark.usefixtures("spark")
+def test_an_import_names_what_is_missing_or_says_that_nothing_is(tmp_path, caplog):
+    main(["import", *deliver(tmp_path, FILES), f"{tmp_path}/snapshot", WHEN])
+    assert {"Missing groups: GVB|30", "Incomplete subscriptions: city"} <= set(caplog.messages)
+    folders = deliver(tmp_path, {"planning/p4.gz": planning(call(30, 5))})
+    main(["import", *folders, f"{tmp_path}/snapshot", WHEN])
+    assert "All subscriptions are complete" in caplog.messages
+
+
+def test_trips_get_shapes_only_on_request(spark, tmp_path):
+    snapshot, feed_dir = f"{tmp_path}/snapshot", f"{tmp_path}/feed"
+    main(["import", *deliver(tmp_path, FILES), snapshot, WHEN])
+    main(["export", snapshot, feed_dir, "--shapes", *PUBLISHER])
+    main(["clean", feed_dir, f"{tmp_path}/clean"])
+    feed = read_feed(spark, f"{tmp_path}/clean")
+    drawn = feed["trips.txt"].join(feed["shapes.txt"], "shape_id")
+    points = drawn.selectExpr(
+        "route_id", "shape_pt_sequence", "string(shape_pt_lat)", "shape_dist_traveled"
+    )
+    # The two stops lie 112 km apart from west to east, and 95 km from south to north.
+    assert rows_of(points) == [
+        ("GVB|50", 1, "52.369826", 0),
+        ("GVB|50", 2, "53.218925", 146_864),
+        ("GVB|7", 1, "53.218925", 0),
+        ("GVB|7", 2, "52.369826", 146_864),
+    ]
+    main(["export", snapshot, feed_dir, *PUBLISHER])
+    assert read_feed(spark, feed_dir).keys() == EXPECTED_FEED.keys()

@@ -3,8 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +12,23 @@ from transitloom.functions.clock import FEED_TIME_ZONE
 from transitloom.operators.gtfs.feed import Publication
 from transitloom.operators.quality.export_checks import feed_faults
 from transitloom.operators.timetable.upkeep import without_past_service, without_unused_stops
-from transitloom.plans.exporting import export_feed
+from transitloom.plans.exporting import clean_feed, export_feed
+from transitloom.plans.history import rebuild_past_days
 from transitloom.plans.importing import import_deliveries
 from transitloom.plans.indexes import index_calendars, index_planning
 from transitloom.plans.maintenance import refresh_timetable, refreshed
-from transitloom.plans.publishing import PublishRequest, publish_feed
+from transitloom.plans.publishing import PublishRequest
+from transitloom.plans.releases import ReleaseLog
 from transitloom.plans.retention import plan_retention
 from transitloom.queries.catalogue import QUERIES
 from transitloom.session import build_session
 from transitloom.sources.archive import TYPE_PREFIX, FolderArchive
 from transitloom.sources.feed import copy_as_single_files, read_feed
 from transitloom.sources.settings import dutch_owner_settings, read_owner_settings
+from transitloom.sources.storage import child
 from transitloom.sources.timetable import Timetable, save_table
 from transitloom.streaming import monitors, tables
-from transitloom.streaming.deliveries import DeliveryStream
+from transitloom.streaming.deliveries import FolderWatch
 
 _STREAMING_JOBS = {
     "planning-index": tables.index_planning,
@@ -60,13 +62,19 @@ _ARGUMENTS = {
     "--publisher-url": {"required": True},
     "--feed-version": {"help": "default: the time of export"},
     "--owner-settings": {"help": "Parquet table of settings (default: the Dutch operators)"},
-    "--single-files": {"metavar": "DIR", "help": "also copy the feed here as seven plain files"},
+    "--single-files": {"metavar": "DIR", "help": "also copy the feed here as plain files"},
     "--live-dir": {"help": "take passtimes and timing points from this folder of 'refresh'"},
-    "--interval": {"help": "keep running, and look for files this often, such as '1 minute'"},
+    "--shapes": {"action": "store_true", "help": "add shapes.txt, and a shape to each trip"},
+    "--allow-empty": {"action": "store_true", "help": "publish even a feed without trips"},
+    "--first-day": {"type": date.fromisoformat, "required": True},
+    "--interval": {"type": int, "help": "keep running, and look for files every so many seconds"},
     "--target-dir": {"help": "also store the whole result here, as a Parquet table"},
 }
 _ARCHIVE_OPTIONS = "--as-of --type-prefix"
-_FEED_OPTIONS = "--publisher-name --publisher-url --feed-version --owner-settings --single-files"
+_FEED_OPTIONS = (
+    "--publisher-name --publisher-url --feed-version --owner-settings --single-files --shapes"
+)
+_PUBLISH_OPTIONS = f"--skip-infopoints --allow-empty {_FEED_OPTIONS}"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -82,7 +90,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _retention(spark: SparkSession, args: Namespace) -> DataFrame:
     """Decide which deliveries are still needed."""
     folders = args.calendar_dir, args.planning_dir
-    plan = plan_retention(spark, *folders, args.as_of, args.target_dir, args.type_prefix)
+    options = args.type_prefix, args.index_dir
+    plan = plan_retention(spark, *folders, args.as_of, args.target_dir, *options)
     return plan.groupBy("folder", "verdict", "safe_to_apply").count()
 
 
@@ -129,8 +138,8 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     snapshot = Timetable.read(spark, args.snapshot_dir)
     if args.live_dir:
         snapshot = refreshed(spark, snapshot, args.live_dir)
-    written = export_feed(snapshot, _settings(spark, args), args.feed_dir, _publication(args))
-    return _hand_over(written, args)
+    target = args.feed_dir, _publication(args), args.shapes
+    return _hand_over(export_feed(snapshot, _settings(spark, args), *target), args)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -144,8 +153,25 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
         work_dir=args.work_dir,
         skip_infopoints=args.skip_infopoints,
         type_prefix=args.type_prefix,
+        shapes=args.shapes,
+        allow_empty=args.allow_empty,
     )
-    return _hand_over(publish_feed(spark, request, _settings(spark, args)), args)
+    release = ReleaseLog(spark, args.work_dir).publish(request, _settings(spark, args))
+    if release.refusal:
+        raise SystemExit(f"{release.refusal} Pass --allow-empty to publish it all the same.")
+    return _hand_over(release.written, args)
+
+
+def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy a written feed without its repeated ids, broken links and unused entries."""
+    return clean_feed(spark, args.feed_dir, args.target_dir).groupBy("file_name").sum()
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the journeys of each past day, as they were known when it began."""
+    folders, days = (args.calendar_dir, args.planning_dir), (args.first_day, args.as_of.date())
+    past = rebuild_past_days(spark, *folders, *days, args.target_dir, type_prefix=args.type_prefix)
+    return past.groupBy("operationdate").count().orderBy("operationdate")
 
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -158,10 +184,14 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the deliveries that it has not yet seen."""
-    landing = DeliveryStream.from_folders(spark, args.calendar_dir, args.planning_dir)
-    stream = replace(landing, interval=args.interval, type_prefix=args.type_prefix)
+    log_dir = child(args.target_dir, "landing_log")
+    watch = FolderWatch(spark, log_dir, [args.calendar_dir], [args.planning_dir])
+    stream = watch.stream(f"{args.interval} seconds" if args.interval else None, args.type_prefix)
     options = {"as_of": args.as_of} if args.job == "calendars" else {}
-    _STREAMING_JOBS[args.job](stream, args.target_dir, **options).awaitTermination()
+    query = _STREAMING_JOBS[args.job](stream, args.target_dir, **options)
+    while args.interval and not query.awaitTermination(args.interval):
+        watch.look()
+    query.awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -189,14 +219,16 @@ def _hand_over(written: DataFrame, args: Namespace) -> DataFrame:
 def _parser() -> ArgumentParser:
     archive = f"calendar_dir planning_dir {_ARCHIVE_OPTIONS}"
     commands = {
-        "retention": (_retention, f"{archive} target_dir"),
+        "retention": (_retention, f"{archive} target_dir --index-dir"),
         "index-calendars": (_index_calendars, f"calendar_dir index_dir {_ARCHIVE_OPTIONS}"),
         "index-planning": (_index_planning, "planning_dirs index_dir"),
         "import": (_import, f"{archive} snapshot_dir --index-dir --skip-infopoints --strict"),
         "refresh": (_refresh, "planning_dir snapshot_dir live_dir"),
         "trim": (_trim, "snapshot_dir target_dir --as-of"),
         "export": (_export, f"snapshot_dir feed_dir --live-dir {_FEED_OPTIONS}"),
-        "publish": (_publish, f"{archive} work_dir feed_dir --skip-infopoints {_FEED_OPTIONS}"),
+        "publish": (_publish, f"{archive} work_dir feed_dir {_PUBLISH_OPTIONS}"),
+        "clean": (_clean, "feed_dir target_dir"),
+        "history": (_history, f"{archive} target_dir --first-day"),
         "check": (_check, "feed_dir --target-dir"),
         "watch": (_watch, f"job {archive} target_dir --interval"),
         "query": (_query, "name data_dir --target-dir"),

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from transitloom.functions import gtfs, ids
 from transitloom.functions.barriers import splittable
-from transitloom.operators.timetable.journeys import calls, date_lists, in_call_order
-from transitloom.schema import GROUP, JOURNEY, VALIDITY
+from transitloom.operators.timetable.journeys import (
+    calls,
+    date_lists,
+    in_call_order,
+    operating_dates,
+)
+from transitloom.schema import GROUP, JOURNEY
 from transitloom.sources.timetable import Timetable
 
 
@@ -88,9 +93,8 @@ def frequencies(timetable: Timetable) -> DataFrame:
 
 
 def _service_dates(timetable: Timetable) -> DataFrame:
-    dates = F.array_distinct("dates").alias("dates")
-    groups = date_lists(timetable[VALIDITY], GROUP)
-    return groups.select(ids.service_id().alias("service_id"), dates)
+    groups = date_lists(operating_dates(timetable), GROUP)
+    return groups.select(ids.service_id().alias("service_id"), "dates")
 
 
 def _journey_profiles(timetable: Timetable) -> DataFrame:

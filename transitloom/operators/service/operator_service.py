@@ -7,11 +7,12 @@ from transitloom.functions.clock import DAY, FEED_TIME_ZONE, plus_seconds, servi
 from transitloom.operators.timetable.journeys import (
     measured_hops,
     on_each_date,
+    operating_dates,
     timed_journeys,
     visits,
     with_transport_type,
 )
-from transitloom.schema import GROUP, VALIDITY
+from transitloom.schema import GROUP
 from transitloom.sources.timetable import Timetable
 
 # A sketch with 2**14 registers has a standard error of 0.8 percent.
@@ -21,7 +22,7 @@ _SKETCH_BITS = 14
 def journeys_by_date(timetable: Timetable, time_zone: str = FEED_TIME_ZONE) -> DataFrame:
     """One row per timed journey and operation date, with its true start and end in UTC."""
     day_start = service_day_start_utc(F.col("operationdate"), time_zone)
-    days = timetable[VALIDITY].withColumn("day_start", day_start)
+    days = operating_dates(timetable).withColumn("day_start", day_start)
     runs = timed_journeys(timetable).join(days, GROUP)
     return runs.select(
         "trip_id",
@@ -114,7 +115,7 @@ def coverage(timetable: Timetable) -> DataFrame:
     all_dates = F.grouping("operationdate") == 1
     return (
         per_group.join(trips, GROUP)
-        .join(timetable[VALIDITY].distinct(), GROUP)
+        .join(operating_dates(timetable), GROUP)
         .withColumn("new_trips", on_first_date)
         .groupBy(owner_day)
         .agg(

@@ -17,11 +17,12 @@ from transitloom.operators.timetable.journeys import (
     date_lists,
     departures,
     on_each_date,
+    operating_dates,
     placed_visits,
     visits,
     with_date_count,
 )
-from transitloom.schema import CALL_ORDER, DESTINATION, GROUP, VALIDITY
+from transitloom.schema import CALL_ORDER, DESTINATION, GROUP
 from transitloom.sources.scratch import materialize
 from transitloom.sources.timetable import Timetable
 
@@ -33,7 +34,8 @@ def next_departures(timetable: Timetable, moment: datetime, count: int = 5) -> D
     boards are drafted from next runs alone, and only those few are repeated for their later dates.
     """
     still_running = (moment - timedelta(seconds=TIMETABLE_SECONDS)).date()
-    coming = date_lists(timetable[VALIDITY].where(F.col("operationdate") >= still_running), GROUP)
+    not_over = operating_dates(timetable).where(F.col("operationdate") >= still_running)
+    coming = date_lists(not_over, GROUP)
 
     def board(rows: DataFrame, operation_date: Column) -> DataFrame:
         departs_at = plus_seconds(F.col("operationdate"), F.col("dep"))
@@ -69,9 +71,8 @@ def daily_stop_service(timetable: Timetable) -> DataFrame:
     samples = date_lists(days.where(F.col("operationdate") == F.col("sample_date")), ["stop_id"])
     on_samples = (
         leaving.join(samples.withColumnRenamed("dates", "samples"), "stop_id")
-        .join(date_lists(timetable[VALIDITY], GROUP), GROUP)
-        .withColumn("sample_date", F.explode("dates"))
-        .where(F.array_contains("samples", F.col("sample_date")))
+        .join(date_lists(operating_dates(timetable), GROUP), GROUP)
+        .withColumn("sample_date", F.explode(F.array_intersect("samples", "dates")))
     )
     stop_day = ["stop_id", "sample_date"]
 

@@ -53,15 +53,21 @@ def journeys(timetable: Timetable) -> DataFrame:
 
     ``direction`` and ``wheelchairaccessible`` are those of its first call.
     """
+    return journeys_of(timetable[PASSTIME]).drop("calls")
+
+
+def journeys_of(passtimes: DataFrame, *within: str) -> DataFrame:
+    """As ``journeys``, with the number of ``calls``, for each value of the ``within`` columns."""
     departure = departure_time().alias("departure")
     first = F.min(F.struct(*CALL_ORDER, departure, "linedirection", "wheelchairaccessible"))
     last = F.max(F.struct(*CALL_ORDER, "targetarrivaltime"))
     return (
-        timetable[PASSTIME]
-        .groupBy(JOURNEY)
-        .agg(first.alias("first"), last.alias("last"))
+        passtimes.groupBy(*JOURNEY, *within)
+        .agg(first.alias("first"), last.alias("last"), F.count("*").alias("calls"))
         .select(
             *JOURNEY,
+            *within,
+            "calls",
             ids.trip_id().alias("trip_id"),
             ids.route_id().alias("route_id"),
             seconds_of(F.col("first.departure")).alias("start"),
@@ -165,9 +171,14 @@ def running_on(timetable: Timetable, day: date) -> Timetable:
     return timetable.replacing({PASSTIME: running})
 
 
+def operating_dates(timetable: Timetable) -> DataFrame:
+    """The dates of each group. A journey runs once on a date, however often that is listed."""
+    return splittable(timetable[VALIDITY].select(VALIDITY.columns).distinct())
+
+
 def on_each_date(rows: DataFrame, timetable: Timetable) -> DataFrame:
     """Each row once for every ``operationdate`` of its group. Aggregate the rows beforehand."""
-    return rows.join(timetable[VALIDITY], GROUP)
+    return rows.join(operating_dates(timetable), GROUP)
 
 
 def date_lists(dated: DataFrame, key: list[str]) -> DataFrame:
@@ -178,7 +189,7 @@ def date_lists(dated: DataFrame, key: list[str]) -> DataFrame:
 
 def with_date_count(rows: DataFrame, timetable: Timetable, how: str = "inner") -> DataFrame:
     """Add the number of ``dates`` of each row's group, to weigh rows instead of repeating them."""
-    counts = timetable[VALIDITY].groupBy(GROUP).agg(F.count("*").alias("dates"))
+    counts = operating_dates(timetable).groupBy(GROUP).agg(F.count("*").alias("dates"))
     return rows.join(splittable(counts), GROUP, how).fillna(0, "dates")
 
 

@@ -23,7 +23,7 @@ from transitloom.sources.archive import PLANNING, Archive
 from transitloom.sources.incremental import KeyedTable
 from transitloom.sources.scratch import materialize
 from transitloom.sources.storage import child
-from transitloom.sources.timetable import Timetable
+from transitloom.sources.timetable import STOP_ACCESSIBILITY, Timetable
 
 
 def passtime_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -74,9 +74,16 @@ def refresh_timetable(archive: Archive, snapshot: Timetable, live_dir: str) -> D
 
 
 def refreshed(spark: SparkSession, snapshot: Timetable, live_dir: str) -> Timetable:
-    """The snapshot with the tables that ``refresh_timetable`` keeps, once they exist."""
-    live = _live_tables(spark, live_dir).items()
-    return snapshot.replacing({table: target.read() for table, target in live if target.exists()})
+    """The snapshot with the tables that ``refresh_timetable`` keeps, once they exist.
+
+    Timing points keep the accessibility that the snapshot has for them, as none is delivered.
+    """
+    targets = _live_tables(spark, live_dir).items()
+    live = {table: target.read() for table, target in targets if target.exists()}
+    if TIMING_POINT in live and STOP_ACCESSIBILITY in snapshot[TIMING_POINT].columns:
+        surveyed = snapshot[TIMING_POINT].select(*TIMING_POINT.key, STOP_ACCESSIBILITY)
+        live[TIMING_POINT] = live[TIMING_POINT].join(surveyed, TIMING_POINT.key, "left")
+    return snapshot.replacing(live)
 
 
 def prune_stops(timetable: Timetable, target_dir: str) -> DataFrame:

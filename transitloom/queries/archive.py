@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitloom.operators.archive import headers, history, inspection, records, selection
 from transitloom.operators.archive.resends import resent_files
 from transitloom.operators.archive.sections import section_records
+from transitloom.plans.history import rebuild_past_days
 from transitloom.plans.importing import QUARANTINE
 from transitloom.plans.indexes import index_calendars, index_planning
 from transitloom.plans.retention import plan_retention
@@ -97,6 +98,15 @@ def calendar_index_backfill(
     return headers.current_calendars_by_day(calendars, first_day, as_of.date())
 
 
+def historical_timetable(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_IMPORT_DAY, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The journeys that were planned for each past day, as far as was known when it began."""
+    archive, target_dir = TableArchive.read(spark, data_dir), scratch_path(spark, "history")
+    folders = download_folders(archive)
+    return rebuild_past_days(spark, *folders, first_day, as_of.date(), target_dir, archive.files)
+
+
 def line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive numbers, names and types of every line."""
     planning = TableArchive.read(spark, data_dir).in_folder(PLANNING)

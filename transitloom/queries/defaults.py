@@ -15,6 +15,7 @@ from transitloom.sources.settings import read_owner_settings
 from transitloom.sources.timetable import table_path
 
 AS_OF = datetime(2024, 3, 25)
+LONG_AFTER = datetime(2024, 5, 1)
 FIRST_IMPORT_DAY = date(2024, 3, 5)
 EARLIER_INDEX_RUNS = (datetime(2024, 3, 14), datetime(2024, 3, 23))
 SERVICE_DAY = date(2024, 3, 26)

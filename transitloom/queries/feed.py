@@ -1,19 +1,29 @@
 """Queries that publish GTFS. A single file is written as CSV and returned as it reads back."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from transitloom.functions.clock import wall_clock
 from transitloom.operators.gtfs import compaction, feed
-from transitloom.operators.gtfs.shapes import shapes
 from transitloom.operators.gtfs.stops import stops
 from transitloom.operators.gtfs.trips import stop_times, trips
 from transitloom.operators.quality.export_checks import feed_faults
-from transitloom.plans.exporting import export_feed
+from transitloom.plans.exporting import clean_feed, export_feed
 from transitloom.plans.publishing import PublishRequest, publish_feed
-from transitloom.queries.defaults import AS_OF, PUBLICATION, download_folders, owner_settings
+from transitloom.plans.releases import ReleaseLog
+from transitloom.queries.defaults import (
+    AS_OF,
+    LONG_AFTER,
+    PUBLICATION,
+    download_folders,
+    owner_settings,
+)
 from transitloom.sources.archive import TableArchive
 from transitloom.sources.feed import read_feed, read_feed_file, write_feed_file
+from transitloom.sources.restore import DeliveryFolders, restore_folders
 from transitloom.sources.scratch import scratch_path
 from transitloom.sources.timetable import Timetable
 
@@ -80,14 +90,52 @@ def archive_to_gtfs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
         feed_dir=scratch_path(spark, "feed"),
         publication=PUBLICATION,
         work_dir=scratch_path(spark, "work"),
+        allow_empty=True,
     )
-    written = publish_feed(spark, request, owner_settings(spark, data_dir))
-    return written.select("file_name", "row_count", "distinct_ids")
+    release = publish_feed(spark, request, owner_settings(spark, data_dir))
+    return release.written.select("file_name", "row_count", "distinct_ids")
+
+
+def guarded_feed_release(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Rehearse four releases into one feed, and report what each found and left live.
+
+    The first lacks the last day's files and the second has them all. The third has its folders
+    swapped and the fourth runs when every calendar is stale, which is what the guard is for.
+    """
+    archive, settings = TableArchive.read(spark, data_dir), owner_settings(spark, data_dir)
+    root = scratch_path(spark, "downloads")
+    calendar_dir, planning_dir = DeliveryFolders.under(root)
+    usual = PublishRequest(
+        calendar_dir=calendar_dir,
+        planning_dir=planning_dir,
+        as_of=as_of,
+        feed_dir=scratch_path(spark, "feed"),
+        publication=PUBLICATION,
+        work_dir=scratch_path(spark, "work"),
+    )
+    log = ReleaseLog(spark, usual.work_dir)
+    landed_early = F.col("landed_at") < wall_clock(as_of - timedelta(days=1))
+    restore_folders(archive.where(landed_early), root)
+    log.publish(usual, settings)
+    restore_folders(archive.where(~landed_early), root)
+    log.publish(usual, settings)
+    log.publish(replace(usual, calendar_dir=planning_dir, planning_dir=calendar_dir), settings)
+    log.publish(replace(usual, as_of=LONG_AFTER), settings)
+    return log.entries().drop("refusal")
+
+
+def gtfs_feed_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored timetable, clean the feed until it is consistent, and list what went."""
+    feed_dir = scratch_path(spark, "feed")
+    _export(spark, data_dir, feed_dir)
+    return clean_feed(spark, feed_dir, scratch_path(spark, "cleaned"))
 
 
 def gtfs_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that maps draw for the journeys, with the distance travelled at each point."""
-    return shapes(Timetable.read(spark, data_dir))
+    """Publish with shapes, and list the lines that maps draw, with the distance at each point."""
+    feed_dir = scratch_path(spark, "feed")
+    _export(spark, data_dir, feed_dir, shapes=True)
+    return read_feed(spark, feed_dir)["shapes.txt"]
 
 
 def gtfs_shared_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +159,6 @@ def _published(rows: DataFrame, file_name: str) -> DataFrame:
     return read_feed_file(rows.sparkSession, feed_dir, file_name)
 
 
-def _export(spark: SparkSession, data_dir: str, feed_dir: str) -> DataFrame:
+def _export(spark: SparkSession, data_dir: str, feed_dir: str, shapes: bool = False) -> DataFrame:
     timetable, settings = Timetable.read(spark, data_dir), owner_settings(spark, data_dir)
-    return export_feed(timetable, settings, feed_dir, PUBLICATION)
+    return export_feed(timetable, settings, feed_dir, PUBLICATION, shapes)

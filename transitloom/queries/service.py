@@ -1,11 +1,12 @@
 """Queries that describe the service a stored timetable offers."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.functions.geo import reproject
 from transitloom.operators.service import (
+    coverage,
     operator_service,
     route_service,
     run_times,
@@ -13,7 +14,7 @@ from transitloom.operators.service import (
     stop_service,
 )
 from transitloom.plans.exporting import export_dated_journeys
-from transitloom.queries.defaults import BOARD_TIME
+from transitloom.queries.defaults import BOARD_TIME, SERVICE_DAY
 from transitloom.schema import TIMING_POINT
 from transitloom.sources.scratch import scratch_path
 from transitloom.sources.timetable import Timetable
@@ -90,3 +91,8 @@ def peak_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops and journeys served per operator and day, to spot sudden losses of coverage."""
     return operator_service.coverage(Timetable.read(spark, data_dir))
+
+
+def service_coverage_grid(spark: SparkSession, data_dir: str, day: date = SERVICE_DAY) -> DataFrame:
+    """How much of a day's service lies within walking distance of each 100-metre square."""
+    return coverage.service_by_square(Timetable.read(spark, data_dir), day)

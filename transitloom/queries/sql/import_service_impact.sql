@@ -4,7 +4,7 @@ WITH runs AS (
         SELECT DISTINCT false AS is_new, dataownercode, localservicelevelcode, lineplanningnumber,
             journeynumber, fortifyordernumber
         FROM passtime
-    ) JOIN group_validity USING (dataownercode, localservicelevelcode)
+    ) JOIN (SELECT DISTINCT * FROM group_validity) USING (dataownercode, localservicelevelcode)
     UNION ALL
     SELECT DISTINCT true, dataownercode, localservicelevelcode, lineplanningnumber, journeynumber,
         fortifyordernumber, operationdate

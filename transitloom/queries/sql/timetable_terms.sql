@@ -26,7 +26,7 @@ calls AS (
     LEFT JOIN readable_times d ON d.written = c.departure_time
 ),
 service_dates AS (
-    SELECT dataownercode || '|' || localservicelevelcode AS service_id, operationdate
+    SELECT DISTINCT dataownercode || '|' || localservicelevelcode AS service_id, operationdate
     FROM group_validity
 ),
 timed_journeys AS (

@@ -7,10 +7,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitloom.schema import TABLES, Table
+from transitloom.schema import TABLES, TIMING_POINT, Table
 from transitloom.session import run_together
 from transitloom.sources.storage import child, qualify
 
+# Deliveries say nothing about access to stops, but a publisher may store this with the points.
+STOP_ACCESSIBILITY = "wheelchairaccessible"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table called ``name`` lies in ``folder``."""
@@ -37,7 +40,10 @@ class Timetable:
 
         @cache
         def open_table(table: Table) -> DataFrame:
-            return spark.read.schema(table.ddl).parquet(table_path(folder, table.name))
+            path, schema = table_path(folder, table.name), table.ddl
+            if table is TIMING_POINT and STOP_ACCESSIBILITY in spark.read.parquet(path).columns:
+                schema = f"{schema}, {STOP_ACCESSIBILITY} string"
+            return spark.read.schema(schema).parquet(path)
 
         return cls(open_table, folder)
 
@@ -62,9 +68,12 @@ class Timetable:
         spark = self[tables[0]].sparkSession
         if self.source_dir and qualify(spark, self.source_dir) == qualify(spark, folder):
             raise ValueError(f"Writing to {folder} would destroy the tables being read from it.")
-        writes = [
-            partial(save_table, self[table].select(table.columns), folder, table.name)
-            for table in tables
-        ]
+        writes = [partial(save_table, self._stored(table), folder, table.name) for table in tables]
         run_together(spark, writes)
         return self.read(spark, folder)
+
+    def _stored(self, table: Table) -> DataFrame:
+        rows = self[table]
+        if table is TIMING_POINT and STOP_ACCESSIBILITY in rows.columns:
+            return rows.select(*table.columns, STOP_ACCESSIBILITY)
+        return rows.select(table.columns)
