@@ -11,7 +11,9 @@ from transitloom.schema import PASSTIME, TIMING_POINT, USER_STOP, VALIDITY
 from transitloom.sources.timetable import Timetable
 
 
-def journey(number: int, *visits: tuple, line: str = "1", level: str = "g", relief: int = 0) -> list:
+def journey(
+    number: int, *visits: tuple, line: str = "1", level: str = "g", relief: int = 0
+) -> list[dict]:
     """The calls for visits of ``(stop, seconds)``; None stands for an unreadable time."""
 
     def written(seconds: int | None) -> str:

@@ -38,7 +38,6 @@ SEARCHES = [
     "earliest_arrivals",
     "travel_time_matrix",
     "vehicle_blocks",
-    "transfer_patterns",
 ]
 
 
@@ -240,11 +239,14 @@ def assert_patterns_suffice(timetable, rides, hubs):
         paths[origin, place].append([origin, *changes, place])
 
     best = {
-        (origin, *found) for origin in places for found in brute_force.best_itineraries(rides, origin)
+        (origin, *found)
+        for origin in places
+        for found in brute_force.best_itineraries(rides, origin)
     }
     for origin, place, leave, arrival, count in best:
         short_enough = (path for path in paths[origin, place] if len(path) <= count + 1)
-        assert min(brute_force.arrival_along(rides, path, leave) for path in short_enough) == arrival
+        arrivals = (brute_force.arrival_along(rides, path, leave) for path in short_enough)
+        assert min(arrivals) == arrival
     assert {(*row[:4], len(row.changes) + 1) for row in itineraries.collect()} <= best
     assert max(count for *_, count in best) >= 3
     return max(arrival - leave for _, _, leave, arrival, _ in best)

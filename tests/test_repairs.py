@@ -10,7 +10,7 @@ from transitloom.operators.quality.repairs import estimated_positions, estimated
 
 def test_times_at_the_ends_follow_the_usual_run_time_or_else_the_distance(spark):
     journeys = [
-        *(journey(n, ("a", 0), ("b", run), ("c", run + 60)) for n, run in enumerate((90, 100, 900))),
+        *(journey(run, ("a", 0), ("b", run), ("c", run + 60)) for run in (90, 100, 900)),
         journey(3, ("a", None), ("b", 5000), ("c", None), ("d", None)),
         journey(4, ("a", 1000), ("b", None), ("d", 1400)),
         journey(5, ("a", None), ("b", 30)),

@@ -126,7 +126,7 @@ def test_journeys_that_touch_do_not_overlap_and_night_runs_carry_over(spark):
 
 def test_an_import_is_judged_by_its_journeys_from_the_first_day_on(spark):
     def with_counts(**counts):
-        journeys = [shuttle(n, 0, line=line) for line, count in counts.items() for n in range(count)]
+        journeys = [shuttle(n, 0, line=line) for line, runs in counts.items() for n in range(runs)]
         return small_timetable(spark, journeys, {"g": march(4, 5)})
 
     old, new = with_counts(a=1, b=2, c=1, same=1), with_counts(b=1, c=2, d=1, same=1)

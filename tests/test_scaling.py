@@ -90,9 +90,8 @@ def test_one_small_table_is_filtered_out_before_the_lines_are_dealt_into_blocks(
 def test_a_narrowed_archive_gives_only_its_own_lines(cluster, open_data_set):
     data = open_data_set("awkward")
     lines = TableArchive.read(cluster, data.folder).in_folder("calendar").lines()
-    expected = data.sql(
-        "FROM delivery_lines SEMI JOIN (FROM deliveries WHERE folder = 'calendar') USING (delivery_id)"
-    )
+    calendars = "FROM deliveries WHERE folder = 'calendar'"
+    expected = data.sql(f"FROM delivery_lines SEMI JOIN ({calendars}) USING (delivery_id)")
     assert_same_rows(rows_of(lines), expected.fetchall())
 
 

@@ -4,6 +4,8 @@ Rows are reduced to one per file before they are ordered. As a line, group or su
 any number of versions, those are first compared within short periods.
 """
 
+from os.path import commonprefix
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from transitloom.sources.scratch import materialize
 def line_versions(lines: DataFrame) -> DataFrame:
     """Turn typed LINE records into a history with one row per stretch of unchanged values."""
     per_file = first_per_key(lines, [*ROUTE, "file_name"], "line_no").withColumn("files", F.lit(1))
-    versions = _merge_unchanged(_merge_unchanged(per_file, _period_of("file_name")))
+    per_file = materialize(per_file)
+    versions = _merge_unchanged(_merge_unchanged(per_file, _period_of(per_file, "file_name")))
     in_order = Window.partitionBy(ROUTE).orderBy("file_name")
     return versions.select(
         *ROUTE,
@@ -35,8 +38,9 @@ def journey_differences(passtimes: DataFrame, holdings: DataFrame) -> DataFrame:
 
     The versions come from ``holdings``, because one without a sound record still is a version.
     """
-    held = holdings.select(*GROUP, "file_name")
-    versions = with_neighbours(held, GROUP, _period_of("file_name"), ["file_name"], "file_name")
+    held = materialize(holdings.select(*GROUP, "file_name"))
+    period = _period_of(held, "file_name")
+    versions = with_neighbours(held, GROUP, period, ["file_name"], "file_name")
 
     calls = passtimes.select(
         *GROUP, "file_name", "line_no", *CALL_ORDER, trip_id().alias("trip_id"), *_named_seconds()
@@ -85,7 +89,7 @@ def date_differences(dates: DataFrame, calendars: DataFrame) -> DataFrame:
     versions = with_neighbours(
         calendars.join(spans, "file_name", "left"),
         ["subscription"],
-        _period_of("created"),
+        F.substring("created", 1, len("yyyy-MM-ddTHH")),
         ["created", "file_name"],
         *spans.columns,
     )
@@ -105,9 +109,14 @@ def _named_seconds() -> list[Column]:
     return [seconds.alias(name) for name, seconds in call_seconds().items()]
 
 
-def _period_of(column: str) -> Column:
-    """A block for ordering texts. Any leading part would do, as it sorts like the whole text."""
-    return F.substring(column, 1, len("yyyy-MM-ddTHH"))
+def _period_of(rows: DataFrame, column: str) -> Column:
+    """A block for ordering texts: a few characters beyond the start that all of them share.
+
+    Any leading part would give the same result, as it sorts like the whole text.
+    """
+    lowest, highest = rows.select(F.min(column), F.max(column)).first()
+    shared = len(commonprefix([lowest or "", highest or ""]))
+    return F.substring(column, 1, max(shared + len("ddTHH"), len("yyyy-MM-ddTHH")))
 
 
 def _merge_unchanged(stretches: DataFrame, *within: Column) -> DataFrame:

@@ -138,7 +138,8 @@ def _settle(state: DataFrame, links: DataFrame, max_metres: int, may_move: bool)
     verdict = verdict.when(in_range(swapped), found("swapped", swapped))
     if may_move:
         nearest = F.min(F.struct(_metres(median, at), at))["at"]
-        verdict = verdict.otherwise(found(None, F.when(in_range(median), median).otherwise(nearest)))
+        proposal = F.when(in_range(median), median).otherwise(nearest)
+        verdict = verdict.otherwise(found(None, proposal))
 
     def one_pass(stops: DataFrame) -> DataFrame:
         others = stops.select(point.alias("near"), "verdict", F.lit(True).alias("was_doubted"))

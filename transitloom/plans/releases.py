@@ -41,8 +41,8 @@ class ReleaseLog:
             live = read_feed(spark, request.feed_dir)
             counted |= {"live_trips": live["trips.txt"], "live_stop_times": live["stop_times.txt"]}
 
-        subjects = stack(rows.select(F.lit(name).alias("subject")) for name, rows in counted.items())
-        entry = subjects.select(
+        subjects = (rows.select(F.lit(name).alias("subject")) for name, rows in counted.items())
+        entry = stack(subjects).select(
             F.lit("refused" if release.refusal else "published").alias("outcome"),
             F.lit(release.refusal).cast("string").alias("refusal"),
             *(F.count_if(F.col("subject") == name).alias(name) for name in _COUNTS),

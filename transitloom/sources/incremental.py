@@ -91,9 +91,9 @@ class KeyedTable:
         return self._current(self._stamps)
 
     def seed(self, rows: DataFrame) -> None:
-        """Start the table as a copy of ``rows``, unless it exists already."""
+        """Start the table as a copy of its own columns of ``rows``, unless it exists already."""
         if not self.exists():
-            self.replace(self.stamps(), rows)
+            self.replace(self.stamps(), rows.select(self.read().columns))
 
     def replace(self, stamps: DataFrame, rows: DataFrame) -> None:
         """Give each key in ``stamps`` exactly its rows in ``rows``, which may be none."""
