@@ -15,6 +15,7 @@ from transitloom.functions.barriers import splittable
 from transitloom.llm.columns import draw
 from transitloom.llm.documents import DOCUMENT, NO_ID, Annotated, keyed
 from transitloom.llm.minhash import TensoredMinHash, table_keys
+from transitloom.llm.stars import as_stars
 from transitloom.operators.common.graphs import connected_components
 from transitloom.operators.common.keys import first_per_key
 from transitloom.sources.scratch import materialize, materialize_outcome
@@ -142,7 +143,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, method: TensoredMinHash) -> Dat
 
 
 def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
-    merged = connected_components(components.toDF("member", "node"), links)
+    merged = connected_components(components.toDF("member", "node"), as_stars(links))
     return merged.select(F.col("member").alias("node"), F.col("leader").alias("component"))
 
 
