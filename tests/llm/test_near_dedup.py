@@ -63,7 +63,9 @@ def test_a_pair_right_at_the_threshold_is_linked(spark):
     assert rows_of(groups, "component_id") == [(0,), (0,), (2,), (3,)]
 
 
-def test_large_groups_take_few_comparisons(spark, monkeypatch):
+@pytest.fixture
+def comparisons(monkeypatch):
+    """The number of pairs verified in each pass."""
     verify, pairs = near_dedup._verified, []
 
     def counting(candidates, *others):
@@ -71,10 +73,25 @@ def test_large_groups_take_few_comparisons(spark, monkeypatch):
         return verify(candidates, *others)
 
     monkeypatch.setattr(near_dedup, "_verified", counting)
+    return pairs
+
+
+def test_large_groups_take_few_comparisons(spark, comparisons):
     texts = [prose(0, 50)] * 600 + [edited(prose(1, 200), seed, 1) for seed in range(600)]
     texts += [f"{prose(2, 100)} {prose(seed, 30)}" for seed in range(10, 610)]
     assert drop_near_duplicates(documents(spark, enumerate(texts))).count() == 602
-    assert sum(pairs) < 5 * len(texts)
+    assert sum(comparisons) < 5 * len(texts)
+
+
+def test_a_family_whose_edits_coincide_by_chance_takes_few_comparisons(spark, comparisons):
+    def variant(seed):
+        words = edited(prose(1, 150), seed, seed % 12).split()
+        return " ".join("the" if word.startswith("e") else word for word in words)
+
+    rows = [(seed, variant(seed)) for seed in range(900)]
+    groups = near_duplicate_groups(documents(spark, rows), TensoredMinHash(3, 85))
+    assert_same_rows(rows_of(groups, *RESULT), all_pairs(rows, 3, 85))
+    assert sum(comparisons) < 40 * len(rows)
 
 
 def test_tables_are_all_pairs_of_far_fewer_collections(spark):
@@ -87,7 +104,8 @@ def test_tables_are_all_pairs_of_far_fewer_collections(spark):
 def test_odd_rows(spark):
     docs = odd_documents(spark).withColumn("kept", F.lit("old"))
     found = [tuple(row[name] for name in RESULT) for row in intact(near_duplicate_groups(docs))]
-    alone = [(1, 0), (2, 0), (3, 0), (4, 1), (6, 36), (6, 36), (-8, 2), (LONG_ID, 59_996), (None, 0)]
+    alone = [(1, 0), (2, 0), (3, 0), (4, 1), (6, 36), (6, 36), (-8, 2), (None, 0)]
+    alone.append((LONG_ID, 59_996))
     copies = [(5, 36, 5, True), (5, 36, 5, False), (None, 36, 5, False)]
     assert_same_rows(found, [(doc_id, size, doc_id, True) for doc_id, size in alone] + copies)
     assert drop_near_duplicates(docs.limit(0)).collect() == []

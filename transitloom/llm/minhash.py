@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from transitloom.llm.batches import Tokens, over_texts
 
 _SHINGLES_AT_ONCE = 4096
+_PARITY_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -56,9 +57,13 @@ class TensoredMinHash:
         return 100 * shared >= self.percent * (size + other_size - shared)
 
     def shingles(self) -> Column:
-        """The whole shingle set of ``text``, as 64-bit hashes."""
-        sets = over_texts(lambda texts: {"set": self._shingle_sets(texts)}, "set array<bigint>")
-        return sets["set"]
+        """A struct of all ``shingles`` of ``text`` as 64-bit hashes, and their ``parity`` map."""
+
+        def shingle_texts(texts: pa.Array) -> dict:
+            sets = self._shingle_sets(texts)
+            return {"shingles": sets, "parity": [_parity(shingles) for shingles in sets]}
+
+        return over_texts(shingle_texts, "shingles array<bigint>, parity array<bigint>")
 
     def sketch(self) -> Column:
         """A struct of the set's 128-bit digest ``node``, ``n_shingles`` and ``half_keys``."""
@@ -104,6 +109,16 @@ def table_keys(half_keys: Column) -> Column:
     return F.flatten(F.transform(half_keys, with_earlier))
 
 
+def unshared_at_least(parity: Column, other: Column) -> Column:
+    """Each bit in which two parity maps differ stands for a shingle that only one set has."""
+    return sum(F.bit_count(parity[word].bitwiseXOR(other[word])) for word in range(_PARITY_WORDS))
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    bits = 64 * _PARITY_WORDS
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) % 2).view(np.int64)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])

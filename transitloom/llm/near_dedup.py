@@ -1,20 +1,21 @@
 """Groups of near-duplicate documents, found by tensored MinHash and confirmed on whole sets.
 
 Documents with equal shingle sets collapse into one *node*. Nodes that share a table key form a
-*bucket*, but the pairs of a bucket are not listed. Its members are compared with the most central
-one, which settles a family of near copies at one comparison each. Only buckets that still span
-several components go on, with ever more *pivots*, until every member has been one. Before each
-such pass, members are dropped that have too few shingles in common with other components to link
-to any; that settles documents which merely quote the same passage. No link is lost either way.
+*bucket*, but the pairs of a bucket are not listed. Its members are verified against the most
+central one, which settles a family of near copies at one comparison each.
+
+Some buckets still span several components after that, such as those of documents that quote the
+same passage. Their members are regrouped by their rarest shingles, which no linked pair can avoid
+sharing, and compared with ever more *pivots* until every pair that could link has been tried.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.functions.barriers import splittable
 from transitloom.llm.columns import draw
 from transitloom.llm.documents import DOCUMENT, NO_ID, Annotated, keyed
-from transitloom.llm.minhash import TensoredMinHash, table_keys
+from transitloom.llm.minhash import TensoredMinHash, table_keys, unshared_at_least
 from transitloom.llm.stars import as_stars
 from transitloom.operators.common.graphs import connected_components
 from transitloom.operators.common.keys import first_per_key
@@ -59,21 +60,25 @@ def _annotate(docs: DataFrame, method: TensoredMinHash) -> Annotated:
 
 def _components(docs: DataFrame, nodes: DataFrame, method: TensoredMinHash) -> DataFrame:
     """The ``component`` of every ``node`` that shares a bucket with another."""
-    unlinked = {"component": F.col("node"), "shareable": F.col("n_shingles")}
+    unlinked = {
+        "component": F.col("node"),
+        "shareable": F.col("n_shingles"),
+        "parity": F.lit(None).cast("array<bigint>"),
+    }
     members = _undecided(_bucket_members(nodes).withColumns(unlinked), method)
     involved = nodes.join(members.select("node").distinct(), "node").select(*DOCUMENT, "node")
     texts = keyed(docs, "text").join(involved, DOCUMENT).dropDuplicates(DOCUMENT)
-    sets = materialize(texts.select("node", method.shingles().alias("shingles")))
+    sets = materialize(texts.select("node", method.shingles().alias("set")).select("node", "set.*"))
 
     components, pivots = sets.select("node", F.col("node").alias("component")), 0
     while not members.isEmpty():
         links = _verified(_pivot_pairs(members, pivots, method), sets, method)
         components = _merge(components, links)
-        unfinished = members.where(F.col("bucket_size") > max(pivots, 2)).drop("component")
+        all_tried = (F.col("bucket_size") == 2) | (F.col("outsiders") <= pivots)
+        unfinished = members.where(~all_tried).drop("component")
         members = _undecided(unfinished.join(components, "node"), method)
-        if not members.isEmpty():
-            bounded = members.drop("shareable").join(_shareable(members, sets), "node")
-            members = _undecided(materialize(bounded), method)
+        if not pivots:
+            members = _undecided(_by_rare_shingles(members, sets, method), method)
         pivots = max(pivots, 1) * _PIVOT_GROWTH
     return components
 
@@ -98,33 +103,46 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _undecided(members: DataFrame, method: TensoredMinHash) -> DataFrame:
-    """Store the members that might yet link to another component within their bucket."""
+    """Store the members that might yet link to another component within their bucket.
+
+    A member has at most ``shareable`` shingles in common with a partner that it first meets here.
+    Every pair still to be tried includes one of the ``outsiders`` to the largest component.
+    """
     component = F.xxhash64("component")
-    buckets = members.groupBy("key").agg(
-        F.count("*").alias("bucket_size"),
+    factions = members.groupBy("key", component.alias("faction")).agg(
+        F.count("*").alias("size"),
         F.max("centrality").alias("centre"),
         F.min("n_shingles").alias("smallest"),
-        (F.min(component) != F.max(component)).alias("is_divided"),
+    )
+    buckets = factions.groupBy("key").agg(
+        F.sum("size").alias("bucket_size"),
+        (F.sum("size") - F.max("size")).alias("outsiders"),
+        F.max_by("faction", F.col("size") + draw("largest", "faction")).alias("largest"),
+        F.max("centre").alias("centre"),
+        F.min("smallest").alias("smallest"),
     )
     shareable, best_partner = F.col("shareable"), F.greatest("smallest", "shareable")
     return materialize(
-        members.select(*_MEMBER, "component", "shareable")
-        .join(splittable(buckets.where("is_divided")), "key")
+        members.select(*_MEMBER, "component", "shareable", "parity")
+        .join(splittable(buckets.where(F.col("outsiders") > 0)), "key")
         .where(method.is_link(shareable, F.col("n_shingles"), best_partner))
-        .drop("smallest", "is_divided")
+        .withColumn("is_outsider", component != F.col("largest"))
+        .drop("smallest", "largest")
     )
 
 
 def _pivot_pairs(members: DataFrame, pivots: int, method: TensoredMinHash) -> DataFrame:
-    """Pair each member with the centre of its bucket and with about ``pivots`` other members."""
-    is_drawn = draw("pivot", "node") * F.col("bucket_size") < pivots
+    """Pair each member with the centre of its bucket and with about ``pivots`` outsiders."""
+    is_drawn = F.col("is_outsider") & (draw("pivot", "node") * F.col("outsiders") < pivots)
     chosen = members.where(is_drawn | (F.col("centrality") == F.col("centre")))
-    at_most = F.least("member.shareable", "pivot.shareable")
+    sizes = F.col("member.n_shingles"), F.col("pivot.n_shingles")
+    unshared = unshared_at_least(F.col("member.parity"), F.col("pivot.parity"))
+    at_most = F.least("member.shareable", "pivot.shareable", F.shiftright(sum(sizes) - unshared, 1))
     return (
         members.alias("member")
         .join(chosen.alias("pivot"), "key")
         .where(F.col("member.component") != F.col("pivot.component"))
-        .where(method.is_link(at_most, F.col("member.n_shingles"), F.col("pivot.n_shingles")))
+        .where(method.is_link(at_most, *sizes))
         .select("member.node", "pivot.node", "member.component", "pivot.component")
         .toDF("node", "pivot", "a", "b")
         .distinct()
@@ -133,6 +151,7 @@ def _pivot_pairs(members: DataFrame, pivots: int, method: TensoredMinHash) -> Da
 
 def _verified(pairs: DataFrame, sets: DataFrame, method: TensoredMinHash) -> DataFrame:
     """The components ``a`` and ``b`` of the pairs whose whole sets are similar enough."""
+    sets = sets.select("node", "shingles")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles"))
     return (
         pairs.join(sets.toDF("pivot", "pivot_shingles"), "pivot")
@@ -147,17 +166,30 @@ def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
     return merged.select(F.col("member").alias("node"), F.col("leader").alias("component"))
 
 
-def _shareable(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles of each member node occur in a member of another component, if any do."""
-    occurrences = (
-        members.select("node", "component")
-        .distinct()
-        .join(sets, "node")
-        .select("node", F.xxhash64("component").alias("owner"), F.explode("shingles").alias("hash"))
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, method: TensoredMinHash) -> DataFrame:
+    """The same nodes in new buckets, one for each shingle that can be the rarest that a link has.
+
+    Such a shingle and all commoner ones are ``shareable``, and must suffice for a link. The most
+    central node is now the one with the commonest shingles, which is the original of a family.
+    """
+    nodes = members.select("node", "n_shingles", "component").distinct()
+    nodes = materialize(nodes.join(sets, "node"))
+    occurrences = nodes.select("node", F.explode("shingles").alias("key"))
+    repeated = occurrences.groupBy("key").count().where(F.col("count") > 1)
+    of_node = Window.partitionBy("node")
+    ranked = occurrences.join(splittable(repeated), "key").select(
+        "key",
+        "node",
+        F.row_number().over(of_node.orderBy(F.desc("count"), "key")).alias("shareable"),
+        F.sum("count").over(of_node).alias("agreeing"),
+    )
+    shareable, size = F.col("shareable"), F.col("n_shingles")
+    return materialize(
+        ranked.join(nodes, "node")
+        .where(method.is_link(shareable, size, shareable))
+        .withColumn("centrality", (F.col("agreeing") + draw("centrality", "node")) / size)
+        .drop("agreeing", "shingles")
     )
-    owners = occurrences.groupBy("hash").agg((F.min("owner") != F.max("owner")).alias("several"))
-    shared = occurrences.join(splittable(owners.where("several")), "hash", "left_semi")
-    return shared.groupBy("node").agg(F.count("*").alias("shareable"))
 
 
 def _name_groups(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
