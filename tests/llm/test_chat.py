@@ -63,7 +63,8 @@ def test_escaping_hides_every_control_string_and_is_reversible(spark):
     texts = [("".join(chance.choices(parts, k=6)),) for _ in range(500)]
     escaped = template.escape(F.col("text"))
     frame = frame_of(spark, texts, "text string")
-    for text, hidden, restored in frame.select("text", escaped, template.unescape(escaped)).collect():
+    there_and_back = frame.select("text", escaped, template.unescape(escaped))
+    for text, hidden, restored in there_and_back.collect():
         assert restored == text
         assert not any(control in hidden for control in template.controls)
     with pytest.raises(ValueError, match="two characters"):

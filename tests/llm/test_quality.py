@@ -71,13 +71,15 @@ def test_odd_rows(spark):
     model = fit_quality_model(docs, labels)
     rows = intact(score_quality(docs, model))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    assert len({(row.text or "", row.score) for row in rows}) == len({row.text or "" for row in rows})
+    by_text = {row.text or "": row.score for row in rows}
+    assert all(row.score == by_text[row.text or ""] for row in rows)
     assert score_quality(docs.limit(0), model).collect() == []
     untaught = fit_quality_model(docs, labels.limit(0))
     assert set(rows_of(score_quality(docs, untaught), "score")) == {(0.5,)}
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample):
-    rows = quality_scores(spark, sample).join(read_table(spark, sample, "labels"), "doc_id").collect()
+    labels = read_table(spark, sample, "labels")
+    rows = quality_scores(spark, sample).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert np.mean([row.predicted == row.quality for row in rows if row.held_out]) > 0.95

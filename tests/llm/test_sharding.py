@@ -56,7 +56,8 @@ def test_bytes_tokens_and_rows_are_even_across_many_lanes(spark):
 
 def test_a_group_of_a_third_of_all_rows_is_spread(spark):
     texts = [prose(number if number % 3 else 0, 20) for number in range(1500)]
-    assert unevenness(by_shard(pack_shards(documents(spark, enumerate(texts)), 8).collect()), size) < 0.02
+    rows = pack_shards(documents(spark, enumerate(texts)), 8).collect()
+    assert unevenness(by_shard(rows), size) < 0.02
 
 
 def test_the_partitioning_of_the_input_changes_nothing(spark):

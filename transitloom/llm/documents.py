@@ -76,7 +76,7 @@ class Annotated:
 
 
 def label_counts(rows: DataFrame, label: str) -> dict:
-    """How many rows have each non-null ``label``, in label order; at most ``MAX_LABELS`` of them."""
+    """How many rows have each non-null ``label``, in order; there may be ``MAX_LABELS``."""
     counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().take(MAX_LABELS + 1)
     if len(counts) > MAX_LABELS:
         raise ValueError(f"More than {MAX_LABELS} different labels; is this the right column?")

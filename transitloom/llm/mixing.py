@@ -1,8 +1,8 @@
 """Mixing a corpus to target weights when a document may belong partly to several domains.
 
 A document with ``t`` tokens, posterior ``p`` and sampling rate ``r`` is expected to give
-``r * t * p[d]`` tokens to domain ``d``. The rates minimise the squared gaps between these totals and
-their targets, each divided by the domain's supply, by projected gradient descent. Measured per
+``r * t * p[d]`` tokens to domain ``d``. The rates minimise the squared gaps between these totals
+and their targets, each divided by the domain's supply, by projected gradient descent. Measured per
 token, that objective has a curvature of at most 1, so a step of 1 always converges.
 
 Rates stay in the distributed table. Each step is one aggregation that returns one number per

@@ -135,7 +135,7 @@ def _repeated_share(tokens: Tokens, length: int) -> np.ndarray:
     for step in range(length):
         hashes = (hashes + tokens.codes[step : step + runs].astype(np.uint64)) * _GOLDEN_RATIO_HASH
     owners = tokens.owners[:runs]
-    # The text's number goes above the hash, so that one sort brings each text's equal runs together.
+    # The text's number goes above the hash, so that one sort brings its equal runs together.
     owner_bits = len(tokens.counts).bit_length()
     keys = owners.astype(np.uint64) << (64 - owner_bits) | hashes >> owner_bits
     keys = np.sort(keys[owners == tokens.owners[length - 1 :]])
