@@ -40,8 +40,7 @@ def area_spread(timetable: Timetable) -> DataFrame:
         F.col("locationx_ew"), F.col("locationy_ns"), F.col("centre_x"), F.col("centre_y")
     )
     return (
-        area_members(points)
-        .join(splittable(centres), "stopareacode")
+        splittable(area_members(points).join(splittable(centres), "stopareacode"))
         .groupBy(centres.columns)
         .agg(F.max(distance).alias("radius"))
     )

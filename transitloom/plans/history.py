@@ -1,4 +1,4 @@
-"""Rebuilding what was planned for past days, to judge punctuality or settle contracts against."""
+"""Rebuilding what was planned for past days, for instance to measure punctuality against."""
 
 from datetime import date
 from functools import partial

@@ -81,8 +81,8 @@ def refreshed(spark: SparkSession, snapshot: Timetable, live_dir: str) -> Timeta
     targets = _live_tables(spark, live_dir).items()
     live = {table: target.read() for table, target in targets if target.exists()}
     if TIMING_POINT in live and STOP_ACCESSIBILITY in snapshot[TIMING_POINT].columns:
-        surveyed = snapshot[TIMING_POINT].select(*TIMING_POINT.key, STOP_ACCESSIBILITY)
-        live[TIMING_POINT] = live[TIMING_POINT].join(surveyed, TIMING_POINT.key, "left")
+        access = snapshot[TIMING_POINT].select(*TIMING_POINT.key, STOP_ACCESSIBILITY)
+        live[TIMING_POINT] = live[TIMING_POINT].join(access, TIMING_POINT.key, "left")
     return snapshot.replacing(live)
 
 
