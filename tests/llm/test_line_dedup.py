@@ -82,6 +82,22 @@ def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
     assert sum(pairs) < 30 * len(rows)
 
 
+def test_the_prefix_tokens_are_shuffled_once(spark, monkeypatch, capsys):
+    find_suspects = line_dedup._SimilarityJoin.suspects
+
+    def explain_and_stop(join, lines):
+        find_suspects(join, lines).explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(line_dedup._SimilarityJoin, "suspects", explain_and_stop)
+    static = spark.newSession()
+    static.conf.set("spark.sql.adaptive.enabled", "false")
+    static.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.raises(InterruptedError):
+        remove_repeated_lines(documents(static, [(1, "a b")]))
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert_same_rows(outcome(intact(remove_repeated_lines(docs))), brute_force(ODD_ROWS))

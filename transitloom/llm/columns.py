@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In Java, white space is exactly the space and the characters from tab to carriage return.
-_WORD = r"\S+"
+_OTHER_WHITE_SPACE = "\t\n\x0b\x0c\r"
 _DRAW_BITS = 52
 
 
@@ -16,8 +15,10 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    """The runs of characters between ASCII white space. Plain splitting beats a pattern here."""
+    for character in _OTHER_WHITE_SPACE:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def word_count(text: Column) -> Column:

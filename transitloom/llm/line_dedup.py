@@ -15,30 +15,35 @@ in layers of growing size, and a line leaves the search as soon as a layer has m
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.functions.barriers import computed_once, splittable
+from transitloom.functions.barriers import splittable
 from transitloom.llm.columns import draw, let, text_or_empty, words_of
 from transitloom.llm.documents import DOCUMENT, NO_ID, Annotated, keyed
 from transitloom.sources.scratch import materialize, materialize_outcome
 
 _PLACE = ["sort_id", "line_no"]
 _LINE = [*DOCUMENT, "line_no"]
-_BITMAPS = ["odd_bits", "even_bits"]
-_WORD_SET = ["set_hash", *_BITMAPS]
+# The parity tells apart the lines of different texts that share an id.
+_JUDGED = [*_PLACE, "parity"]
+_WORD_SET = ["set_hash", "parity"]
+_WORDS_FOR_WIDE_BITMAP = 90
 _COUNTER_BITS = 20
-_LAYER_GROWTH = 16
+_LAYER_GROWTH = 32
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
     """Remove from ``text`` each line whose word set is like that of any earlier line.
 
     Sets are alike if their Jaccard similarity is at least ``percent`` / 100. Lines are ordered by
-    ``doc_id``, null last, and then by position; an earlier line counts even if it is removed itself.
-    Lines of fewer than ``min_words`` different words, and so all blank ones, stay and match nothing.
+    ``doc_id``, null last, and then by position; an earlier line counts even if it is removed too.
+    Lines of under ``min_words`` different words, and so all blank ones, stay and match nothing.
 
     Adds ``n_lines`` (before removal), ``n_removed`` and ``removed``, which lists for each removed
     line its ``line_no`` from 0, and the ``like_doc_id`` and ``like_line_no`` of an earlier match.
@@ -52,9 +57,12 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1
     join = _SimilarityJoin(percent)
 
     def find_removals() -> DataFrame:
-        lines = materialize(join.describe_lines(docs, max(min_words, 1)))
-        copies = materialize(_later_copies(lines))
-        suspects = materialize(join.suspects(lines.join(copies, _LINE, "left_anti")))
+        with _word_sets(docs) as word_sets:
+            lines = materialize(_summaries(word_sets).where(F.col("size") >= min_words))
+            copies = materialize(_later_copies(lines))
+            originals = lines.join(copies, _LINE, "left_anti").join(join.prefixes(word_sets), _LINE)
+            originals = materialize(originals.drop("text_hash", "set_hash"))
+        suspects = materialize(join.suspects(originals))
         matched = join.later_matches(suspects, materialize(_words_at(docs, suspects)))
         like = F.struct(
             "line_no",
@@ -66,8 +74,9 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1
 
     found = Annotated.by_table(docs, materialize_outcome(docs.sparkSession, find_removals))
     removed = F.coalesce(found["removed"], F.array())
+    shortened = let(F.split("text", "\n"), lambda lines: _without(lines, removed["line_no"]))
     return found.with_columns(
-        text=let(F.split("text", "\n"), lambda lines: _without(lines, removed["line_no"])),
+        text=F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")),
         n_lines=F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)),
         n_removed=F.size(removed),
         removed=removed,
@@ -80,40 +89,25 @@ class _SimilarityJoin:
 
     percent: int
 
-    def describe_lines(self, docs: DataFrame, min_words: int) -> DataFrame:
-        """The size, fingerprint, bitmaps and prefix of the word set of every line."""
-        rarity = _rarity_table(docs)
-        hashes = F.array_distinct(F.transform(words_of(F.col("line")), lambda w: F.xxhash64(w)))
-        ordered = F.sort_array(F.transform(hashes, lambda word: _sort_key(word, rarity)))
-        size = F.size("tokens")
-        prefix_length = size - F.ceil(size.cast("long") * self.percent / 100).cast("int") + 1
-        return (
-            _lines(docs)
-            .select(*_LINE, computed_once(ordered).alias("tokens"))
-            .where(size >= min_words)
-            .select(
-                *_LINE,
-                size.alias("size"),
-                F.xxhash64("tokens").alias("set_hash"),
-                _parity_bits(F.col("tokens"), half=1).alias("odd_bits"),
-                _parity_bits(F.col("tokens"), half=0).alias("even_bits"),
-                F.slice("tokens", 1, prefix_length).alias("prefix"),
-            )
-        )
+    def prefixes(self, word_sets: DataFrame) -> DataFrame:
+        """Per line, its rarest words in order: so many that a similar line must have one."""
+        rarity, size = _rarity_table(word_sets), F.size("hashes")
+        ordered = F.sort_array(F.transform("hashes", lambda word: _sort_key(word, rarity)))
+        length = size - F.ceil(size.cast("long") * self.percent / 100).cast("int") + 1
+        return word_sets.select(*_LINE, F.slice(ordered, 1, length).alias("prefix"))
 
     def suspects(self, lines: DataFrame) -> DataFrame:
         """The prefix tokens through which a line passes all filters with some other line.
 
         This semi join stops at the first such line, and leaves a small part of all tokens.
         """
-        tokens = lines.select(
-            *_PLACE, "size", *_BITMAPS, F.posexplode("prefix").alias("position", "token")
-        )
+        # With the columns left in their stored order, both sides read one and the same shuffle.
+        tokens = lines.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
         elsewhere = (F.col("x.sort_id") != F.col("y.sort_id")) | (
             F.col("x.line_no") != F.col("y.line_no")
         )
         found = tokens.alias("x").join(tokens.alias("y"), self._filters() & elsewhere, "left_semi")
-        along_line = Window.partitionBy(*_PLACE, "size", *_BITMAPS).orderBy("position")
+        along_line = Window.partitionBy(_JUDGED).orderBy("position")
         return found.distinct().withColumn("previous", F.lag("token").over(along_line))
 
     def later_matches(self, suspects: DataFrame, words: DataFrame) -> DataFrame:
@@ -129,11 +123,11 @@ class _SimilarityJoin:
         for layer in range(top_layer, -1, -1):
             tried = suspects.where(F.least(depth, F.lit(top_layer)) == layer)
             pairs = undecided.alias("x").join(tried.alias("y"), is_candidate)
-            judged = [f"x.{name}" for name in (*_PLACE, *_BITMAPS)]
+            judged = [f"x.{name}" for name in _JUDGED]
             pairs = pairs.select(*judged, _place("y").alias("like")).distinct()
             found = materialize(self._verified(pairs, words))
             matched = found if matched is None else matched.unionByName(found)
-            undecided = suspects.join(matched, [*_PLACE, *_BITMAPS], "left_anti")
+            undecided = suspects.join(matched, _JUDGED, "left_anti")
         return matched.select(*_LINE, "like")
 
     def _verified(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -141,9 +135,9 @@ class _SimilarityJoin:
         shared = F.size(F.array_intersect("words", "like_words"))
         return (
             pairs.join(earlier, "like")
-            .join(words, [*_PLACE, *_BITMAPS])
+            .join(words, _JUDGED)
             .where(self._is_enough(shared, F.size("words") + F.size("like_words")))
-            .select(*_LINE, *_BITMAPS, "like")
+            .select(*_LINE, "parity", "like")
         )
 
     def _filters(self) -> Column:
@@ -152,12 +146,14 @@ class _SimilarityJoin:
         shorter = F.least("x.size", "y.size")
         left = F.least(*(F.col(f"{side}.size") - F.col(f"{side}.position") for side in "xy"))
         # Each bit in which the bitmaps differ stands for a word that only one of the lines has.
-        unshared = sum(F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _BITMAPS)
+        differing = F.col("x.parity").bitwiseXOR(F.col("y.parity"))
+        in_half = F.coalesce(F.col("x.half_parity").bitwiseXOR(F.col("y.half_parity")), F.lit(0))
+        unshared = F.bit_count(in_half) + F.bit_count(differing.bitwiseXOR(in_half))
         return (
             (F.col("x.token") == F.col("y.token"))
+            & self._is_enough(F.shiftright(sizes - unshared, 1), sizes)
             & self._is_enough(shorter, sizes)
             & self._is_enough(left, sizes)
-            & self._is_enough(F.shiftright(sizes - unshared, 1), sizes)
         )
 
     def _is_enough(self, shared: Column, sizes: Column) -> Column:
@@ -165,9 +161,57 @@ class _SimilarityJoin:
         return shared.cast("long") * (100 + self.percent) >= sizes.cast("long") * self.percent
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    lines = F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "line")
-    return keyed(docs, "text").select(*DOCUMENT, lines)
+@contextmanager
+def _word_sets(docs: DataFrame) -> Iterator[DataFrame]:
+    """The different word ``hashes`` of every line, cached on disk for their several readers.
+
+    What is lost with an executor is split again from the texts.
+    """
+    line = F.col("line")
+    has_only_spaces = line.rlike(r"\A[^\t-\r]*+\z")
+    parts = F.when(has_only_spaces, F.split(line, " ")).otherwise(words_of(line))
+    hashes = F.transform(parts, lambda part: F.xxhash64(part))
+    word_sets = (
+        keyed(docs, "text")
+        .select(*DOCUMENT, F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "line"))
+        .select(*_LINE, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("hashes"))
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    try:
+        yield _without_repeated_rows(word_sets)
+    finally:
+        word_sets.unpersist(blocking=True)
+
+
+def _without_repeated_rows(lines: DataFrame) -> DataFrame:
+    """Each document's lines once. Repeats are rare, so only those that have one are shuffled."""
+    rows = lines.where(F.col("line_no") == 0).groupBy(DOCUMENT).count()
+    repeated = materialize(rows.where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return lines
+    once = lines.join(repeated, DOCUMENT, "left_semi").dropDuplicates(_LINE)
+    return lines.join(repeated, DOCUMENT, "left_anti").unionByName(once)
+
+
+def _summaries(word_sets: DataFrame) -> DataFrame:
+    """The size, fingerprint and bitmaps of every word set that is not empty.
+
+    Each word flips one of the 64 bits of ``parity``. Long lines fill that up, so ``half_parity``,
+    the same map for only half of all words, doubles its width for them. Exploding the words keeps
+    this in compiled code, which is several times faster than a lambda.
+    """
+    word, size = F.col("word"), F.count("*").cast("int")
+    half_parity = F.bit_xor(F.when(word < 0, _bit(word)).otherwise(0))
+    return (
+        word_sets.select(*_LINE, F.explode("hashes").alias("word"))
+        .groupBy(_LINE)
+        .agg(
+            size.alias("size"),
+            F.bit_xor(word).alias("set_hash"),
+            F.bit_xor(_bit(word)).alias("parity"),
+            F.when(size >= _WORDS_FOR_WIDE_BITMAP, half_parity).alias("half_parity"),
+        )
+    )
 
 
 def _place(side: str) -> Column:
@@ -178,41 +222,30 @@ def _counter(word_hash: Column) -> Column:
     return F.shiftrightunsigned(word_hash, 64 - _COUNTER_BITS).cast("int")
 
 
-def _rarity_table(docs: DataFrame) -> Column:
-    """A literal of one byte per hashed counter: the logarithm of how often its words occur.
+def _rarity_table(word_sets: DataFrame) -> Column:
+    """A literal of one byte per hashed counter: the logarithm of how many lines have its words.
 
     Its size is fixed whatever the vocabulary. Words that share a counter look commoner than they
     are, which can add candidates but never loses a match: any fixed order of words is exact.
     """
-    words = docs.select(F.explode(words_of(text_or_empty())).alias("word"))
-    counts = words.groupBy(_counter(F.xxhash64("word")).alias("counter")).count()
-    levels = counts.groupBy(F.floor(2 * F.log2("count"))).agg(F.collect_list("counter"))
+    words = word_sets.select(F.explode("hashes").alias("word"))
+    counts = words.groupBy(_counter(F.col("word")).alias("counter")).count()
+    entry = F.col("counter") * 128 + (2 * F.log2("count")).cast("int")
     table = bytearray(1 << _COUNTER_BITS)
-    for level, counters in levels.collect():
-        for counter in counters:
-            table[counter] = level
+    for _, entries in counts.groupBy(F.col("counter") % 1024).agg(F.collect_list(entry)).collect():
+        for packed in entries:
+            table[packed // 128] = packed % 128
     return F.lit(bytes(table))
 
 
 def _sort_key(word_hash: Column, rarity: Column) -> Column:
     """A number for a word that sorts rare words first: its level above 56 bits of its hash."""
     level = F.ascii(F.substring(rarity, _counter(word_hash) + 1, 1).cast("string"))
-    return F.shiftleft(level.cast("long"), 56).bitwiseOR(_short_hash(word_hash))
-
+    return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-def _short_hash(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 8)
 
-
-def _parity_bits(tokens: Column, half: int) -> Column:
-    """One half of a 128-bit map in which every token flips the bit that its lowest bits name."""
-
-    def flip(bits: Column, token: Column) -> Column:
-        in_half = token.bitwiseAND(1).bitwiseXOR(1 - half)
-        position = F.shiftright(token.bitwiseAND(127), 1).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", in_half, position))
-
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+def _bit(word_hash: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), word_hash.bitwiseAND(63).cast("int"))
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
@@ -228,10 +261,7 @@ def _later_copies(lines: DataFrame) -> DataFrame:
 
 
 def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The different ``words`` of the lines at ``places``.
-
-    The bitmaps tell apart the lines of different texts that share an id.
-    """
+    """The different ``words`` of the lines at ``places``."""
     wanted = places.groupBy("sort_id").agg(F.collect_set("line_no").alias("wanted"))
 
     def pick(lines: Column) -> Column:
@@ -240,14 +270,16 @@ def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
         )
 
     words = F.array_distinct(words_of(F.col("line")))
-    tokens = F.transform("words", lambda word: _short_hash(F.xxhash64(word)))
+    parity = F.aggregate(
+        "words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(_bit(F.xxhash64(word)))
+    )
     return (
         keyed(docs, "text")
         .join(splittable(wanted), "sort_id")
         .select(*DOCUMENT, F.inline(let(F.split(text_or_empty(), "\n"), pick)))
         .where(F.col("line").isNotNull())
-        .select(*_LINE, computed_once(words).alias("words"))
-        .withColumns({"odd_bits": _parity_bits(tokens, 1), "even_bits": _parity_bits(tokens, 0)})
+        .select(*_LINE, words.alias("words"))
+        .withColumn("parity", parity)
     )
 
 
