@@ -35,6 +35,7 @@ _JUDGED = [*_PLACE, "parity"]
 _WORD_SET = ["set_hash", "parity"]
 _WORDS_FOR_WIDE_BITMAP = 90
 _COUNTER_BITS = 20
+_BAND_BITS = 5
 _LAYER_GROWTH = 32
 
 
@@ -93,22 +94,30 @@ class _SimilarityJoin:
         """Per line, its rarest words in order: so many that a similar line must have one."""
         rarity, size = _rarity_table(word_sets), F.size("hashes")
         ordered = F.sort_array(F.transform("hashes", lambda word: _sort_key(word, rarity)))
-        length = size - F.ceil(size.cast("long") * self.percent / 100).cast("int") + 1
+        length = size - self._least_overlap(size) + 1
         return word_sets.select(*_LINE, F.slice(ordered, 1, length).alias("prefix"))
 
     def suspects(self, lines: DataFrame) -> DataFrame:
         """The prefix tokens through which a line passes all filters with some other line.
 
-        This semi join stops at the first such line, and leaves a small part of all tokens.
+        This semi join stops at the first such line, and leaves a small part of all tokens. Its key
+        also holds the size band of the shorter line, so lines of unlike sizes are never compared.
         """
-        # With the columns left in their stored order, both sides read one and the same shuffle.
+        size, token = F.col("size").cast("long"), F.col("token")
+        left = size - F.col("position")
+        longest_partner = F.floor(left * (100 + self.percent) / self.percent) - size
+        shorter_sizes = self._least_overlap(size), F.least(size, longest_partner)
+        bands = F.sequence(*(token + F.floor(F.log2(bound)) for bound in shorter_sizes))
+        # With the columns left in their order, both sides read one and the same shuffle.
         tokens = lines.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+        tokens = tokens.withColumn("token", F.explode(bands))
         elsewhere = (F.col("x.sort_id") != F.col("y.sort_id")) | (
             F.col("x.line_no") != F.col("y.line_no")
         )
         found = tokens.alias("x").join(tokens.alias("y"), self._filters() & elsewhere, "left_semi")
+        found = found.withColumn("token", token - token % (1 << _BAND_BITS)).distinct()
         along_line = Window.partitionBy(_JUDGED).orderBy("position")
-        return found.distinct().withColumn("previous", F.lag("token").over(along_line))
+        return found.withColumn("previous", F.lag("token").over(along_line))
 
     def later_matches(self, suspects: DataFrame, words: DataFrame) -> DataFrame:
         """The lines that are similar to an earlier one, with the place of one such as ``like``."""
@@ -156,6 +165,9 @@ class _SimilarityJoin:
             & self._is_enough(left, sizes)
         )
 
+    def _least_overlap(self, size: Column) -> Column:
+        return F.ceil(size.cast("long") * self.percent / 100).cast("int")
+
     def _is_enough(self, shared: Column, sizes: Column) -> Column:
         """Whether two sets of ``sizes`` words together are alike if they have ``shared`` words."""
         return shared.cast("long") * (100 + self.percent) >= sizes.cast("long") * self.percent
@@ -239,9 +251,10 @@ def _rarity_table(word_sets: DataFrame) -> Column:
 
 
 def _sort_key(word_hash: Column, rarity: Column) -> Column:
-    """A number for a word that sorts rare words first: its level above 56 bits of its hash."""
+    """A number that sorts rare words first: its level, its hash and room for a band."""
     level = F.ascii(F.substring(rarity, _counter(word_hash) + 1, 1).cast("string"))
-    return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+    own_bits = word_hash.bitwiseAND((1 << 56) - (1 << _BAND_BITS))
+    return F.shiftleft(level.cast("long"), 56).bitwiseOR(own_bits)
 
 
 def _bit(word_hash: Column) -> Column:
@@ -275,7 +288,7 @@ def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     )
     return (
         keyed(docs, "text")
-        .join(splittable(wanted), "sort_id")
+        .join(splittable(wanted).hint("shuffle_hash"), "sort_id")
         .select(*DOCUMENT, F.inline(let(F.split(text_or_empty(), "\n"), pick)))
         .where(F.col("line").isNotNull())
         .select(*_LINE, words.alias("words"))
