@@ -98,6 +98,17 @@ def test_the_prefix_tokens_are_shuffled_once(spark, monkeypatch, capsys):
     assert "ReusedExchange" in capsys.readouterr().out
 
 
+def test_prefixes_take_rare_words_from_a_table_that_no_row_or_plan_carries(spark, capsys):
+    rows = [(number, f"the of and rare{number}") for number in range(20)]
+    with line_dedup._word_sets(documents(spark, rows)) as word_sets:
+        prefixes = line_dedup._SimilarityJoin(80).prefixes(word_sets)
+        prefixes.explain()
+        assert len({tuple(row.prefix) for row in prefixes.collect()}) == len(rows)
+    plan = capsys.readouterr().out
+    assert "Subquery" in plan and "AS rarity" not in plan
+    assert len(plan) < 20_000
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert_same_rows(outcome(intact(remove_repeated_lines(docs))), brute_force(ODD_ROWS))

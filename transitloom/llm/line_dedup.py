@@ -92,7 +92,9 @@ class _SimilarityJoin:
 
     def prefixes(self, word_sets: DataFrame) -> DataFrame:
         """Per line, its rarest words in order: so many that a similar line must have one."""
-        rarity, size = _rarity_table(word_sets), F.size("hashes")
+        # As a subquery the table reaches every task once, without being written into the plan.
+        word_sets = word_sets.withColumn("rarity", _rarity_table(word_sets).scalar())
+        rarity, size = F.col("rarity"), F.size("hashes")
         ordered = F.sort_array(F.transform("hashes", lambda word: _sort_key(word, rarity)))
         length = size - self._least_overlap(size) + 1
         return word_sets.select(*_LINE, F.slice(ordered, 1, length).alias("prefix"))
@@ -231,30 +233,32 @@ def _place(side: str) -> Column:
 
 
 def _counter(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - _COUNTER_BITS).cast("int")
+    return F.shiftrightunsigned(word_hash, 64 - _COUNTER_BITS)
 
 
-def _rarity_table(word_sets: DataFrame) -> Column:
-    """A literal of one byte per hashed counter: the logarithm of how many lines have its words.
+def _rarity_table(word_sets: DataFrame) -> DataFrame:
+    """One array with a byte per hashed counter: the logarithm of how many lines have its words.
 
     Its size is fixed whatever the vocabulary. Words that share a counter look commoner than they
     are, which can add candidates but never loses a match: any fixed order of words is exact.
     """
     words = word_sets.select(F.explode("hashes").alias("word"))
-    counts = words.groupBy(_counter(F.col("word")).alias("counter")).count()
+    # Counting every counter once more leaves no gap in the array.
+    all_counters = word_sets.sparkSession.range(1 << _COUNTER_BITS).toDF("counter")
+    counts = all_counters.union(words.select(_counter(F.col("word")))).groupBy("counter").count()
     entry = F.col("counter") * 128 + (2 * F.log2("count")).cast("int")
-    table = bytearray(1 << _COUNTER_BITS)
-    for _, entries in counts.groupBy(F.col("counter") % 1024).agg(F.collect_list(entry)).collect():
-        for packed in entries:
-            table[packed // 128] = packed % 128
-    return F.lit(bytes(table))
+    levels = F.transform(F.sort_array(F.collect_list(entry)), lambda e: (e % 128).cast("tinyint"))
+    blocks = counts.groupBy(F.shiftright("counter", 13).alias("block")).agg(levels.alias("levels"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "levels")))
+    return materialize(blocks.agg(F.flatten(in_order["levels"]).alias("levels")))
 
 
 def _sort_key(word_hash: Column, rarity: Column) -> Column:
     """A number that sorts rare words first: its level, its hash and room for a band."""
-    level = F.ascii(F.substring(rarity, _counter(word_hash) + 1, 1).cast("string"))
+    # Keys that cannot be null are sorted as plain numbers, without boxing.
+    level = F.coalesce(rarity[_counter(word_hash)].cast("long"), F.lit(0))
     own_bits = word_hash.bitwiseAND((1 << 56) - (1 << _BAND_BITS))
-    return F.shiftleft(level.cast("long"), 56).bitwiseOR(own_bits)
+    return F.shiftleft(level, 56).bitwiseOR(own_bits)
 
 
 def _bit(word_hash: Column) -> Column:
