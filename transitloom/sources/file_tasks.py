@@ -29,9 +29,12 @@ Batches = Iterator[pa.RecordBatch]
 
 LISTING_SCHEMA = "folder string, file_name string, path string, modified_micros bigint"
 SPAN_SCHEMA = "first_line bigint, section_line binary, latest_marker binary, lines array<binary>"
+MEMBER_SCHEMA = "delivery_id bigint, block bigint, member binary"
 
 _CHUNK_BYTES = 4 << 20
 _FILES_PER_BATCH = 10_000
+_MEMBERS_PER_BATCH = 32
+_ROWS_PER_COPY = 1000
 _FASTEST_COMPRESSION = 1
 _URI = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -122,18 +125,22 @@ def add_line_count(batches: Batches) -> Batches:
 
 
 def compress_text(batches: Batches) -> Batches:
-    """Replace the binary column ``text`` by ``member``, a complete gzip stream of it."""
-    for batch in batches:
-        members = [gzip.compress(text.as_py(), _FASTEST_COMPRESSION) for text in batch["text"]]
-        yield batch.drop_columns("text").append_column("member", pa.array(members, pa.binary()))
+    """For ordered rows of ``(delivery_id, block, piece)``, make each block one gzip ``member``."""
+    schema = pa.schema({"delivery_id": pa.int64(), "block": pa.int64(), "member": pa.binary()})
+    members = (
+        (*block, gzip.compress(b"".join(row["piece"] for row in rows), _FASTEST_COMPRESSION))
+        for block, rows in groupby(_rows(batches), key=itemgetter("delivery_id", "block"))
+    )
+    for ready in batched(members, _MEMBERS_PER_BATCH):
+        yield pa.record_batch(list(zip(*ready, strict=True)), schema=schema)
 
 
 def write_members(batches: Batches) -> Batches:
-    """For sorted rows of ``(path, member)``, write each file as its members end to end."""
+    """For sorted rows of ``(path, piece)``, write each file as its pieces end to end."""
     for uri, rows in groupby(_rows(batches), key=itemgetter("path")):
         with _new_file(uri) as target:
             for row in rows:
-                target.write(row["member"] or gzip.compress(b""))
+                target.write(row["piece"] or gzip.compress(b""))
         yield pa.record_batch({"path": [uri]})
 
 
@@ -154,7 +161,8 @@ def join_csv_pieces(batches: Batches) -> Batches:
 
 def _rows(batches: Batches) -> Iterator[dict]:
     for batch in batches:
-        yield from batch.to_pylist()
+        for start in range(0, len(batch), _ROWS_PER_COPY):
+            yield from batch.slice(start, _ROWS_PER_COPY).to_pylist()
 
 
 def _fault(uri: str) -> str | None:

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions import wire
@@ -10,6 +10,8 @@ from transitloom.session import task_count
 from transitloom.sources import file_tasks, storage
 from transitloom.sources.archive import CALENDAR, PLANNING, Archive, FolderArchive
 
+_PIECE_BYTES = 1024
+
 
 class DeliveryFolders(NamedTuple):
     """Where calendar and planning files are downloaded to."""
@@ -53,7 +55,8 @@ def write_files(archive: Archive, root: str, relative_path: Column) -> FolderArc
         .repartition("delivery_id", "block")
         .groupBy("delivery_id", "block")
         .agg(text.cast("binary").alias("text"))
-        .mapInArrow(file_tasks.compress_text, "delivery_id bigint, block bigint, member binary")
+        .transform(_in_pieces, "text")
+        .mapInArrow(file_tasks.compress_text, file_tasks.MEMBER_SCHEMA)
     )
     (
         files.select("delivery_id", "path")
@@ -61,7 +64,23 @@ def write_files(archive: Archive, root: str, relative_path: Column) -> FolderArc
         .repartition(task_count(spark), "path")
         .sortWithinPartitions("path", "block")
         .select("path", "member")
+        .transform(_in_pieces, "member")
         .mapInArrow(file_tasks.write_members, "path string")
         .write.save(format="noop", mode="append")
     )
     return FolderArchive(files, type_prefix=archive.type_prefix)
+
+
+def _in_pieces(rows: DataFrame, name: str) -> DataFrame:
+    """Replace the binary column ``name`` by successive rows with a ``piece`` of it; null stays.
+
+    Spark hands Python thousands of rows at once, so only short rows keep a worker small.
+    """
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(whole), F.lit(_PIECE_BYTES))
+        return F.transform(starts, lambda start: F.substring(whole, start, _PIECE_BYTES))
+
+    # As a lambda's argument, the value is copied out of its row once rather than for every piece.
+    pieces = F.flatten(F.transform(F.array(name), cut))
+    return rows.withColumn("piece", F.explode_outer(pieces)).drop(name)
