@@ -4,6 +4,7 @@ No departure is repeated for all its dates, and departures are reduced to one ro
 before any window. A hub therefore never needs more rows than a timetable has seconds.
 """
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,6 @@ from transitloom.operators.gtfs.trips import headsigns
 from transitloom.operators.timetable.journeys import (
     date_lists,
     departures,
-    on_each_date,
     operating_dates,
     placed_visits,
     visits,
@@ -26,6 +26,8 @@ from transitloom.schema import CALL_ORDER, DESTINATION, GROUP
 from transitloom.sources.scratch import materialize
 from transitloom.sources.timetable import Timetable
 
+DATED_ROWS_PER_TASK = 500_000
+
 
 def next_departures(timetable: Timetable, moment: datetime, count: int = 5) -> DataFrame:
     """The first ``count`` departures at each stop from a local time, yesterday's night runs too.
@@ -63,17 +65,28 @@ def daily_stop_service(timetable: Timetable) -> DataFrame:
 
     Dates on which the same groups serve a stop look alike, and a stop has only a few such kinds
     of day. Each kind is worked out once, on its first date, and copied to the others.
+
+    Dates are matched per group and stop, so the departures of a large group never meet in one
+    task. Rows are dealt out before they are repeated for their dates, to as many tasks as it takes.
     """
     leaving = materialize(
         departures(visits(timetable)).select(*GROUP, "stop_id", "route_id", "dep")
     )
-    days = materialize(_days_with_sample(leaving, timetable))
+    group_stop = [*GROUP, "stop_id"]
+    group_dates = date_lists(operating_dates(timetable), GROUP)
+    served = materialize(leaving.groupBy(group_stop).count().join(group_dates, GROUP))
+    days = materialize(_days_with_sample(served))
     samples = date_lists(days.where(F.col("operationdate") == F.col("sample_date")), ["stop_id"])
-    on_samples = (
-        leaving.join(samples.withColumnRenamed("dates", "samples"), "stop_id")
-        .join(date_lists(operating_dates(timetable), GROUP), GROUP)
-        .withColumn("sample_date", F.explode(F.array_intersect("samples", "dates")))
+    sampled = materialize(
+        served.join(samples.withColumnRenamed("dates", "samples"), "stop_id").select(
+            *group_stop, "count", F.array_intersect("samples", "dates").alias("samples")
+        )
     )
+    tasks = _tasks_for(sampled, F.col("count") * F.size("samples"))
+    with_samples = leaving.repartition(tasks, *group_stop).join(
+        sampled.drop("count").repartition(tasks, *group_stop).hint("merge"), group_stop
+    )
+    on_samples = {"sample_date": F.explode("samples")}
     stop_day = ["stop_id", "sample_date"]
 
     # Two running totals take linear time, where one sliding frame is summed anew for every row.
@@ -81,15 +94,19 @@ def daily_stop_service(timetable: Timetable) -> DataFrame:
         frame = Window.partitionBy(stop_day).orderBy("dep")
         return F.sum("count").over(frame.rangeBetween(Window.unboundedPreceding, offset))
 
-    totals = on_samples.groupBy(stop_day).agg(
+    per_day = with_samples.withColumns(on_samples).groupBy(stop_day)
+    totals = per_day.agg(
         F.count("*").alias("departures"),
         F.count_distinct("route_id").alias("routes"),
         F.min("dep").alias("first_dep"),
         F.max("dep").alias("last_dep"),
     )
     peaks = (
-        on_samples.groupBy(*stop_day, "dep")
+        with_samples.repartition(tasks, "stop_id", "dep")
+        .withColumns(on_samples)
+        .groupBy(*stop_day, "dep")
         .count()
+        .repartition(tasks, *stop_day)
         .withColumn("in_past_hour", total_until(0) - F.coalesce(total_until(-HOUR), F.lit(0)))
         .groupBy(stop_day)
         .agg(F.max("in_past_hour").alias("peak_hour_departures"))
@@ -147,17 +164,24 @@ def accessibility_by_town(timetable: Timetable) -> DataFrame:
     )
 
 
-def _days_with_sample(leaving: DataFrame, timetable: Timetable) -> DataFrame:
+def _tasks_for(rows: DataFrame, dated_rows: Column) -> int:
+    """How many tasks it takes if each of ``rows`` turns into so many ``dated_rows``."""
+    needed = math.ceil((rows.select(F.sum(dated_rows)).first()[0] or 0) / DATED_ROWS_PER_TASK)
+    return max(rows.sparkSession.sparkContext.defaultParallelism, needed)
+
+
+def _days_with_sample(served: DataFrame) -> DataFrame:
     """Each date of a stop, with the first date on which exactly the same groups serve it.
 
     A hub has too many groups to list, so the set is identified by four sums of 32-bit hashes.
     """
     hashes = F.array(*(F.shiftright(F.xxhash64(F.lit(seed), *GROUP), 32) for seed in range(4)))
     fingerprint = F.struct(*(F.sum(F.col("hashes")[seed]) for seed in range(4)))
-    served = leaving.select(*GROUP, "stop_id").distinct().withColumn("hashes", hashes)
     first_alike = F.min("operationdate").over(Window.partitionBy("stop_id", "groups"))
     return (
-        on_each_date(served, timetable)
+        served.repartition(_tasks_for(served, F.size("dates")), "stop_id")
+        .withColumn("hashes", hashes)
+        .withColumn("operationdate", F.explode("dates"))
         .groupBy("stop_id", "operationdate")
         .agg(fingerprint.alias("groups"))
         .select("stop_id", "operationdate", first_alike.alias("sample_date"))
