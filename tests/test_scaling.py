@@ -189,3 +189,9 @@ def test_the_export_filters_and_prunes_in_the_scan(cluster, open_data_set, capsy
     assert "EqualTo(journeystoptype,FIRST)" in plans
     assert "sidecode" not in plans
     assert "EvalPython" not in plans
+
+
+def test_calls_meet_the_origins_of_their_pattern_without_a_sort(cluster, open_data_set):
+    plan = final_plan(stop_times(Timetable.read(cluster, open_data_set("awkward").folder)))
+    assert re.search(r"ShuffledHashJoin.*journeypatterncode", plan)
+    assert not re.search(r"Sort.*journeypatterncode", plan)
