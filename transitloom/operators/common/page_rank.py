@@ -31,13 +31,31 @@ def page_rank(
     Nodes without links spread their score evenly. That only scales the solution, so it is left to
     the final division. The search ends when a step changes no score by more than the fraction
     ``tolerance``. The links of a hub are salted over lanes of about ``links_per_lane``.
+
+    Every step shuffles the links, so nodes go by a number until the end.
     """
-    transitions = materialize(_transitions(nodes, links, damping, links_per_lane))
+    named = materialize(_transitions(nodes, links, damping, links_per_lane))
+    names = named.select(F.explode(F.array("node", "target")).alias("name")).distinct()
+    numbers = materialize(names.withColumn("number", F.monotonically_increasing_id()))
+    transitions = materialize(_translated(_translated(named, "node", numbers), "target", numbers))
+    scores = _scores(transitions, damping, tolerance)
+    return _translated(scores, "node", numbers.select("number", "name"))
+
+
+def _translated(rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
+    """``rows`` with each value of ``column`` replaced by its partner in ``pairs``."""
+    found = rows.join(pairs.toDF(column, "partner"), column)
+    return found.withColumn(column, F.col("partner")).select(rows.columns)
+
+
+def _scores(transitions: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Take passes of power steps until the ``score`` of each ``node`` has settled."""
+    salted = not transitions.where(F.col("lane") > 0).isEmpty()
     state = transitions.where("stays").select("node", "lanes", F.lit(1.0).alias("x0"))
     may_extrapolate, change_before = True, math.inf
     while True:
         for step in range(_STEPS_PER_PASS):
-            state = _power_step(state, transitions, step, damping)
+            state = _power_step(state, transitions, step, damping, salted)
         state = materialize(state)
         progress = _progress(state)
         if (progress.worst or 0) <= tolerance:
@@ -82,14 +100,19 @@ def _transitions(
     return moving.unionByName(staying, allowMissingColumns=True)
 
 
-def _power_step(state: DataFrame, transitions: DataFrame, step: int, damping: float) -> DataFrame:
-    """Add the iterate ``x<step + 1>`` to a state that has ``x0`` to ``x<step>``."""
+def _power_step(
+    state: DataFrame, transitions: DataFrame, step: int, damping: float, salted: bool
+) -> DataFrame:
+    """Add the iterate ``x<step + 1>`` to a state that has ``x0`` to ``x<step>``.
+
+    Unless some links are ``salted``, the state is joined where the step before left it.
+    """
     kept = ["lanes", *(f"x{earlier}" for earlier in range(step + 1))]
     carried = [F.expr(f"max(if(stays, {name}, NULL)) AS {name}") for name in kept]
     received = F.expr(f"sum(share * x{step})")
     return (
         state.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
-        .join(transitions.drop("lanes"), ["node", "lane"])
+        .join(transitions.drop("lanes"), ["node", "lane"] if salted else ["node"])
         .groupBy(F.col("target").alias("node"))
         .agg(*carried, (1 - damping + received).alias(f"x{step + 1}"))
     )
