@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from transitloom.functions import wire
 from transitloom.operators.archive.headers import delivery_headers
 from transitloom.sources.archive import Archive, FolderArchive
+from transitloom.sources.scratch import materialize
 
 FILE_COLUMNS = ["delivery_id", "folder", "file_name"]
 
@@ -31,15 +32,18 @@ def described_records(
         describe: filters spans by ``table_name`` and ``label_text``, and adds what follows from
             them. This is done once per span instead of once per record.
         wanted: a condition on ``line_text`` that spares other lines of a table their shuffle.
-        spread: deal the chosen spans of gzip files over the cluster. That pays if much work per
-            record follows; otherwise the records stay in the task that read them.
+        spread: deal the records over the cluster. That pays if much work per record follows.
+            Otherwise they stay in the task that read them, unless they come from a table with too
+            many spans to broadcast.
     """
     text = F.col("line_text")
     wanted = F.lit(True) if wanted is None else wanted
     if not isinstance(archive, FolderArchive):
-        blocks = in_blocks(archive.lines().where(wanted | _is_marker(text)))
+        lines = archive.lines().where(wanted | _is_marker(text))
+        blocks = in_blocks(lines) if spread else _with_blocks(lines)
         chosen = describe(spans(blocks)).join(archive.files.select(FILE_COLUMNS), "delivery_id")
-        return records_in(blocks, chosen)
+        # Stored spans have a known size, by which Spark can choose to broadcast them.
+        return records_in(blocks, chosen) if spread else _within(blocks, materialize(chosen))
 
     chosen = describe(archive.spans_with(*FILE_COLUMNS).withColumns(_table_and_labels()))
     if spread:
@@ -55,14 +59,7 @@ def described_records(
 
 def in_blocks(lines: DataFrame) -> DataFrame:
     """The records and marker lines, each with its ``block``, spread evenly over the cluster."""
-    text = F.col("line_text")
-    # Spelling out the null checks that joins imply gives all readers one and the same shuffle.
-    identified = F.col("delivery_id").isNotNull() & F.col("line_no").isNotNull()
-    return (
-        lines.withColumn("block", wire.block_of(F.col("line_no")))
-        .where(identified & F.col("block").isNotNull() & (wire.is_record(text) | _is_marker(text)))
-        .repartition("delivery_id", "block")
-    )
+    return _with_blocks(lines).repartition("delivery_id", "block")
 
 
 def spans(blocks: DataFrame) -> DataFrame:
@@ -95,11 +92,7 @@ def records_in(blocks: DataFrame, chosen_spans: DataFrame) -> DataFrame:
 
     Hashing the spans saves sorting the lines, and is safe as a block has few of either.
     """
-    return (
-        blocks.join(chosen_spans.hint("shuffle_hash"), ["delivery_id", "block"])
-        .where(F.col("line_no").between(F.col("first_line"), F.col("last_line")))
-        .drop("block", "marker", "first_line", "last_line")
-    )
+    return _within(blocks, chosen_spans.hint("shuffle_hash"))
 
 
 def label_lines(archive: Archive) -> DataFrame:
@@ -124,6 +117,23 @@ def section_records(archive: Archive) -> DataFrame:
     )
 
 
+def _with_blocks(lines: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    # Spelling out the null checks that joins imply gives all readers one and the same shuffle.
+    identified = F.col("delivery_id").isNotNull() & F.col("line_no").isNotNull()
+    return lines.withColumn("block", wire.block_of(F.col("line_no"))).where(
+        identified & F.col("block").isNotNull() & (wire.is_record(text) | _is_marker(text))
+    )
+
+
+def _within(blocks: DataFrame, chosen_spans: DataFrame) -> DataFrame:
+    return (
+        blocks.join(chosen_spans, ["delivery_id", "block"])
+        .where(F.col("line_no").between(F.col("first_line"), F.col("last_line")))
+        .drop("block", "marker", "first_line", "last_line")
+    )
+
+
 def _table_and_labels() -> dict[str, Column]:
     latest_marker = F.col("latest_marker")
     return {
