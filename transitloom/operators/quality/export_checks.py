@@ -10,6 +10,7 @@ from transitloom.operators.common.keys import stack
 from transitloom.operators.gtfs.trips import headsigns, pattern_origins
 from transitloom.operators.timetable.journeys import user_stops
 from transitloom.schema import DESTINATION, PASSTIME, PATTERN, USER_STOP
+from transitloom.session import in_bounded_tasks
 from transitloom.sources.feed import Feed
 from transitloom.sources.timetable import Timetable
 
@@ -85,8 +86,9 @@ def feed_faults(feed: Feed) -> DataFrame:
     all rules and no file is joined with another.
     """
     columns = sorted({column for link in LINK_RULES.values() for column in link})
+    numbered = feed["stop_times.txt"].select("trip_id", "stop_sequence")
     repeated_sequences = (
-        feed["stop_times.txt"]
+        in_bounded_tasks(numbered.dropna(subset="trip_id"), "trip_id", numbered.count())
         .groupBy("trip_id", "stop_sequence")
         .count()
         .where(F.col("count") > 1)
