@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.barriers import splittable
 from transitloom.functions.clock import seconds_of
 from transitloom.operators.common.keys import first_per_key, stack
+from transitloom.session import as_lookup, in_bounded_tasks
 from transitloom.sources.feed import Feed
 from transitloom.sources.scratch import iterate, materialize
 
@@ -38,6 +39,7 @@ def cleaned(feed: Feed) -> Feed:
     arrival, departure = (seconds_of(F.col(f"{event}_time")) for event in ("arrival", "departure"))
     timed = feed["stop_times.txt"].where(arrival.isNotNull() & departure.isNotNull())
     usable = _matching(_matching(timed, stops, "stop_id"), trips, "trip_id")
+    usable = in_bounded_tasks(usable, "trip_id", feed["stop_times.txt"].count())
     stop_times = materialize(_smallest(usable, "trip_id", "stop_sequence"))
     long_enough = stop_times.groupBy("trip_id").count().where(F.col("count") > 1)
     trips = materialize(_matching(trips, long_enough, "trip_id"))
@@ -75,7 +77,7 @@ def removals(original: Feed, remaining: Feed) -> DataFrame:
 
 def _matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     known = splittable(others.select(key).distinct())
-    return rows.join(known, key, "semi").select(rows.columns)
+    return rows.join(as_lookup(known), key, "semi").select(rows.columns)
 
 
 def _smallest(rows: DataFrame, *key: str) -> DataFrame:
