@@ -109,6 +109,16 @@ def test_prefixes_take_rare_words_from_a_table_that_no_row_or_plan_carries(spark
     assert len(plan) < 20_000
 
 
+def test_the_first_of_equal_word_sets_is_found_without_a_sort(spark, capsys):
+    rows = [(-(2**63), "x\nb\ta"), (-5, "a b"), (7, "a\rb  a")]
+    with line_dedup._word_sets(documents(spark, rows)) as word_sets:
+        copies = line_dedup._later_copies(line_dedup._summaries(word_sets))
+        copies.explain()
+        found = {row.sort_id: tuple(row.like) for row in copies.collect()}
+    assert found == {-5: (-(2**63), 1), 7: (-(2**63), 1)}
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert_same_rows(outcome(intact(remove_repeated_lines(docs))), brute_force(ODD_ROWS))

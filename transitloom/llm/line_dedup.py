@@ -37,6 +37,7 @@ _WORDS_FOR_WIDE_BITMAP = 90
 _COUNTER_BITS = 20
 _BAND_BITS = 5
 _LAYER_GROWTH = 32
+_MOST_LINES = 1 << 31
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
@@ -181,10 +182,7 @@ def _word_sets(docs: DataFrame) -> Iterator[DataFrame]:
 
     What is lost with an executor is split again from the texts.
     """
-    line = F.col("line")
-    has_only_spaces = line.rlike(r"\A[^\t-\r]*+\z")
-    parts = F.when(has_only_spaces, F.split(line, " ")).otherwise(words_of(line))
-    hashes = F.transform(parts, lambda part: F.xxhash64(part))
+    hashes = F.transform(_parts(F.col("line")), lambda part: F.xxhash64(part))
     word_sets = (
         keyed(docs, "text")
         .select(*DOCUMENT, F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "line"))
@@ -197,6 +195,12 @@ def _word_sets(docs: DataFrame) -> Iterator[DataFrame]:
         word_sets.unpersist(blocking=True)
 
 
+def _parts(line: Column) -> Column:
+    """The words of a line, among which there may be empty strings."""
+    has_only_spaces = line.rlike(r"\A[^\t-\r]*+\z")
+    return F.when(has_only_spaces, F.split(line, " ")).otherwise(words_of(line))
+
+
 def _without_repeated_rows(lines: DataFrame) -> DataFrame:
     """Each document's lines once. Repeats are rare, so only those that have one are shuffled."""
     rows = lines.where(F.col("line_no") == 0).groupBy(DOCUMENT).count()
@@ -242,10 +246,12 @@ def _rarity_table(word_sets: DataFrame) -> DataFrame:
     Its size is fixed whatever the vocabulary. Words that share a counter look commoner than they
     are, which can add candidates but never loses a match: any fixed order of words is exact.
     """
-    words = word_sets.select(F.explode("hashes").alias("word"))
     # Counting every counter once more leaves no gap in the array.
-    all_counters = word_sets.sparkSession.range(1 << _COUNTER_BITS).toDF("counter")
-    counts = all_counters.union(words.select(_counter(F.col("word")))).groupBy("counter").count()
+    filler = F.array(F.shiftleft("id", 64 - _COUNTER_BITS))
+    fillers = word_sets.sparkSession.range(1 << _COUNTER_BITS).select(filler)
+    # Exploded after the union, the words are counted without being copied into rows first.
+    words = word_sets.select("hashes").union(fillers).select(F.explode("hashes").alias("word"))
+    counts = words.groupBy(_counter(F.col("word")).alias("counter")).count()
     entry = F.col("counter") * 128 + (2 * F.log2("count")).cast("int")
     levels = F.transform(F.sort_array(F.collect_list(entry)), lambda e: (e % 128).cast("tinyint"))
     blocks = counts.groupBy(F.shiftright("counter", 13).alias("block")).agg(levels.alias("levels"))
@@ -268,9 +274,12 @@ def _bit(word_hash: Column) -> Column:
 def _later_copies(lines: DataFrame) -> DataFrame:
     """The lines whose very word set occurs earlier, with its first place as ``like``."""
     place = F.struct(*_PLACE)
+    # The least of a number is found in a hash table, whereas that of a struct takes a sort.
+    rank = F.col("sort_id").cast("decimal(20,0)") * _MOST_LINES + F.col("line_no")
+    first = F.struct(F.min("sort_id").alias("sort_id"), F.min_by("line_no", rank).alias("line_no"))
     repeated = (
         lines.groupBy(_WORD_SET)
-        .agg(F.min(place).alias("like"), F.count("*").alias("copies"))
+        .agg(first.alias("like"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     copies = lines.join(splittable(repeated), _WORD_SET).where(F.col("like") < place)
@@ -286,7 +295,7 @@ def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
             "wanted", lambda at: F.struct(at.alias("line_no"), F.get(lines, at).alias("line"))
         )
 
-    words = F.array_distinct(words_of(F.col("line")))
+    words = F.array_except(_parts(F.col("line")), F.array(F.lit("")))
     parity = F.aggregate(
         "words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(_bit(F.xxhash64(word)))
     )
