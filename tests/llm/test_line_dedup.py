@@ -1,6 +1,7 @@
 """The line join removes exactly the lines that comparing all pairs would."""
 
 import random
+import re
 
 import pytest
 
@@ -119,6 +120,42 @@ def test_the_first_of_equal_word_sets_is_found_without_a_sort(spark, capsys):
     assert "SortAggregate" not in capsys.readouterr().out
 
 
+def test_a_line_gets_its_prefix_and_bitmaps_in_one_pass_without_a_shuffle(spark):
+    words = [f"w{number}" for number in range(100)]
+    rows = [(1, " ".join(words)), (2, "\x0b".join(words[::-1] * 2)), (3, "\x0c".join(words[:10]))]
+    with line_dedup._word_sets(documents(spark, rows)) as word_sets:
+        lines = line_dedup._SimilarityJoin(80).prefixes(word_sets)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        long, same, short = sorted(lines.drop("text_hash").collect())
+    assert (long["size"], len(long.prefix), short["size"], len(short.prefix)) == (100, 21, 10, 3)
+    assert long[1:] == same[1:]
+    assert long.half_parity is not None and short.half_parity is None
+    assert "Exchange" not in plan
+
+
+def test_only_indexed_tokens_are_sorted_and_both_lines_of_a_pair_are_suspects(spark):
+    static = spark.newSession()
+    static.conf.set("spark.sql.adaptive.enabled", "false")
+    static.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, join = [(1, "a b c d"), (2, "a b c d e"), (3, "p q r s")], line_dedup._SimilarityJoin(80)
+    with line_dedup._word_sets(documents(static, rows)) as word_sets:
+        lines = line_dedup.materialize(join.prefixes(word_sets))
+    suspects = join.suspects(lines.drop("text_hash", "set_hash"))
+    assert sorted((row.sort_id, row.position) for row in suspects.collect()) == [(1, 0), (2, 1)]
+    plan = suspects._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    assert len(re.findall(r"Sort \[token", plan)) == 1
+    assert plan.count("Generate posexplode") == 2
+
+
+def test_documents_without_suspects_are_dropped_before_their_shuffle(spark):
+    ids = spark.range(-5000, 5000).toDF("sort_id")
+    wanted = ids.where("sort_id % 100 = 0")
+    passed = {row.sort_id for row in ids.where(line_dedup._may_be_among(wanted)).collect()}
+    assert passed >= set(range(-5000, 5000, 100))
+    assert len(passed) < 110
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert_same_rows(outcome(intact(remove_repeated_lines(docs))), brute_force(ODD_ROWS))

@@ -1,4 +1,4 @@
-"""Two ways to stop the optimizer from taking a shortcut that would cost more than it saves."""
+"""Ways to stop the optimizer from taking a shortcut that would cost more than it saves."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +23,12 @@ def splittable(rows: DataFrame) -> DataFrame:
     """
     key = rows.columns[0]
     return rows.withColumn(key, computed_once(F.col(key)))
+
+
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, with no later filter or semi join moved in front of them.
+
+    Readers of a shuffle only share it while their plans agree up to it. Catalyst moves nothing
+    past a condition that is not deterministic, even one that always holds.
+    """
+    return rows.where(F.spark_partition_id() >= 0)

@@ -17,15 +17,18 @@ in layers of growing size, and a line leaves the search as soon as a layer has m
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.functions.barriers import splittable
+from transitloom.functions.barriers import fenced, splittable
 from transitloom.llm.columns import draw, let, text_or_empty, words_of
 from transitloom.llm.documents import DOCUMENT, NO_ID, Annotated, keyed
+from transitloom.session import in_bounded_tasks
 from transitloom.sources.scratch import materialize, materialize_outcome
 
 _PLACE = ["sort_id", "line_no"]
@@ -34,7 +37,9 @@ _LINE = [*DOCUMENT, "line_no"]
 _JUDGED = [*_PLACE, "parity"]
 _WORD_SET = ["set_hash", "parity"]
 _WORDS_FOR_WIDE_BITMAP = 90
-_COUNTER_BITS = 20
+_COUNTER_BITS = 16
+_ID_FILTER_BITS = 22
+_TOKEN_BITS = 32
 _BAND_BITS = 5
 _LAYER_GROWTH = 32
 _MOST_LINES = 1 << 31
@@ -56,69 +61,88 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100.")
-    join = _SimilarityJoin(percent)
+    join, fewest_words = _SimilarityJoin(percent), max(min_words, 1)
 
     def find_removals() -> DataFrame:
         with _word_sets(docs) as word_sets:
-            lines = materialize(_summaries(word_sets).where(F.col("size") >= min_words))
-            copies = materialize(_later_copies(lines))
-            originals = lines.join(copies, _LINE, "left_anti").join(join.prefixes(word_sets), _LINE)
-            originals = materialize(originals.drop("text_hash", "set_hash"))
-        suspects = materialize(join.suspects(originals))
+            lines = materialize(join.prefixes(word_sets.where(F.size("hashes") >= fewest_words)))
+        copies = materialize(_later_copies(lines))
+        originals = lines.join(copies.hint("shuffle_hash"), _LINE, "left_anti")
+        sized = replace(join, word_count=lines.agg(F.sum("size")).first()[0] or 0)
+        suspects = materialize(sized.suspects(originals.drop("text_hash", "set_hash")))
         matched = join.later_matches(suspects, materialize(_words_at(docs, suspects)))
         like = F.struct(
             "line_no",
             F.nullif("like.sort_id", F.lit(NO_ID)).alias("like_doc_id"),
             F.col("like.line_no").alias("like_line_no"),
         )
-        once = copies.unionByName(matched).groupBy(_LINE).agg(F.min("like").alias("like"))
+        by_document = copies.unionByName(matched).repartition(*DOCUMENT)
+        once = by_document.groupBy(_LINE).agg(_first(F.col("like")).alias("like"))
         return once.groupBy(DOCUMENT).agg(F.sort_array(F.collect_list(like)).alias("removed"))
 
-    found = Annotated.by_table(docs, materialize_outcome(docs.sparkSession, find_removals))
+    removals = materialize_outcome(docs.sparkSession, find_removals)
+    found = Annotated.by_table(docs, removals.hint("shuffle_hash"))
     removed = F.coalesce(found["removed"], F.array())
-    shortened = let(F.split("text", "\n"), lambda lines: _without(lines, removed["line_no"]))
-    return found.with_columns(
+    split = Annotated.by_expression(found.rows, F.struct(F.split("text", "\n").alias("lines")))
+    shortened = _without(split["lines"], removed["line_no"])
+    return split.with_columns(
         text=F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")),
-        n_lines=F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)),
+        n_lines=F.coalesce(F.array_size(split["lines"]), F.lit(0)),
         n_removed=F.size(removed),
         removed=removed,
-    )
+    ).drop(found.result, *found.key)
 
 
 @dataclass(frozen=True)
 class _SimilarityJoin:
-    """The steps that depend on the threshold. In a pair, ``x`` is the line being judged."""
+    """The steps that depend on the threshold. In a pair, ``x`` is the line being judged.
+
+    ``word_count``, the sum of the sizes of all lines, decides how many tasks share their tokens.
+    """
 
     percent: int
+    word_count: int = 0
 
     def prefixes(self, word_sets: DataFrame) -> DataFrame:
-        """Per line, its rarest words in order: so many that a similar line must have one."""
+        """Per line, its summary and its rarest words in order: a similar line must have one."""
         # As a subquery the table reaches every task once, without being written into the plan.
         word_sets = word_sets.withColumn("rarity", _rarity_table(word_sets).scalar())
-        rarity, size = F.col("rarity"), F.size("hashes")
-        ordered = F.sort_array(F.transform("hashes", lambda word: _sort_key(word, rarity)))
+        rarity, size = F.col("rarity"), F.col("size")
+        keys = F.transform("hashes", lambda word: _sort_key(word, rarity))
+        lines = _summaries(word_sets.withColumn("hashes", keys))
         length = size - self._least_overlap(size) + 1
-        return word_sets.select(*_LINE, F.slice(ordered, 1, length).alias("prefix"))
+        return lines.withColumn("prefix", F.slice("hashes", 1, length)).drop("hashes")
 
     def suspects(self, lines: DataFrame) -> DataFrame:
         """The prefix tokens through which a line passes all filters with some other line.
 
-        This semi join stops at the first such line, and leaves a small part of all tokens. Its key
-        also holds the size band of the shorter line, so lines of unlike sizes are never compared.
+        The shorter line of a pair is met within about the first half of its prefix, so only those
+        tokens are indexed. One semi join finds the tokens that hit the index, and a second the
+        entries hit from outside it. Both stop at the first partner.
         """
-        size, token = F.col("size").cast("long"), F.col("token")
-        left = size - F.col("position")
-        longest_partner = F.floor(left * (100 + self.percent) / self.percent) - size
-        shorter_sizes = self._least_overlap(size), F.least(size, longest_partner)
-        bands = F.sequence(*(token + F.floor(F.log2(bound)) for bound in shorter_sizes))
-        # With the columns left in their order, both sides read one and the same shuffle.
-        tokens = lines.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-        tokens = tokens.withColumn("token", F.explode(bands))
+        size, token = F.col("size"), F.col("token")
+        band = token.bitwiseAND((1 << _BAND_BITS) - 1).cast("int")
+        in_own_band = size < _power_of_two(band + 1)
+        is_indexed = in_own_band & self._is_enough(size - F.col("position"), size + size)
         elsewhere = (F.col("x.sort_id") != F.col("y.sort_id")) | (
             F.col("x.line_no") != F.col("y.line_no")
         )
-        found = tokens.alias("x").join(tokens.alias("y"), self._filters() & elsewhere, "left_semi")
-        found = found.withColumn("token", token - token % (1 << _BAND_BITS)).distinct()
+        token_count = self.word_count * (101 - self.percent) // 100
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            return fenced(in_bounded_tasks(rows, "token", token_count))
+
+        def meeting(rows: DataFrame, others: DataFrame) -> DataFrame:
+            others = others.hint("shuffle_hash").alias("y")
+            return rows.alias("x").join(others, self._filters() & elsewhere, "left_semi")
+
+        tokens = self._tokens(lines)
+        index, rest = dealt(tokens.where(is_indexed)), dealt(tokens.where(~is_indexed))
+        # Once sorted, the entries of a token lie side by side in memory, and are read much faster.
+        hits = meeting(fenced(index.union(rest)), fenced(index.sortWithinPartitions("token")))
+        hits = fenced(hits.repartition(*_JUDGED))
+        found = hits.union(meeting(index, dealt(hits.where(~is_indexed))))
+        found = found.withColumn("token", token - band).repartition(*_JUDGED).distinct()
         along_line = Window.partitionBy(_JUDGED).orderBy("position")
         return found.withColumn("previous", F.lag("token").over(along_line))
 
@@ -142,13 +166,33 @@ class _SimilarityJoin:
             undecided = suspects.join(matched, _JUDGED, "left_anti")
         return matched.select(*_LINE, "like")
 
+    def _tokens(self, lines: DataFrame) -> DataFrame:
+        """Each prefix word with its ``position``, once per size band of the partners it can find.
+
+        A ``token`` holds the band of the shorter line, so lines of unlike sizes are never compared.
+        Words that share its other bits only bring more lines before the filters.
+        """
+        size, band, shortest = F.col("size"), F.col("band"), self._least_overlap(F.col("size"))
+        bands = F.sequence(*(F.length(F.bin(bound)) - 1 for bound in (shortest, size)))
+        token = F.col("word").bitwiseAND((1 << _TOKEN_BITS) - (1 << _BAND_BITS)) + band
+        # Columns that cannot be null are compared without a test for it.
+        return (
+            lines.fillna(0, [*_JUDGED, "size"])
+            .withColumn("band", F.explode(bands))
+            .withColumn("sizes", size + F.greatest(shortest, _power_of_two(band)))
+            .select("*", F.posexplode("prefix").alias("position", "word"))
+            .where(self._is_enough(size - F.col("position"), F.col("sizes")))
+            .withColumn("token", F.coalesce(token, F.lit(0)))
+            .drop("prefix", "band", "sizes", "word")
+        )
+
     def _verified(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
-        earlier = words.select(F.struct(*_PLACE).alias("like"), F.col("words").alias("like_words"))
-        shared = F.size(F.array_intersect("words", "like_words"))
+        earlier = words.select(F.struct(*_PLACE), "words", "size")
+        shared = F.size(F.array_intersect(F.split("words", " "), F.split("like_words", " ")))
         return (
-            pairs.join(earlier, "like")
+            pairs.join(earlier.toDF("like", "like_words", "like_size"), "like")
             .join(words, _JUDGED)
-            .where(self._is_enough(shared, F.size("words") + F.size("like_words")))
+            .where(self._is_enough(shared, F.col("size") + F.col("like_size")))
             .select(*_LINE, "parity", "like")
         )
 
@@ -161,8 +205,11 @@ class _SimilarityJoin:
         differing = F.col("x.parity").bitwiseXOR(F.col("y.parity"))
         in_half = F.coalesce(F.col("x.half_parity").bitwiseXOR(F.col("y.half_parity")), F.lit(0))
         unshared = F.bit_count(in_half) + F.bit_count(differing.bitwiseXOR(in_half))
+        leeway = F.col("x.size").cast("long") * (100 - self.percent)
         return (
             (F.col("x.token") == F.col("y.token"))
+            # Nearly all pairs fail this, the cheapest consequence of the other conditions.
+            & (F.bit_count(differing) * self.percent <= leeway)
             & self._is_enough(F.shiftright(sizes - unshared, 1), sizes)
             & self._is_enough(shorter, sizes)
             & self._is_enough(left, sizes)
@@ -190,45 +237,42 @@ def _word_sets(docs: DataFrame) -> Iterator[DataFrame]:
         .persist(StorageLevel.DISK_ONLY)
     )
     try:
-        yield _without_repeated_rows(word_sets)
+        yield _without_repeated_rows(word_sets, docs)
     finally:
         word_sets.unpersist(blocking=True)
 
 
 def _parts(line: Column) -> Column:
     """The words of a line, among which there may be empty strings."""
-    has_only_spaces = line.rlike(r"\A[^\t-\r]*+\z")
-    return F.when(has_only_spaces, F.split(line, " ")).otherwise(words_of(line))
+    # Four searches in bytes take a fraction of the time of one pattern.
+    searches = (F.contains(line.cast("binary"), F.lit(bytes([byte]))) for byte in b"\t\x0b\x0c\r")
+    return F.when(reduce(or_, searches), words_of(line)).otherwise(F.split(line, " "))
 
 
-def _without_repeated_rows(lines: DataFrame) -> DataFrame:
+def _without_repeated_rows(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Each document's lines once. Repeats are rare, so only those that have one are shuffled."""
+    if keyed(docs).groupBy("sort_id").count().where(F.col("count") > 1).isEmpty():
+        return lines
     rows = lines.where(F.col("line_no") == 0).groupBy(DOCUMENT).count()
     repeated = materialize(rows.where(F.col("count") > 1))
-    if repeated.isEmpty():
-        return lines
     once = lines.join(repeated, DOCUMENT, "left_semi").dropDuplicates(_LINE)
     return lines.join(repeated, DOCUMENT, "left_anti").unionByName(once)
 
 
 def _summaries(word_sets: DataFrame) -> DataFrame:
-    """The size, fingerprint and bitmaps of every word set that is not empty.
+    """Every word set with its ``hashes`` sorted, its size, fingerprint and bitmaps.
 
     Each word flips one of the 64 bits of ``parity``. Long lines fill that up, so ``half_parity``,
-    the same map for only half of all words, doubles its width for them. Exploding the words keeps
-    this in compiled code, which is several times faster than a lambda.
+    the same map for only half of all words, doubles its width for them. All are computed within
+    the row, so they need no shuffle to meet the line's prefix.
     """
-    word, size = F.col("word"), F.count("*").cast("int")
-    half_parity = F.bit_xor(F.when(word < 0, _bit(word)).otherwise(0))
-    return (
-        word_sets.select(*_LINE, F.explode("hashes").alias("word"))
-        .groupBy(_LINE)
-        .agg(
-            size.alias("size"),
-            F.bit_xor(word).alias("set_hash"),
-            F.bit_xor(_bit(word)).alias("parity"),
-            F.when(size >= _WORDS_FOR_WIDE_BITMAP, half_parity).alias("half_parity"),
-        )
+    hashes, size = F.col("hashes"), F.size("hashes")
+    return word_sets.select(*_LINE, F.sort_array(hashes).alias("hashes")).select(
+        "*",
+        size.alias("size"),
+        F.xxhash64(hashes).alias("set_hash"),
+        _parity(hashes).alias("parity"),
+        F.when(size >= _WORDS_FOR_WIDE_BITMAP, _parity(hashes, one_in=2)).alias("half_parity"),
     )
 
 
@@ -241,54 +285,85 @@ def _counter(word_hash: Column) -> Column:
 
 
 def _rarity_table(word_sets: DataFrame) -> DataFrame:
-    """One array with a byte per hashed counter: the logarithm of how many lines have its words.
+    """One array with a mask per hashed counter, which turns that counter's bits into its level.
 
-    Its size is fixed whatever the vocabulary. Words that share a counter look commoner than they
-    are, which can add candidates but never loses a match: any fixed order of words is exact.
+    The level is the logarithm of how many lines have the counter's words. The size is fixed
+    whatever the vocabulary, and so small that counting and looking up stay in the processor's
+    cache. Words that share a counter look commoner than they are, which can add candidates but
+    never loses a match: any fixed order of words is exact.
     """
     # Counting every counter once more leaves no gap in the array.
     filler = F.array(F.shiftleft("id", 64 - _COUNTER_BITS))
-    fillers = word_sets.sparkSession.range(1 << _COUNTER_BITS).select(filler)
+    fillers = word_sets.sparkSession.range(1 << _COUNTER_BITS, numPartitions=1).select(filler)
     # Exploded after the union, the words are counted without being copied into rows first.
     words = word_sets.select("hashes").union(fillers).select(F.explode("hashes").alias("word"))
     counts = words.groupBy(_counter(F.col("word")).alias("counter")).count()
-    entry = F.col("counter") * 128 + (2 * F.log2("count")).cast("int")
-    levels = F.transform(F.sort_array(F.collect_list(entry)), lambda e: (e % 128).cast("tinyint"))
-    blocks = counts.groupBy(F.shiftright("counter", 13).alias("block")).agg(levels.alias("levels"))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "levels")))
-    return materialize(blocks.agg(F.flatten(in_order["levels"]).alias("levels")))
+    level = F.floor(16 * F.log2("count"))
+    mask = F.shiftleft(level.bitwiseXOR(F.col("counter")), 64 - _COUNTER_BITS).alias("mask")
+    in_order = F.sort_array(F.collect_list(F.struct("counter", mask)))
+    return materialize(counts.agg(in_order["mask"].alias("masks")))
 
 
 def _sort_key(word_hash: Column, rarity: Column) -> Column:
-    """A number that sorts rare words first: its level, its hash and room for a band."""
+    """A number that sorts rare words first: the word's level, then the rest of its hash."""
     # Keys that cannot be null are sorted as plain numbers, without boxing.
-    level = F.coalesce(rarity[_counter(word_hash)].cast("long"), F.lit(0))
-    own_bits = word_hash.bitwiseAND((1 << 56) - (1 << _BAND_BITS))
-    return F.shiftleft(level, 56).bitwiseOR(own_bits)
+    return F.coalesce(rarity[_counter(word_hash)].bitwiseXOR(word_hash), F.lit(0))
+
 
+def _power_of_two(exponent: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), exponent)
 
-def _bit(word_hash: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), word_hash.bitwiseAND(63).cast("int"))
+
+def _parity(hashes: Column, one_in: int = 1) -> Column:
+    """The bits that are flipped an odd number of times, if ``one_in`` so many words flips one."""
+    flips = [f"shiftleft(1L, {at})" if at < 64 else "0L" for at in range(64 * one_in)]
+    flip, last = F.expr(f"array({', '.join(flips)})"), len(flips) - 1
+    return F.aggregate(
+        hashes, F.lit(0).cast("long"), lambda odd, word: odd.bitwiseXOR(flip[word.bitwiseAND(last)])
+    )
+
+
+def _first(place: Column) -> Column:
+    """The least ``place`` of a group."""
+    # The least of a number is found in a hash table, whereas that of a struct takes a sort.
+    sort_id, line_no = (place[name] for name in _PLACE)
+    rank = sort_id.cast("decimal(20,0)") * _MOST_LINES + line_no
+    return F.struct(F.min(sort_id).alias("sort_id"), F.min_by(line_no, rank).alias("line_no"))
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
     """The lines whose very word set occurs earlier, with its first place as ``like``."""
     place = F.struct(*_PLACE)
-    # The least of a number is found in a hash table, whereas that of a struct takes a sort.
-    rank = F.col("sort_id").cast("decimal(20,0)") * _MOST_LINES + F.col("line_no")
-    first = F.struct(F.min("sort_id").alias("sort_id"), F.min_by("line_no", rank).alias("line_no"))
     repeated = (
         lines.groupBy(_WORD_SET)
-        .agg(first.alias("like"), F.count("*").alias("copies"))
+        .agg(_first(place).alias("like"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    copies = lines.join(splittable(repeated), _WORD_SET).where(F.col("like") < place)
-    return copies.select(*_LINE, "like")
+    copies = lines.join(splittable(repeated).hint("shuffle_hash"), _WORD_SET)
+    return copies.where(F.col("like") < place).select(*_LINE, "like")
+
+
+def _may_be_among(ids: DataFrame) -> Column:
+    """True for every ``sort_id`` in ``ids``, and for others the more often the more there are.
+
+    It reads a bitmap of fixed size, and spares most rows the shuffle of the join that follows.
+    """
+    slot = F.xxhash64("sort_id").bitwiseAND((1 << _ID_FILTER_BITS) - 1).cast("int")
+    block, bit = F.shiftright(slot, 6), _power_of_two(slot % 64)
+    blocks = ids.sparkSession.range(1 << (_ID_FILTER_BITS - 6), numPartitions=1)
+    marks = blocks.withColumn("bits", F.lit(0)).union(ids.select(block, bit))
+    marks = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))
+    bitmap = materialize(marks.agg(in_order["bits"].alias("bits"))).scalar()
+    return F.get(bitmap, block).bitwiseAND(bit) != 0
 
 
 def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The different ``words`` of the lines at ``places``."""
-    wanted = places.groupBy("sort_id").agg(F.collect_set("line_no").alias("wanted"))
+    """The ``size``, ``parity`` and different ``words`` of the lines at ``places``.
+
+    The words are joined by spaces, as one string is much cheaper to store and shuffle than many.
+    """
+    wanted = materialize(places.groupBy("sort_id").agg(F.collect_set("line_no").alias("wanted")))
 
     def pick(lines: Column) -> Column:
         return F.transform(
@@ -296,16 +371,19 @@ def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
         )
 
     words = F.array_except(_parts(F.col("line")), F.array(F.lit("")))
-    parity = F.aggregate(
-        "words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(_bit(F.xxhash64(word)))
-    )
     return (
         keyed(docs, "text")
-        .join(splittable(wanted).hint("shuffle_hash"), "sort_id")
+        .where(_may_be_among(wanted))
+        .join(wanted.hint("shuffle_hash"), "sort_id")
         .select(*DOCUMENT, F.inline(let(F.split(text_or_empty(), "\n"), pick)))
         .where(F.col("line").isNotNull())
         .select(*_LINE, words.alias("words"))
-        .withColumn("parity", parity)
+        .select(
+            *_LINE,
+            F.size("words").alias("size"),
+            _parity(F.transform("words", lambda word: F.xxhash64(word))).alias("parity"),
+            F.array_join("words", " ").alias("words"),
+        )
     )
 
 
